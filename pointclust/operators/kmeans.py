@@ -204,6 +204,76 @@ def start_centres_from_labels(
     return out
 
 
+class RunStopped(RuntimeError):
+    """Raised when a run is told to stop after a given pass (its state is already saved)."""
+
+
+class PassState:
+    """Centres and pass number of a run, saved after every pass under a shared folder.
+
+    Each pass appends one small partition ``pass=<n>``. Files appear only when Spark commits the
+    write, so a run stopped mid-write leaves the previous pass as the newest one, and a restarted
+    run continues from it.
+    """
+
+    _SCHEMA = T.StructType([
+        T.StructField("grp", T.StringType()),
+        T.StructField("role", T.StringType()),
+        T.StructField("clust_id", T.IntegerType()),
+        T.StructField("x", T.DoubleType()),
+        T.StructField("y", T.DoubleType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("passes", T.IntegerType()),
+        T.StructField("converged", T.BooleanType()),
+        T.StructField("pass", T.IntegerType()),
+    ])
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def save(self, p: int, cur: dict, prev: dict, assign: dict, final: dict, passes: dict,
+             converged: dict) -> None:
+        import json
+
+        rows = []
+        for role, table in (("cur", cur), ("prev", prev), ("assign", assign)):
+            for g, cs in table.items():
+                for i, x, y in cs:
+                    rows.append((json.dumps(list(g)), role, int(i), x, y, None, None, None, p))
+        for g, cs in final.items():
+            for i, x, y, n in cs:
+                rows.append((json.dumps(list(g)), "final", int(i), x, y, int(n), int(passes[g]),
+                             bool(converged[g]), p))
+        (self.spark.createDataFrame(rows, self._SCHEMA).coalesce(1)
+         .write.mode("append").partitionBy("pass").parquet(self.folder))
+
+    def load(self):
+        import json
+
+        from pointclust.sources.sinks import path_exists
+
+        if not path_exists(self.spark, self.folder):
+            return None
+        df = self.spark.read.schema(self._SCHEMA).parquet(self.folder)
+        last = df.agg(F.max("pass")).first()[0]
+        if last is None:
+            return None
+        tables = {"cur": {}, "prev": {}, "assign": {}, "final": {}}
+        passes, converged = {}, {}
+        for r in df.where(F.col("pass") == last).collect():
+            g = tuple(json.loads(r["grp"]))
+            if r["role"] == "final":
+                tables["final"].setdefault(g, []).append((r["clust_id"], r["x"], r["y"], r["n"]))
+                passes[g], converged[g] = r["passes"], r["converged"]
+            else:
+                tables[r["role"]].setdefault(g, []).append((r["clust_id"], r["x"], r["y"]))
+        for t in tables.values():
+            for g in t:
+                t[g].sort(key=lambda c: c[0])
+        return last, tables["cur"], tables["prev"], tables["assign"], tables["final"], passes, converged
+
+
 def run_kmeans(
     points: DataFrame,
     *,
@@ -214,6 +284,8 @@ def run_kmeans(
     max_iter: int = 300,
     on_empty: str = "keep",
     persist: bool = True,
+    state: PassState | None = None,
+    stop_after: int | None = None,
 ) -> KMeansRun:
     """Lloyd's algorithm from start centres, or from start labels (random partition).
 
@@ -222,6 +294,8 @@ def run_kmeans(
     start_label: a column of labels 1..k, used to compute the first centres instead.
     on_empty: "keep" leaves an emptied centre where it was; "stop" ends the group's run at once,
     unconverged, with the labels of that pass.
+    state: saves the centres after every pass and resumes from the newest saved pass.
+    stop_after: raise RunStopped once that pass is saved (to exercise resuming).
 
     A pass assigns every point to the nearest centre (ties to the lowest clust_id), then moves
     each centre to the mean of its points. Runs stop when a pass changes no label; in the
@@ -238,65 +312,88 @@ def run_kmeans(
         points = points.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(points)
 
-    passes: dict[GroupKey, int] = {}
-    converged: dict[GroupKey, bool] = {}
-    assign_done: dict[GroupKey, list[Centre]] = {}
-    final: dict[GroupKey, list[tuple[int, float | None, float | None, int]]] = {}
-
-    if start_centres is None:
-        if start_label is None or k is None:
-            raise ValueError("give start_centres, or start_label with k")
-        cur = start_centres_from_labels(points, group_cols, start_label, k)
-        label_mode = True
-    else:
-        cur = {g: list(cs) for g, cs in start_centres.items()}
-        label_mode = False
-
-    active = set(cur)
-    if label_mode and on_empty == "stop":
+    try:
+        passes: dict[GroupKey, int] = {}
+        converged: dict[GroupKey, bool] = {}
+        assign_done: dict[GroupKey, list[Centre]] = {}
+        final: dict[GroupKey, list[tuple[int, float | None, float | None, int]]] = {}
+
+        if start_centres is None:
+            if start_label is None or k is None:
+                raise ValueError("give start_centres, or start_label with k")
+            cur = start_centres_from_labels(points, group_cols, start_label, k)
+            label_mode = True
+        else:
+            cur = {g: list(cs) for g, cs in start_centres.items()}
+            label_mode = False
+
+        active = set(cur)
+        if label_mode and on_empty == "stop":
+            for g in list(active):
+                if any(x is None or y is None for _i, x, y in cur[g]):
+                    passes[g], converged[g] = 0, False
+                    assign_done[g] = cur[g]
+                    final[g] = [(i, x, y, 0) for i, x, y in cur[g]]
+                    active.discard(g)
         for g in list(active):
-            if any(x is None or y is None for _i, x, y in cur[g]):
+            if not _usable(cur[g]):
                 passes[g], converged[g] = 0, False
                 assign_done[g] = cur[g]
                 final[g] = [(i, x, y, 0) for i, x, y in cur[g]]
                 active.discard(g)
-    for g in list(active):
-        if not _usable(cur[g]):
-            passes[g], converged[g] = 0, False
-            assign_done[g] = cur[g]
-            final[g] = [(i, x, y, 0) for i, x, y in cur[g]]
-            active.discard(g)
-    prev: dict[GroupKey, list[Centre]] = {}
-
-    for p in range(1, max_iter + 1):
-        if not active:
-            break
-        stats = _one_pass(spark, points, group_cols, active, cur, prev, p,
-                          start_label if label_mode else None)
-        for g in list(active):
-            sums, changed = stats.get(g, ({}, 0))
-            new: list[tuple[int, float | None, float | None, int]] = []
-            emptied = False
-            for i, x, y in cur[g]:
-                if i in sums:
-                    sx, sy, n = sums[i]
-                    new.append((i, sx / n, sy / n, n))
+        prev: dict[GroupKey, list[Centre]] = {}
+        first = 1
+        if state is not None:
+            loaded = state.load()
+            if loaded is not None:
+                last, cur_l, prev_l, assign_l, final_l, passes_l, conv_l = loaded
+                cur.update(cur_l)
+                prev.update(prev_l)
+                assign_done.update(assign_l)
+                final.update(final_l)
+                passes.update(passes_l)
+                converged.update(conv_l)
+                active = {g for g in active if g not in final}
+                first = last + 1
+
+        for p in range(first, max_iter + 1):
+            if not active:
+                break
+            stats = _one_pass(spark, points, group_cols, active, cur, prev, p,
+                              start_label if label_mode else None)
+            for g in list(active):
+                sums, changed = stats.get(g, ({}, 0))
+                new: list[tuple[int, float | None, float | None, int]] = []
+                emptied = False
+                for i, x, y in cur[g]:
+                    if i in sums:
+                        sx, sy, n = sums[i]
+                        new.append((i, sx / n, sy / n, n))
+                    else:
+                        if x is not None and y is not None:
+                            emptied = True
+                        new.append((i, x, y, 0))
+                first_pass_counts = (p == 1 and not label_mode)
+                done = changed == 0 and not first_pass_counts
+                stop = emptied and on_empty == "stop"
+                if done or stop or p == max_iter:
+                    passes[g] = p
+                    converged[g] = bool(done)
+                    assign_done[g] = cur[g]
+                    final[g] = new
+                    active.discard(g)
                 else:
-                    if x is not None and y is not None:
-                        emptied = True
-                    new.append((i, x, y, 0))
-            first_pass_counts = (p == 1 and not label_mode)
-            done = changed == 0 and not first_pass_counts
-            stop = emptied and on_empty == "stop"
-            if done or stop or p == max_iter:
-                passes[g] = p
-                converged[g] = bool(done)
-                assign_done[g] = cur[g]
-                final[g] = new
-                active.discard(g)
-            else:
-                prev[g] = cur[g]
-                cur[g] = [(i, x, y) for i, x, y, _n in new]
+                    prev[g] = cur[g]
+                    cur[g] = [(i, x, y) for i, x, y, _n in new]
+            if state is not None:
+                state.save(p, {g: cur[g] for g in active}, {g: prev[g] for g in active if g in prev},
+                           assign_done, final, passes, converged)
+            if stop_after is not None and p >= stop_after and active:
+                raise RunStopped(f"stopped after pass {p}")
+    except BaseException:
+        for df in persisted:
+            df.unpersist()
+        raise
 
     run = KMeansRun(spark, points, group_cols, assign_done, final, passes, converged,
                     start_label if label_mode else None)
@@ -401,16 +498,20 @@ def center_distances(points: DataFrame, centres: DataFrame, group_cols: Sequence
 
 
 def assign_nearest(points: DataFrame, centres: DataFrame, group_cols: Sequence[str] = (),
-                   with_second: bool = False) -> DataFrame:
+                   with_second: bool = False, keep_unmatched: bool = False) -> DataFrame:
     """Label each point with its nearest usable centre (ties to the lowest clust_id), no shuffle.
 
     Adds clust_id and dist; with_second also adds second_id and d2, the nearest other centre.
-    Points of a group without usable centres get no row.
+    Points of a group without usable centres get no row, or NULLs with keep_unmatched.
     """
     group_cols = list(group_cols)
     arrays = _checked_broadcast(centre_arrays(centres, group_cols), "centre arrays")
-    j = points.crossJoin(arrays) if not group_cols else points.join(arrays, group_cols, "inner")
-    j = j.where(F.size("_cs") > 0)
+    if not group_cols:
+        j = points.crossJoin(arrays)
+    else:
+        j = points.join(arrays, group_cols, "left" if keep_unmatched else "inner")
+    if not keep_unmatched:
+        j = j.where(F.size("_cs") > 0)
     x, y = F.col("x_val"), F.col("y_val")
 
     def scored(c):
