@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointclust.functions.geometry import distance, nearest_centre, nearest_in_array
+from pointclust.functions.literals import literal_table
 
 GroupKey = tuple
 Centre = tuple[int, float | None, float | None]
@@ -36,6 +37,9 @@ Centre = tuple[int, float | None, float | None]
 # Centre tables larger than this are not broadcast; a run with more groups x clusters is refused.
 MAX_BROADCAST_CENTRES = 2_000_000
 
+# Widths the per-group centre arrays are padded to in a pass.
+_BUCKETS = (8, 64)
+
 CENTRE_STRUCT = T.StructType([
     T.StructField("i", T.IntegerType()),
     T.StructField("x", T.DoubleType()),
@@ -126,7 +130,7 @@ class KMeansRun:
                T.StructField("passes", T.IntegerType()),
                T.StructField("converged", T.BooleanType())]
         )
-        cdf = self.spark.createDataFrame(rows, schema)
+        cdf = literal_table(self.spark, rows, schema)
         if not with_wcss:
             return cdf
         lab = self.labeled()
@@ -170,7 +174,7 @@ def _centre_table(spark, points, group_cols, rows, names) -> DataFrame:
     total = sum(len(r[-1]) for r in rows) if rows else 0
     if total > MAX_BROADCAST_CENTRES:
         raise ValueError(f"{total} centres exceed the broadcast bound {MAX_BROADCAST_CENTRES}")
-    return spark.createDataFrame(rows, T.StructType(fields))
+    return literal_table(spark, rows, T.StructType(fields))
 
 
 def _lit_struct_array(cs: Sequence[tuple[int, float, float]]) -> Column:
@@ -245,7 +249,7 @@ class PassState:
             for i, x, y, n in cs:
                 rows.append((json.dumps(list(g)), "final", int(i), x, y, int(n), int(passes[g]),
                              bool(converged[g]), p))
-        (self.spark.createDataFrame(rows, self._SCHEMA).coalesce(1)
+        (literal_table(self.spark, rows, self._SCHEMA).coalesce(1)
          .write.mode("append").partitionBy("pass").parquet(self.folder))
 
     def load(self):
@@ -413,19 +417,29 @@ def _one_pass(spark, points, group_cols, active, cur, prev, p, start_label):
             old = nearest_centre(x, y, _usable(prev[g]))["clust_id"]
         df = points
     else:
-        rows, max_len = [], 1
+        # Groups are bucketed by their number of centres, so a group with k = 60 does not make
+        # every row of a k = 3 group evaluate 60 candidates.
+        buckets: dict[int, list] = {}
         for g in active:
             c = _usable(cur[g])
             pv = _usable(prev.get(g, [])) if p > 1 else []
-            max_len = max(max_len, len(c), len(pv))
-            rows.append((*g, c, pv))
-        table = _centre_table(spark, points, group_cols, rows, ["_cur", "_prev"])
-        df = points.join(F.broadcast(table), group_cols, "inner")
-        new = nearest_in_array(x, y, F.col("_cur"), max_len)["clust_id"]
-        if p == 1:
-            old = start_label if start_label is not None else F.lit(None).cast("int")
-        else:
-            old = nearest_in_array(x, y, F.col("_prev"), max_len)["clust_id"]
+            width = max(1, len(c), len(pv))
+            cap = next((b for b in _BUCKETS if width <= b), width)
+            buckets.setdefault(cap, []).append((*g, c, pv))
+        parts = []
+        for cap, rows in sorted(buckets.items()):
+            table = _centre_table(spark, points, group_cols, rows, ["_cur", "_prev"])
+            part = points.join(F.broadcast(table), group_cols, "inner")
+            new_b = nearest_in_array(x, y, F.col("_cur"), cap)["clust_id"]
+            if p == 1:
+                old_b = start_label if start_label is not None else F.lit(None).cast("int")
+            else:
+                old_b = nearest_in_array(x, y, F.col("_prev"), cap)["clust_id"]
+            parts.append(part.select(*group_cols, x, y, new_b.alias("_new"), old_b.alias("_old")))
+        df = parts[0]
+        for extra in parts[1:]:
+            df = df.unionByName(extra)
+        new, old = F.col("_new"), F.col("_old")
     df = df.select(*group_cols, x, y, new.alias("_new"), old.alias("_old"))
     agg = df.groupBy(*group_cols, "_new").agg(
         F.sum("x_val").alias("sx"),

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointclust.functions.hashing import unit_hash
+from pointclust.functions.literals import literal_table
 
 DEFAULT_TILE_ROWS = 4096
 _CHUNK_CELLS = 2_000_000
@@ -102,7 +103,7 @@ def pair_sums(
              max(1, math.ceil(r["_nr"] / tile_rows))) for r in sizes]
     btab_schema = T.StructType([scored.schema[c] for c in group_cols]
                                + [T.StructField("_bl", T.IntegerType()), T.StructField("_br", T.IntegerType())])
-    btab = F.broadcast(spark.createDataFrame(rows, btab_schema))
+    btab = F.broadcast(literal_table(spark, rows, btab_schema))
 
     def with_blocks(df):
         return df.crossJoin(btab) if not group_cols else df.join(btab, group_cols, "inner")
