@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from pointclust.functions.hashing import hashed_label
 from pointclust.functions.literals import literal_table
+from pointclust.functions.schemas import ddl
 from pointclust.functions.text import norm_site
 from pointclust.operators import changes as ch
 from pointclust.operators.kmeans import PassState, _usable, run_kmeans
@@ -89,7 +90,7 @@ def cluster_and_score_points(spark: SparkSession, folder: str, k: int = 3, seed:
                             target=target, dedupe="key", validate=False)
     rows = res.score.collect()
     res.run.release()
-    return literal_table(spark, rows, T.StructType.fromDDL("k long, silhouette double"))
+    return literal_table(spark, rows, ddl("k long, silhouette double"))
 
 
 def _shared_kmeans(spark, folder, table_name, pk, x, y, k, seed, dedupe="none", validate=False):
@@ -153,7 +154,7 @@ def elbow_by_start_sets(spark: SparkSession, folder: str, max_passes: int = 300)
     """Within-cluster spread for every start set meant for any site, all runs in one loop."""
     sets, _ = _global_sets(spark, folder, site_sets=False)
     base = usable_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    names = literal_table(spark, [(s,) for s in sets], T.StructType.fromDDL("set_name string"))
+    names = literal_table(spark, [(s,) for s in sets], ddl("set_name string"))
     rep = base.crossJoin(F.broadcast(names))
     run = run_kmeans(rep, group_cols=["set_name"],
                      start_centres={(s,): _usable(cs) for s, cs in sets.items()},
@@ -167,14 +168,14 @@ def elbow_by_start_sets(spark: SparkSession, folder: str, max_passes: int = 300)
     base.unpersist()
     got = {r["set_name"] for r in rows}
     rows = [tuple(r) for r in rows] + [(s, 0, 0, 0.0, 0) for s in sets if s not in got]
-    return literal_table(spark, rows, T.StructType.fromDDL("set_name string, k int, n_nonempty int, wcss double, passes int"))
+    return literal_table(spark, rows, ddl("set_name string, k int, n_nonempty int, wcss double, passes int"))
 
 
 def site_set_kmeans_silhouette(spark: SparkSession, folder: str, max_passes: int = 300) -> DataFrame:
     """Every site's own start set: cluster that site's points from it and score the labels."""
     sets, set_site = _global_sets(spark, folder, site_sets=True)
     sets_df = literal_table(spark, [(s, set_site[s]) for s in sets],
-                            T.StructType.fromDDL("set_name string, set_site string"))
+                            ddl("set_name string, set_site string"))
     base = usable_points(spark, folder, with_site=True).persist(StorageLevel.MEMORY_AND_DISK)
     rep = base.join(F.broadcast(sets_df.withColumn("_site", norm_site(F.col("set_site")))),
                     base["site_code"] == F.col("_site"), "inner").select("set_name", "pk_col", "x_val", "y_val")
@@ -202,7 +203,7 @@ def choose_k_by_silhouette(spark: SparkSession, folder: str, ks=(2, 3, 4, 5, 6),
     Scores of runs over 10,000 points are sampled estimates (see sampled_silhouette).
     """
     base = usable_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    kdf = literal_table(spark, [(int(k),) for k in ks], T.StructType.fromDDL("k int"))
+    kdf = literal_table(spark, [(int(k),) for k in ks], ddl("k int"))
     rep = base.crossJoin(F.broadcast(kdf))
     run = run_kmeans(rep, group_cols=["k"], start_label=hashed_label(F.col("pk_col"), F.col("k"), seed),
                      k={(int(k),): int(k) for k in ks}, persist=False)
@@ -216,7 +217,7 @@ def choose_k_by_silhouette(spark: SparkSession, folder: str, ks=(2, 3, 4, 5, 6),
                default=None)
     out = [(int(r["k"]), r["silhouette"], int(r["n_scored"] or 0), r["wcss"], int(r["passes"]), bool(r["converged"]),
             best is not None and r["k"] == best["k"]) for r in rows]
-    return literal_table(spark, out, T.StructType.fromDDL("k int, silhouette double, n_scored long, wcss double, passes int, "
+    return literal_table(spark, out, ddl("k int, silhouette double, n_scored long, wcss double, passes int, "
                                       "converged boolean, best boolean"))
 
 
@@ -227,7 +228,7 @@ def kmeans_best_of_restarts(spark: SparkSession, folder: str, k: int = 3, n_star
     Start 0 uses the seed itself, so it equals a single run; start r uses '<seed>/<r>'.
     """
     base = usable_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    starts = literal_table(spark, [(r,) for r in range(n_starts)], T.StructType.fromDDL("start int"))
+    starts = literal_table(spark, [(r,) for r in range(n_starts)], ddl("start int"))
     rep = base.crossJoin(F.broadcast(starts))
     seed_col = F.when(F.col("start") == 0, F.lit(str(seed))).otherwise(
         F.concat(F.lit(f"{seed}/"), F.col("start").cast("string")))
@@ -265,4 +266,4 @@ def cluster_and_score_customers(spark: SparkSession, folder: str, k: int = 3, se
                             k, seed)
     rows = res.score.collect()
     res.run.release()
-    return literal_table(spark, rows, T.StructType.fromDDL("k long, silhouette double"))
+    return literal_table(spark, rows, ddl("k long, silhouette double"))
