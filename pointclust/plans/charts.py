@@ -19,6 +19,7 @@ from pointclust.plans.jobs import kmeans_random_start
 from pointclust.session import fresh_folder
 from pointclust.sources.samples import SAMPLE_SEGMENTS, sample_dataset
 from pointclust.sources.sinks import read_latest_snapshot, write_snapshot
+from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS, unit_hash_sql
 
 
 def _scheme_rows(spark, folder, scheme, site=False):
@@ -90,3 +91,29 @@ def demo_sample_to_report(spark: SparkSession, folder: str, k: int = 3, seed: in
         F.lit(int(score["n_scored"]) if score else 0).cast("long").alias("n_scored"))
     run.release()
     return out
+
+
+# -- what the jobs return, as DuckDB statements over the same tables ----------------------
+
+_SCHEME_ROWS = LABELLED.replace("FROM segment_labels)", "FROM segment_labels WHERE scheme = 'manual_2025')")
+
+CLUSTERED_SERIES_SQL = f"""WITH {_SCHEME_ROWS}
+SELECT clust_id, CASE WHEN clust_id <= 1 THEN 'Teachers' WHEN clust_id = 2 THEN 'Girls' ELSE 'Boys' END AS legend,
+       x_val, arg_min(y_val, pk_col) AS y_val
+FROM scored GROUP BY clust_id, x_val ORDER BY clust_id, x_val"""
+
+UNCLUSTERED_SERIES_SQL = f"""WITH {_SCHEME_ROWS}
+SELECT 'People' AS legend, x_val, arg_min(y_val, pk_col) AS y_val FROM scored GROUP BY x_val ORDER BY x_val"""
+
+SITE_LEGEND_SERIES_SQL = f"""WITH {_SCHEME_ROWS},
+g AS (SELECT upper(trim(site_code)) AS site_code, clust_id, x_val, arg_min(y_val, pk_col) AS y_val
+      FROM scored GROUP BY 1, 2, 3),
+s AS (SELECT DISTINCT upper(trim(site_code)) AS site_code, legend_names FROM sites)
+SELECT g.site_code, g.clust_id,
+       coalesce(CASE WHEN g.clust_id >= 1 THEN s.legend_names[g.clust_id] END,
+                CASE WHEN g.clust_id <= 1 THEN 'Teachers' WHEN g.clust_id = 2 THEN 'Girls' ELSE 'Boys' END) AS legend,
+       g.x_val, g.y_val
+FROM g LEFT JOIN s ON g.site_code = s.site_code"""
+
+EXPORT_COUNTS_SQL = f"""WITH {_SCHEME_ROWS}
+SELECT upper(trim(site_code)) AS site_code, count(*)::BIGINT AS n_rows FROM scored GROUP BY 1"""

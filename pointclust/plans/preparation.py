@@ -12,6 +12,7 @@ from pointclust.operators.report import scatter_grid
 from pointclust.plans.inputs import survey, table, usable_points
 from pointclust.session import fresh_folder
 from pointclust.sources.sinks import read_target, write_if_absent, write_new, written_flag
+from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS, unit_hash_sql
 
 
 def load_survey_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +75,47 @@ def approx_coordinate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_scatter_grid(spark: SparkSession, folder: str, cell: float = 10.0) -> DataFrame:
     return scatter_grid(usable_points(spark, folder, with_site=True), cell, ["site_code"])
+
+
+# -- what the jobs return, as DuckDB statements over the same tables ----------------------
+
+SURVEY_ROWS_SQL = "SELECT * FROM survey_points"
+
+USABLE_POINTS_SQL = f"WITH {USABLE_POINTS} SELECT DISTINCT pk_col, x_val, y_val FROM usable"
+
+START_LABELS_K3_SEED42_SQL = f"""WITH {USABLE_POINTS}
+SELECT DISTINCT pk_col, CAST(floor({unit_hash_sql("'42:' || CAST(pk_col AS VARCHAR)")} * 3) + 1 AS INTEGER) AS clust_id
+FROM usable"""
+
+QUARANTINE_SQL = """SELECT DISTINCT point_id, site_code,
+    CASE WHEN x_val IS NULL OR y_val IS NULL THEN 'null_coordinate' ELSE 'nonfinite_coordinate' END AS reason
+FROM survey_points WHERE NOT (coalesce(isfinite(x_val), false) AND coalesce(isfinite(y_val), false))"""
+
+POINT_QUALITY_SQL = f"""WITH per AS (
+    SELECT upper(trim(site_code)) AS site_code, point_id, count(*) AS copies,
+           any_value(x_val) AS x_val, any_value(y_val) AS y_val, any_value(person_role) AS person_role,
+           any_value(recorded_at) AS recorded_at, any_value(loaded_at) AS loaded_at
+    FROM survey_points GROUP BY 1, 2)
+SELECT site_code, sum(copies)::BIGINT AS n_rows, count(*)::BIGINT AS n_points,
+       (sum(copies) - count(*))::BIGINT AS n_repeat_rows,
+       count(*) FILTER (WHERE x_val IS NULL OR y_val IS NULL)::BIGINT AS n_null_coord,
+       count(*) FILTER (WHERE x_val IS NOT NULL AND y_val IS NOT NULL
+                        AND NOT (isfinite(x_val) AND isfinite(y_val)))::BIGINT AS n_nonfinite,
+       count(*) FILTER (WHERE {ROLE} IS NULL)::BIGINT AS n_no_role,
+       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(recorded_at) > 172800000000)::BIGINT AS n_late
+FROM per GROUP BY site_code"""
+
+ROLE_COUNTS_SQL = f"""SELECT upper(trim(site_code)) AS site_code, coalesce({ROLE}, 'unknown') AS role,
+       count(DISTINCT point_id)::BIGINT AS n
+FROM survey_points GROUP BY 1, 2"""
+
+LATE_LOADED_SQL = """WITH r AS (SELECT DISTINCT point_id, site_code, recorded_at, loaded_at FROM survey_points)
+SELECT upper(trim(site_code)) AS site_code, CAST(date_trunc('month', recorded_at) AS DATE) AS month,
+       count(*)::BIGINT AS n_late,
+       max(epoch_us(loaded_at) - epoch_us(recorded_at)) / 3600000000.0 AS max_lag_hours
+FROM r WHERE epoch_us(loaded_at) - epoch_us(recorded_at) > 172800000000 GROUP BY 1, 2"""
+
+SCATTER_GRID_SQL = f"""WITH {USABLE_POINTS}
+SELECT site_code, CAST(floor(x_val / 10.0) AS INTEGER) AS cell_x, CAST(floor(y_val / 10.0) AS INTEGER) AS cell_y,
+       count(*)::BIGINT AS n
+FROM (SELECT DISTINCT * FROM usable) GROUP BY 1, 2, 3"""

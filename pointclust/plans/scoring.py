@@ -10,6 +10,7 @@ from pointclust.functions.text import known_role
 from pointclust.operators import silhouette as sil
 from pointclust.operators.labels import usable_labelled
 from pointclust.plans.inputs import labelled, shared, table, usable_points
+from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS, unit_hash_sql
 
 
 def _scheme_scored(spark, folder):
@@ -105,3 +106,68 @@ def silhouette_embeddings_by_label(spark: SparkSession, folder: str) -> DataFram
         F.col("vec_id").alias("pk_col"), F.col("label"),
         F.get(F.col("embedding"), 0).cast("double").alias("x_val"),
         F.get(F.col("embedding"), 1).cast("double").alias("y_val")))
+
+
+# -- what the jobs return, as DuckDB statements over the same tables ----------------------
+
+LABEL_COUNT_SQL = f"""WITH {LABELLED}, {SCHEME_K} SELECT scheme, k::BIGINT AS k FROM kk"""
+
+INTRA_DISTANCE_SQL = f"WITH {SCHEME_SAMPLES} SELECT scheme, pk_col, clust_id, a FROM samples"
+
+INTER_DISTANCE_SQL = f"""WITH {SCHEME_PAIR_SUMS}
+SELECT scheme, pk_col, clust_id, other AS other_id, sd / n AS avg_dist FROM pair WHERE other <> clust_id"""
+
+NEAREST_OTHER_SQL = f"""WITH {SCHEME_SAMPLES}
+SELECT scheme, pk_col, other_id, b FROM samples WHERE b IS NOT NULL"""
+
+SILHOUETTE_SAMPLES_SQL = f"WITH {SCHEME_SAMPLES} SELECT scheme, pk_col, clust_id, a, b, s FROM samples"
+
+SILHOUETTE_BY_SCHEME_SQL = f"""WITH {SCHEME_SAMPLES}, {SCHEME_K}
+SELECT kk.scheme, kk.k::BIGINT AS k, (SELECT avg(s) FROM samples WHERE samples.scheme = kk.scheme) AS silhouette
+FROM kk"""
+
+TEXTBOOK_BY_SCHEME_SQL = f"""WITH {SCHEME_SAMPLES}, {SCHEME_K},
+tb AS (SELECT scheme, CASE WHEN b IS NULL THEN NULL WHEN n <= 1 THEN 0.0
+                           WHEN sd / (n - 1) = 0 AND b = 0 THEN 0.0
+                           ELSE (b - sd / (n - 1)) / greatest(sd / (n - 1), b) END AS s FROM samples)
+SELECT kk.scheme, kk.k::BIGINT AS k, (SELECT avg(s) FROM tb WHERE tb.scheme = kk.scheme) AS silhouette FROM kk"""
+
+SILHOUETTE_PER_CLUSTER_SQL = f"""WITH {SCHEME_SAMPLES}
+SELECT scheme, clust_id, count(*)::BIGINT AS n, avg(s) AS silhouette FROM samples GROUP BY 1, 2"""
+
+ROLE_SILHOUETTE_BY_SITE_SQL = f"""WITH {USABLE_POINTS},
+r AS (SELECT DISTINCT pk_col, site_code, {ROLE} AS label, x_val, y_val FROM usable WHERE {ROLE} IS NOT NULL),
+pair AS (SELECT a.site_code, a.pk_col, a.label, b.label AS other,
+                sum(sqrt((a.x_val - b.x_val) * (a.x_val - b.x_val) + (a.y_val - b.y_val) * (a.y_val - b.y_val))) AS sd,
+                count(*) AS n
+         FROM r a JOIN r b ON a.site_code = b.site_code GROUP BY 1, 2, 3, 4),
+per AS (SELECT site_code, pk_col, max(CASE WHEN other = label THEN sd / n END) AS a,
+               min(CASE WHEN other <> label THEN sd / n END) AS b FROM pair GROUP BY 1, 2),
+s AS (SELECT site_code, CASE WHEN b IS NULL THEN NULL WHEN a = 0 AND b = 0 THEN 0.0
+                             ELSE (b - a) / greatest(a, b) END AS s FROM per)
+SELECT k.site_code, k.k::BIGINT AS k, avg(s.s) AS silhouette
+FROM (SELECT site_code, count(DISTINCT label) AS k FROM r GROUP BY 1) k JOIN s ON k.site_code = s.site_code
+GROUP BY k.site_code, k.k"""
+
+def _table_silhouette_sql(rows: str) -> str:
+    """(k, silhouette) of rows pk_col, label, x_val, y_val: NULL labels drop before k is counted."""
+    return f"""WITH rows AS ({rows}),
+l AS (SELECT * FROM rows WHERE label IS NOT NULL),
+sc AS (SELECT * FROM l WHERE isfinite(x_val) AND isfinite(y_val)),
+pair AS (SELECT a.pk_col, a.label, b.label AS other,
+                sum(sqrt((a.x_val - b.x_val) * (a.x_val - b.x_val) + (a.y_val - b.y_val) * (a.y_val - b.y_val))) AS sd,
+                count(*) AS n
+         FROM sc a CROSS JOIN sc b GROUP BY 1, 2, 3),
+per AS (SELECT pk_col, max(CASE WHEN other = label THEN sd / n END) AS a,
+               min(CASE WHEN other <> label THEN sd / n END) AS b FROM pair GROUP BY 1),
+s AS (SELECT CASE WHEN b IS NULL THEN NULL WHEN a = 0 AND b = 0 THEN 0.0
+                  ELSE (b - a) / greatest(a, b) END AS s FROM per)
+SELECT (SELECT count(DISTINCT label) FROM l)::BIGINT AS k, (SELECT avg(s) FROM s) AS silhouette"""
+
+CUSTOMER_SEGMENT_SILHOUETTE_SQL = _table_silhouette_sql(
+    "SELECT c_custkey AS pk_col, c_mktsegment AS label, CAST(c_acctbal AS DOUBLE) AS x_val, "
+    "CAST(c_nationkey AS DOUBLE) AS y_val FROM customer")
+
+EMBEDDING_LABEL_SILHOUETTE_SQL = _table_silhouette_sql(
+    "SELECT vec_id AS pk_col, label, CAST(embedding[1] AS DOUBLE) AS x_val, "
+    "CAST(embedding[2] AS DOUBLE) AS y_val FROM embeddings")

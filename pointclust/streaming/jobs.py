@@ -277,3 +277,50 @@ def stream_centre_updates(spark: SparkSession, folder: str, set_name: str = "sta
     return spark.createDataFrame(
         [(int(i), float(x), float(y), float(w), int(last + 1)) for i, x, y, w in cur],
         "clust_id int, clust_x_val double, clust_y_val double, weight double, batches long")
+
+
+# -- what the jobs return once the whole feed has arrived, as DuckDB statements ---------------
+
+LATE_CHANGES_SQL = """SELECT change_id, point_id, upper(trim(site_code)) AS site_code, changed_at, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(changed_at)) / 1e6 AS lag_seconds
+FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY arrived_at, delivery_id) AS rn FROM point_changes)
+WHERE rn = 1 AND epoch_us(arrived_at) - epoch_us(changed_at) > 3600000000"""
+
+SITE_HOURLY_CHANGES_SQL = """WITH ch AS (SELECT DISTINCT change_id, site_code, lower(trim(op)) AS op, changed_at FROM point_changes)
+SELECT upper(trim(site_code)) AS site_code, date_trunc('hour', changed_at) AS window_start,
+       count(*) FILTER (WHERE op = 'upsert')::BIGINT AS n_upserts,
+       count(*) FILTER (WHERE op = 'delete')::BIGINT AS n_deletes
+FROM ch GROUP BY 1, 2"""
+
+ASSIGN_NEW_POINTS_K3_SQL = """WITH ch AS (
+    SELECT DISTINCT change_id, point_id, x_val, y_val FROM point_changes
+    WHERE lower(trim(op)) = 'upsert' AND isfinite(x_val) AND isfinite(y_val)),
+c AS (SELECT clust_id, clust_x_val, clust_y_val FROM start_centres
+      WHERE set_name = 'start_k3' AND clust_x_val IS NOT NULL AND clust_y_val IS NOT NULL),
+d AS (SELECT ch.change_id, ch.point_id, c.clust_id,
+             sqrt((ch.x_val - c.clust_x_val) * (ch.x_val - c.clust_x_val)
+                  + (ch.y_val - c.clust_y_val) * (ch.y_val - c.clust_y_val)) AS dist
+      FROM ch CROSS JOIN c)
+SELECT change_id, point_id, clust_id, dist FROM
+    (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY dist, clust_id) AS rn FROM d) WHERE rn = 1"""
+
+CLUSTER_SIZES_K3_SQL = """WITH latest AS (
+    SELECT * FROM (SELECT *, lower(trim(op)) AS op_n,
+                          row_number() OVER (PARTITION BY point_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                   FROM point_changes) WHERE rn = 1),
+base AS (SELECT DISTINCT point_id, x_val, y_val FROM survey_points),
+cur AS (SELECT coalesce(b.point_id, l.point_id) AS point_id,
+               CASE WHEN l.op_n = 'upsert' THEN l.x_val ELSE b.x_val END AS x_val,
+               CASE WHEN l.op_n = 'upsert' THEN l.y_val ELSE b.y_val END AS y_val
+        FROM base b FULL OUTER JOIN latest l ON b.point_id = l.point_id
+        WHERE l.op_n IS NULL OR l.op_n = 'upsert'),
+c AS (SELECT clust_id, clust_x_val, clust_y_val FROM start_centres
+      WHERE set_name = 'start_k3' AND clust_x_val IS NOT NULL AND clust_y_val IS NOT NULL),
+d AS (SELECT cur.point_id, c.clust_id,
+             sqrt((cur.x_val - c.clust_x_val) * (cur.x_val - c.clust_x_val)
+                  + (cur.y_val - c.clust_y_val) * (cur.y_val - c.clust_y_val)) AS dist
+      FROM cur CROSS JOIN c WHERE isfinite(cur.x_val) AND isfinite(cur.y_val)),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY dist, clust_id) AS rn FROM d)
+         WHERE rn = 1)
+SELECT c.clust_id, count(best.point_id)::BIGINT AS n FROM c LEFT JOIN best ON c.clust_id = best.clust_id
+GROUP BY c.clust_id"""
