@@ -32,13 +32,18 @@ def first_deliveries(point_changes: DataFrame) -> DataFrame:
     return out
 
 
-def latest_change_per_point(point_changes: DataFrame) -> DataFrame:
-    """point_id and its deciding change: the largest (changed_at, change_id).
+def arrival_rank() -> list:
+    """Struct fields that make the first delivery of a change the largest: earlier arrival,
+    then smaller delivery_id, wins among deliveries of one change_id."""
+    return [(-F.unix_micros(F.col("arrived_at").cast("timestamp"))).alias("_arr"),
+            (-F.col("delivery_id")).alias("_dlv")]
+
 
-    Redeliveries carry the same payload, so they need no separate pass.
-    """
+def latest_change_per_point(point_changes: DataFrame) -> DataFrame:
+    """point_id and its deciding change: the largest (changed_at, change_id), taken from that
+    change's first delivery. One aggregate, no separate pass over redeliveries."""
     last = point_changes.groupBy("point_id").agg(F.max(F.struct(
-        "changed_at", "change_id", F.lower(F.trim(F.col("op"))).alias("op"),
+        "changed_at", "change_id", *arrival_rank(), F.lower(F.trim(F.col("op"))).alias("op"),
         "site_code", "person_role", "x_val", "y_val")).alias("_c"))
     return last.select("point_id", *[F.col(f"_c.{c}").alias(c) for c in
                                       ["changed_at", "change_id", "op", "site_code", "person_role", "x_val", "y_val"]])
@@ -79,9 +84,7 @@ def version_history(survey_raw: DataFrame, point_changes: DataFrame) -> DataFram
     base = survey_raw.dropDuplicates(["point_id"]).select(
         "point_id", F.lit(0).alias("version"), F.col("recorded_at").alias("valid_from"),
         F.lit(False).alias("is_deleted"), "site_code", "person_role", "x_val", "y_val")
-    ch = point_changes.groupBy("change_id").agg(
-        F.first(F.struct(*PAYLOAD)).alias("_c")).select("change_id", "_c.*")
-    ch = normalise_op(ch)
+    ch = first_deliveries(point_changes)
     order = Window.partitionBy("point_id").orderBy("changed_at", "change_id")
     deleted = F.col("op") == "delete"
     ch = ch.select(

@@ -40,7 +40,8 @@ WHERE rn = 1"""
 # Deciding change per point: latest changed_at, ties to the larger change_id.
 _LATEST = """latest AS (
     SELECT * FROM (SELECT *, lower(trim(op)) AS op_n,
-                          row_number() OVER (PARTITION BY point_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                          row_number() OVER (PARTITION BY point_id
+                                             ORDER BY changed_at DESC, change_id DESC, arrived_at, delivery_id) AS rn
                    FROM point_changes) WHERE rn = 1),
 base AS (SELECT DISTINCT point_id, site_code, person_role, x_val, y_val FROM survey_points)"""
 
@@ -55,8 +56,9 @@ FROM base b FULL OUTER JOIN latest l ON b.point_id = l.point_id
 WHERE l.op_n IS NULL OR l.op_n = 'upsert'"""
 
 VERSION_HISTORY_SQL = """WITH ch AS (
-    SELECT DISTINCT change_id, point_id, site_code, lower(trim(op)) AS op, x_val, y_val, person_role, changed_at
-    FROM point_changes),
+    SELECT change_id, point_id, site_code, lower(trim(op)) AS op, x_val, y_val, person_role, changed_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY arrived_at, delivery_id) AS rn FROM point_changes)
+    WHERE rn = 1),
 v AS (
     SELECT point_id, 0 AS version, recorded_at AS valid_from, false AS is_deleted, site_code, person_role, x_val, y_val
     FROM (SELECT DISTINCT point_id, recorded_at, site_code, person_role, x_val, y_val FROM survey_points)

@@ -22,14 +22,14 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pointclust.functions.geometry import nearest_centre, usable_xy
 from pointclust.functions.schemas import ddl
 from pointclust.functions.text import norm_site
-from pointclust.operators.changes import apply_changes, base_points
+from pointclust.operators.changes import apply_changes, arrival_rank, base_points
 from pointclust.operators.kmeans import _usable
 from pointclust.plans.inputs import centre_set_rows, survey
 from pointclust.session import fresh_folder
 from pointclust.sources.sinks import path_exists
 from pointclust.streaming.feeds import change_stream, run_available, survey_stream
 
-LATEST_FIELDS = ["changed_at", "change_id", "op", "site_code", "person_role", "x_val", "y_val"]
+LATEST_FIELDS = ["changed_at", "change_id", "_arr", "_dlv", "op", "site_code", "person_role", "x_val", "y_val"]
 
 
 def _folders(spark, out_dir, purpose):
@@ -49,7 +49,7 @@ def stream_current_points(spark: SparkSession, folder: str, out_dir: str | None
     root, ckpt, tbl = _folders(spark, out_dir, "stream_current_points")
     ch = change_stream(spark, folder)
     latest = ch.groupBy("point_id").agg(F.max(F.struct(
-        "changed_at", "change_id", F.lower(F.trim(F.col("op"))).alias("op"),
+        "changed_at", "change_id", *arrival_rank(), F.lower(F.trim(F.col("op"))).alias("op"),
         "site_code", "person_role", "x_val", "y_val")).alias("_c"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -71,30 +71,38 @@ def current_points_view(spark: SparkSession, folder: str, changes_table: str) ->
     return apply_changes(base, last)
 
 
+# -- first deliveries ----------------------------------------------------------------------
+
+_CHANGE_ROW = ddl("delivery_id long, change_id long, point_id long, site_code string, op string, x_val double, "
+                  "y_val double, person_role string, changed_at timestamp_ntz, arrived_at timestamp_ntz")
+_SEEN = ddl("seen boolean")
+
+
+def _first_delivery(key, batches, state):
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    pdf = pd.concat(list(batches), ignore_index=True)
+    state.update((True,))
+    yield pdf.sort_values(["arrived_at", "delivery_id"]).head(1)
+
+
+def first_delivery_stream(changes: DataFrame) -> DataFrame:
+    """Each change once, as its first delivery (earliest arrival, then smallest delivery_id).
+
+    Feeds arrive in arrival order, so the first delivery is in the first micro-batch holding the
+    change; per-change state remembers that it was emitted and redeliveries produce nothing.
+    """
+    return changes.select(*[f.name for f in _CHANGE_ROW.fields]).groupBy("change_id").applyInPandasWithState(
+        _first_delivery, _CHANGE_ROW, _SEEN, "append", GroupStateTimeout.NoTimeout)
+
+
 # -- late changes --------------------------------------------------------------------------
 
 _LATE_OUT = ddl(
     "change_id long, point_id long, site_code string, changed_at timestamp_ntz, arrived_at timestamp_ntz, "
     "lag_seconds double")
-_SEEN = ddl("seen boolean")
-
-
-def _judge_first_delivery(lag_seconds: float):
-    def judge(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        first = pdf.sort_values(["arrived_at", "delivery_id"]).iloc[0]
-        lag = (first["arrived_at"] - first["changed_at"]).total_seconds()
-        if lag > lag_seconds:
-            yield pd.DataFrame([{
-                "change_id": int(first["change_id"]), "point_id": int(first["point_id"]),
-                "site_code": None if first["site_code"] is None else str(first["site_code"]).strip().upper(),
-                "changed_at": first["changed_at"], "arrived_at": first["arrived_at"], "lag_seconds": float(lag)}])
-    return judge
 
 
 def stream_late_changes(spark: SparkSession, folder: str, lag_hours: float = 1.0,
@@ -106,10 +114,11 @@ def stream_late_changes(spark: SparkSession, folder: str, lag_hours: float = 1.0
     later batches produce nothing.
     """
     root, ckpt, tbl = _folders(spark, out_dir, "stream_late_changes")
-    ch = change_stream(spark, folder).select("change_id", "delivery_id", "point_id", "site_code",
-                                             "changed_at", "arrived_at")
-    judged = ch.groupBy("change_id").applyInPandasWithState(
-        _judge_first_delivery(lag_hours * 3600.0), _LATE_OUT, _SEEN, "append", GroupStateTimeout.NoTimeout)
+    first = first_delivery_stream(change_stream(spark, folder))
+    lag = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("arrived_at"))
+    judged = first.where(lag > F.lit(int(lag_hours * 3_600_000_000))).select(
+        "change_id", "point_id", norm_site(F.col("site_code")).alias("site_code"), "changed_at", "arrived_at",
+        (lag / F.lit(1e6)).alias("lag_seconds"))
     run_available(judged.writeStream.format("parquet").outputMode("append").option("path", tbl), ckpt)
     if not path_exists(spark, tbl):
         return spark.createDataFrame([], _LATE_OUT)
@@ -126,7 +135,7 @@ def stream_site_hourly_changes(spark: SparkSession, folder: str, out_dir: str |
     counts of the windows it touched; the newest row per window is its count.
     """
     root, ckpt, tbl = _folders(spark, out_dir, "stream_site_hourly")
-    ch = change_stream(spark, folder).dropDuplicates(["change_id"])
+    ch = first_delivery_stream(change_stream(spark, folder))
     op = F.lower(F.trim(F.col("op")))
     counts = ch.groupBy(norm_site(F.col("site_code")).alias("site_code"),
                         F.window("changed_at", "1 hour").alias("w")).agg(
@@ -152,7 +161,7 @@ def stream_assign_new_points(spark: SparkSession, folder: str, set_name: str = "
     """Nearest start centre of every upsert with usable coordinates, one row per change."""
     root, ckpt, tbl = _folders(spark, out_dir, "stream_assign")
     centres = _usable(centre_set_rows(spark, folder, set_name))
-    ch = change_stream(spark, folder).dropDuplicates(["change_id"])
+    ch = first_delivery_stream(change_stream(spark, folder))
     ups = ch.where((F.lower(F.trim(F.col("op"))) == "upsert") & usable_xy(F.col("x_val"), F.col("y_val")))
     near = nearest_centre(F.col("x_val"), F.col("y_val"), centres)
     out = ups.select("change_id", "point_id", near["clust_id"].alias("clust_id"), near["dist"].alias("dist"))
@@ -167,7 +176,7 @@ def stream_assign_new_points(spark: SparkSession, folder: str, set_name: str = "
 
 # -- live cluster sizes --------------------------------------------------------------------
 
-_MOVE_IN = ddl("point_id long, at_us long, change_id long, clust_id int")
+_MOVE_IN = ddl("point_id long, at_us long, change_id long, arr_us long, delivery_id long, clust_id int")
 _MOVE_OUT = ddl("clust_id int, delta long")
 _MOVE_STATE = ddl("at_us long, change_id long, clust_id int")
 _BASE_AT = -(2 ** 62)
@@ -175,7 +184,8 @@ _BASE_AT = -(2 ** 62)
 
 def _track_moves(key, batches, state):
     pdf = pd.concat(list(batches), ignore_index=True)
-    last = pdf.sort_values(["at_us", "change_id"]).iloc[-1]
+    pdf = pdf.sort_values(["at_us", "change_id", "arr_us", "delivery_id"], ascending=[True, True, False, False])
+    last = pdf.iloc[-1]
     new = (int(last["at_us"]), int(last["change_id"]))
     new_c = None if pd.isna(last["clust_id"]) else int(last["clust_id"])
     if state.exists:
@@ -208,12 +218,14 @@ def stream_cluster_sizes(spark: SparkSession, folder: str, set_name: str = "star
     near = nearest_centre(F.col("x_val"), F.col("y_val"), centres)["clust_id"] if centres else F.lit(None)
     base = survey_stream(spark, folder).select(
         "point_id", F.lit(_BASE_AT).alias("at_us"), F.lit(-1).cast("long").alias("change_id"),
+        F.lit(0).cast("long").alias("arr_us"), F.lit(0).cast("long").alias("delivery_id"),
         F.lit("upsert").alias("op"), "x_val", "y_val")
     ch = change_stream(spark, folder).select(
         "point_id", F.unix_micros(F.col("changed_at").cast("timestamp")).alias("at_us"), "change_id",
+        F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("arr_us"), "delivery_id",
         F.lower(F.trim(F.col("op"))).alias("op"), "x_val", "y_val")
     versions = base.unionByName(ch).select(
-        "point_id", "at_us", "change_id",
+        "point_id", "at_us", "change_id", "arr_us", "delivery_id",
         F.when((F.col("op") == "upsert") & usable_xy(F.col("x_val"), F.col("y_val")), near)
          .cast("int").alias("clust_id"))
     moves = versions.groupBy("point_id").applyInPandasWithState(
@@ -252,7 +264,7 @@ def stream_centre_updates(spark: SparkSession, folder: str, set_name: str = "sta
         rows = df.where(F.col("batch_id") == last).collect()
         return [(r["clust_id"], r["clust_x_val"], r["clust_y_val"], r["weight"]) for r in rows], last
 
-    ch = change_stream(spark, folder).dropDuplicates(["change_id"])
+    ch = first_delivery_stream(change_stream(spark, folder))
     ups = ch.where((F.lower(F.trim(F.col("op"))) == "upsert") & usable_xy(F.col("x_val"), F.col("y_val")))
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -286,15 +298,19 @@ LATE_CHANGES_SQL = """SELECT change_id, point_id, upper(trim(site_code)) AS site
 FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY arrived_at, delivery_id) AS rn FROM point_changes)
 WHERE rn = 1 AND epoch_us(arrived_at) - epoch_us(changed_at) > 3600000000"""
 
-SITE_HOURLY_CHANGES_SQL = """WITH ch AS (SELECT DISTINCT change_id, site_code, lower(trim(op)) AS op, changed_at FROM point_changes)
+SITE_HOURLY_CHANGES_SQL = """WITH ch AS (
+    SELECT change_id, site_code, lower(trim(op)) AS op, changed_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY arrived_at, delivery_id) AS rn FROM point_changes)
+    WHERE rn = 1)
 SELECT upper(trim(site_code)) AS site_code, date_trunc('hour', changed_at) AS window_start,
        count(*) FILTER (WHERE op = 'upsert')::BIGINT AS n_upserts,
        count(*) FILTER (WHERE op = 'delete')::BIGINT AS n_deletes
 FROM ch GROUP BY 1, 2"""
 
 ASSIGN_NEW_POINTS_K3_SQL = """WITH ch AS (
-    SELECT DISTINCT change_id, point_id, x_val, y_val FROM point_changes
-    WHERE lower(trim(op)) = 'upsert' AND isfinite(x_val) AND isfinite(y_val)),
+    SELECT change_id, point_id, x_val, y_val FROM (
+        SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY arrived_at, delivery_id) AS rn FROM point_changes)
+    WHERE rn = 1 AND lower(trim(op)) = 'upsert' AND isfinite(x_val) AND isfinite(y_val)),
 c AS (SELECT clust_id, clust_x_val, clust_y_val FROM start_centres
       WHERE set_name = 'start_k3' AND clust_x_val IS NOT NULL AND clust_y_val IS NOT NULL),
 d AS (SELECT ch.change_id, ch.point_id, c.clust_id,
@@ -306,7 +322,8 @@ SELECT change_id, point_id, clust_id, dist FROM
 
 CLUSTER_SIZES_K3_SQL = """WITH latest AS (
     SELECT * FROM (SELECT *, lower(trim(op)) AS op_n,
-                          row_number() OVER (PARTITION BY point_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                          row_number() OVER (PARTITION BY point_id
+                                             ORDER BY changed_at DESC, change_id DESC, arrived_at, delivery_id) AS rn
                    FROM point_changes) WHERE rn = 1),
 base AS (SELECT DISTINCT point_id, x_val, y_val FROM survey_points),
 cur AS (SELECT coalesce(b.point_id, l.point_id) AS point_id,
