@@ -48,8 +48,9 @@ CENTRE_STRUCT = T.StructType([
 
 
 def _usable(cs: Iterable[Centre]) -> list[tuple[int, float, float]]:
-    return [(int(i), float(x), float(y)) for i, x, y in cs if x is not None and y is not None
-            and math.isfinite(x) and math.isfinite(y)]
+    """Centres with both coordinates present and finite, in clust_id order."""
+    return sorted(((int(i), float(x), float(y)) for i, x, y in cs if x is not None and y is not None
+                   and math.isfinite(x) and math.isfinite(y)), key=lambda c: c[0])
 
 
 @dataclass
@@ -82,7 +83,7 @@ class KMeansRun:
             if self.passes.get(key, 0) == 0 and self.start_label is not None:
                 label = self.start_label
             else:
-                label = nearest_centre(F.col("x_val"), F.col("y_val"), assign)["clust_id"]
+                label = nearest_centre("x_val", "y_val", assign)["clust_id"]
             fmap = _final_map(final)
             out = pts.withColumn("clust_id", label)
             centre = F.try_element_at(fmap, F.col("clust_id"))
@@ -99,7 +100,7 @@ class KMeansRun:
                          [(i, x, y) for i, x, y in assign], fin))
         table = self._centre_table(rows, ["_stopped", "_assign", "_final"])
         j = pts.join(F.broadcast(table), self.group_cols, "inner")
-        near = nearest_in_array(F.col("x_val"), F.col("y_val"), F.col("_assign"), max_len)["clust_id"]
+        near = nearest_in_array("x_val", "y_val", "_assign", max_len)["clust_id"]
         if self.start_label is not None:
             label = F.when(F.col("_stopped"), self.start_label).otherwise(near)
         else:
@@ -410,11 +411,11 @@ def _one_pass(spark, points, group_cols, active, cur, prev, p, start_label):
     x, y = F.col("x_val"), F.col("y_val")
     if not group_cols:
         g = ()
-        new = nearest_centre(x, y, _usable(cur[g]))["clust_id"]
+        new = nearest_centre("x_val", "y_val", _usable(cur[g]))["clust_id"]
         if p == 1:
             old = start_label if start_label is not None else F.lit(None).cast("int")
         else:
-            old = nearest_centre(x, y, _usable(prev[g]))["clust_id"]
+            old = nearest_centre("x_val", "y_val", _usable(prev[g]))["clust_id"]
         df = points
     else:
         # Groups are bucketed by their number of centres, so a group with k = 60 does not make
@@ -430,11 +431,11 @@ def _one_pass(spark, points, group_cols, active, cur, prev, p, start_label):
         for cap, rows in sorted(buckets.items()):
             table = _centre_table(spark, points, group_cols, rows, ["_cur", "_prev"])
             part = points.join(F.broadcast(table), group_cols, "inner")
-            new_b = nearest_in_array(x, y, F.col("_cur"), cap)["clust_id"]
+            new_b = nearest_in_array("x_val", "y_val", "_cur", cap)["clust_id"]
             if p == 1:
                 old_b = start_label if start_label is not None else F.lit(None).cast("int")
             else:
-                old_b = nearest_in_array(x, y, F.col("_prev"), cap)["clust_id"]
+                old_b = nearest_in_array("x_val", "y_val", "_prev", cap)["clust_id"]
             parts.append(part.select(*group_cols, x, y, new_b.alias("_new"), old_b.alias("_old")))
         df = parts[0]
         for extra in parts[1:]:

@@ -32,7 +32,8 @@ from pointclust.functions.hashing import unit_hash
 from pointclust.functions.literals import literal_table
 
 DEFAULT_TILE_ROWS = 4096
-_CHUNK_CELLS = 2_000_000
+_MIN_TILE_ROWS = 256
+_CHUNK_CELLS = 65_536
 
 
 def _tile_kernel(group_names: list[str], out_schema: T.StructType):
@@ -43,20 +44,34 @@ def _tile_kernel(group_names: list[str], out_schema: T.StructType):
             return pd.DataFrame({n: pd.Series(dtype=object) for n in names})
         codes, uniques = pd.factorize(right["label"], sort=True)
         n_lab = len(uniques)
-        w = right["w"].to_numpy(dtype=np.float64)
-        weights = np.zeros((len(right), n_lab))
-        weights[np.arange(len(right)), codes] = w
+        order = np.argsort(codes, kind="stable")
+        codes = codes[order]
+        starts = np.searchsorted(codes, np.arange(n_lab))
+        w = right["w"].to_numpy(dtype=np.float64)[order]
+        weighted = not np.all(w == 1.0)
         counts = np.bincount(codes, weights=w, minlength=n_lab)
-        xr = right["x_val"].to_numpy(dtype=np.float64)
-        yr = right["y_val"].to_numpy(dtype=np.float64)
+        xr = right["x_val"].to_numpy(dtype=np.float64)[order]
+        yr = right["y_val"].to_numpy(dtype=np.float64)[order]
         xl = left["x_val"].to_numpy(dtype=np.float64)
         yl = left["y_val"].to_numpy(dtype=np.float64)
+        # Chunks of about _CHUNK_CELLS distances stay in cache; sums per label are contiguous
+        # slices of the label-sorted neighbours.
         step = max(1, _CHUNK_CELLS // max(1, len(right)))
         sums = np.empty((len(left), n_lab))
+        buf = np.empty((min(step, len(left)), len(right)))
+        tmp = np.empty_like(buf)
         for s in range(0, len(left), step):
-            dx = xl[s:s + step, None] - xr[None, :]
-            dy = yl[s:s + step, None] - yr[None, :]
-            sums[s:s + step] = np.sqrt(dx * dx + dy * dy) @ weights
+            e = min(s + step, len(left))
+            d, t = buf[: e - s], tmp[: e - s]
+            np.subtract(xl[s:e, None], xr[None, :], out=d)
+            np.multiply(d, d, out=d)
+            np.subtract(yl[s:e, None], yr[None, :], out=t)
+            np.multiply(t, t, out=t)
+            np.add(d, t, out=d)
+            np.sqrt(d, out=d)
+            if weighted:
+                np.multiply(d, w[None, :], out=d)
+            sums[s:e] = np.add.reduceat(d, starts, axis=1)
         m = len(left)
         out = {}
         for g in group_names:
@@ -99,6 +114,16 @@ def pair_sums(
     nl = left.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nl"))
     nr = neighbours.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nr"))
     sizes = (nl.join(nr, group_cols, "inner") if group_cols else nl.crossJoin(nr)).collect()
+    # Tiles no larger than tile_rows per side, and small enough that there are several tiles per
+    # core: the tile stage moves little data but does all the work, so it must not be coalesced.
+    cores = max(1, spark.sparkContext.defaultParallelism)
+
+    def tiles(t):
+        return sum(math.ceil(r["_nl"] / t) * math.ceil(r["_nr"] / t) for r in sizes)
+
+    while tile_rows > _MIN_TILE_ROWS and tiles(tile_rows) < 4 * cores:
+        tile_rows //= 2
+    n_tiles = max(1, tiles(tile_rows))
     rows = [(*[r[c] for c in group_cols], max(1, math.ceil(r["_nl"] / tile_rows)),
              max(1, math.ceil(r["_nr"] / tile_rows))) for r in sizes]
     btab_schema = T.StructType([scored.schema[c] for c in group_cols]
@@ -128,6 +153,9 @@ def pair_sums(
            T.StructField("cnt", T.DoubleType())]
     )
     keys = [*group_cols, "_lb", "_rb"]
+    n_parts = min(n_tiles, 4 * cores)
+    lb = lb.repartition(n_parts, *keys)
+    rb = rb.repartition(n_parts, *keys)
     tiles = lb.groupBy(*keys).cogroup(rb.groupBy(*keys)).applyInPandas(
         _tile_kernel(group_cols, out_schema), out_schema)
     return tiles.groupBy(*group_cols, "pk_col", "label", "other").agg(
