@@ -4,7 +4,9 @@ Euclidean distance has no sum-of-squares shortcut, so the exact score needs ever
 in a group. The pair work is tiled:
 
 * Per group (a scheme, a site, a run), both sides are split by key hash into B blocks, with B
-  chosen from the group's size so that a tile holds at most ``tile_rows`` rows per side.
+  chosen from the group's size so that a tile holds at most ``tile_rows`` rows per side, and
+  tiles shrink only as far as needed to give every core several of them (large tiles mean less
+  replication and fewer partial rows).
 * Each row of one side is replicated to the B tiles of its block row, and each row of the other
   side to the B tiles of its block column; a cogroup brings one tile pair to one task.
 * The task computes all distances of its tile with NumPy, in bounded chunks, and emits per point
@@ -31,7 +33,7 @@ from pyspark.sql import types as T
 from pointclust.functions.hashing import unit_hash
 from pointclust.functions.literals import literal_table
 
-DEFAULT_TILE_ROWS = 4096
+DEFAULT_TILE_ROWS = 32768
 _MIN_TILE_ROWS = 256
 _CHUNK_CELLS = 65_536
 
@@ -56,7 +58,7 @@ def _tile_kernel(group_names: list[str], out_schema: T.StructType):
         yl = left["y_val"].to_numpy(dtype=np.float64)
         # Chunks of about _CHUNK_CELLS distances stay in cache; sums per label are contiguous
         # slices of the label-sorted neighbours.
-        step = max(1, _CHUNK_CELLS // max(1, len(right)))
+        step = max(8, _CHUNK_CELLS // max(1, len(right)))
         sums = np.empty((len(left), n_lab))
         buf = np.empty((min(step, len(left)), len(right)))
         tmp = np.empty_like(buf)
@@ -114,15 +116,16 @@ def pair_sums(
     nl = left.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nl"))
     nr = neighbours.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nr"))
     sizes = (nl.join(nr, group_cols, "inner") if group_cols else nl.crossJoin(nr)).collect()
-    # Tiles no larger than tile_rows per side, and small enough that there are several tiles per
-    # core: the tile stage moves little data but does all the work, so it must not be coalesced.
+    # Tiles of at most tile_rows per side, sized so that there are about 16 tiles per core: the
+    # tile stage moves little data but does all the work, so it needs many balanced tasks, and
+    # tiles no smaller than that keep replication and partial rows low.
     cores = max(1, spark.sparkContext.defaultParallelism)
 
     def tiles(t):
         return sum(math.ceil(r["_nl"] / t) * math.ceil(r["_nr"] / t) for r in sizes)
 
-    while tile_rows > _MIN_TILE_ROWS and tiles(tile_rows) < 4 * cores:
-        tile_rows //= 2
+    work = sum(r["_nl"] * r["_nr"] for r in sizes)
+    tile_rows = int(max(_MIN_TILE_ROWS, min(tile_rows, math.sqrt(work / (16 * cores)) if work else tile_rows)))
     n_tiles = max(1, tiles(tile_rows))
     rows = [(*[r[c] for c in group_cols], max(1, math.ceil(r["_nl"] / tile_rows)),
              max(1, math.ceil(r["_nr"] / tile_rows))) for r in sizes]
@@ -153,7 +156,7 @@ def pair_sums(
            T.StructField("cnt", T.DoubleType())]
     )
     keys = [*group_cols, "_lb", "_rb"]
-    n_parts = min(n_tiles, 4 * cores)
+    n_parts = max(1, min(2 * n_tiles, 64 * cores))
     lb = lb.repartition(n_parts, *keys)
     rb = rb.repartition(n_parts, *keys)
     tiles = lb.groupBy(*keys).cogroup(rb.groupBy(*keys)).applyInPandas(
