@@ -16,6 +16,8 @@ from pointclust.operators.kmeans import PassState, _usable, run_kmeans
 from pointclust.operators.points import prepare_points, survey_points, validate_keys
 from pointclust.operators.silhouette import sampled_silhouette, scored_rows, silhouette_score
 from pointclust.plans.inputs import centre_set_rows, shared, survey, table, usable_points
+from pointclust.plans.changes import MERGED_POINTS_SQL
+from pointclust.plans.sql_parts import unit_hash_sql
 from pointclust.plans.jobs import LABELLED_COLUMNS, cluster_and_score, cluster_table, kmeans_random_start
 from pointclust.session import fresh_folder
 from pointclust.sources.sinks import read_target, write_new
@@ -267,3 +269,108 @@ def cluster_and_score_customers(spark: SparkSession, folder: str, k: int = 3, se
     rows = res.score.collect()
     res.run.release()
     return literal_table(spark, rows, ddl("k long, silhouette double"))
+
+
+# -- what the jobs return, as DuckDB statements over the same tables ----------------------
+#
+# K-means as a recursive CTE: one row per pass carries the list of centres; a pass assigns every
+# point to its nearest centre (ties to the lowest id, by sorting (distance, id) pairs) and moves
+# each centre to its points' mean, an empty centre staying put. Passes after convergence change
+# nothing, so a fixed number of passes reaches the same fixed point.
+
+_KMEANS_PASSES = 150
+
+
+def _nearest_sql(cs: str) -> str:
+    return (f"list_sort(list_transform({cs}, lambda c: struct_pack("
+            "d := sqrt((p.x_val - c.x) * (p.x_val - c.x) + (p.y_val - c.y) * (p.y_val - c.y)), i := c.i)))[1]")
+
+
+def kmeans_sql(points_sql: str, start_sql: str, select_sql: str, passes: int = _KMEANS_PASSES) -> str:
+    """points_sql: pk_col, x_val, y_val; start_sql: one row with cs = list of {i, x, y}.
+    select_sql reads pts, it (n, cs) and fin (the last centres) and lab (pk_col, x_val, y_val,
+    best = {d, i} nearest final centre)."""
+    return f"""WITH RECURSIVE pts AS ({points_sql}),
+start AS ({start_sql}),
+it(n, cs) AS (
+    SELECT 0, cs FROM start
+    UNION ALL
+    SELECT it.n + 1, (
+        SELECT list(struct_pack(i := c.i, x := coalesce(m.mx, c.x), y := coalesce(m.my, c.y)) ORDER BY c.i)
+        FROM (SELECT unnest(it.cs) AS c) u
+        LEFT JOIN (
+            SELECT lab, avg(x_val) AS mx, avg(y_val) AS my FROM (
+                SELECT p.x_val, p.y_val, {_nearest_sql("it.cs")}.i AS lab FROM pts p) GROUP BY lab) m
+        ON m.lab = u.c.i)
+    FROM it WHERE it.n < {passes}),
+fin AS (SELECT cs FROM it WHERE n = {passes}),
+lab AS (SELECT p.pk_col, p.x_val, p.y_val, {_nearest_sql("fin.cs")} AS best FROM pts p, fin)
+{select_sql}"""
+
+
+def _set_start_sql(set_name: str) -> str:
+    return ("SELECT list(struct_pack(i := clust_id, x := clust_x_val, y := clust_y_val) ORDER BY clust_id) AS cs "
+            f"FROM start_centres WHERE set_name = '{set_name}' AND clust_x_val IS NOT NULL AND clust_y_val IS NOT NULL")
+
+
+def _random_start_sql(k: int, seed: int) -> str:
+    text = f"'{seed}:' || CAST(pk_col AS VARCHAR)"
+    label = f"CAST(floor({unit_hash_sql(text)} * {k}) + 1 AS INTEGER)"
+    return ("SELECT list(struct_pack(i := l, x := mx, y := my) ORDER BY l) AS cs FROM ("
+            f"SELECT {label} AS l, avg(x_val) AS mx, avg(y_val) AS my FROM pts GROUP BY 1)")
+
+
+_SURVEY_POINTS_SQL = ("SELECT DISTINCT point_id AS pk_col, x_val, y_val FROM survey_points "
+                      "WHERE isfinite(x_val) AND isfinite(y_val)")
+
+
+def _shared_points_sql(table_name: str, pk: str, x: str, y: str) -> str:
+    return (f"SELECT DISTINCT {pk} AS pk_col, CAST({x} AS DOUBLE) AS x_val, CAST({y} AS DOUBLE) AS y_val "
+            f"FROM {table_name} WHERE isfinite(CAST({x} AS DOUBLE)) AND isfinite(CAST({y} AS DOUBLE))")
+
+
+_LABELLED_ROWS = "SELECT pk_col, x_val, y_val, best.i AS clust_id FROM lab"
+
+KMEANS_FROM_START_K3_SQL = kmeans_sql(_SURVEY_POINTS_SQL, _set_start_sql("start_k3"),
+                                      "SELECT pk_col, best.i AS clust_id, best.d AS dist FROM lab")
+
+RESUMED_KMEANS_K3_SQL = kmeans_sql(_SURVEY_POINTS_SQL, _set_start_sql("start_k3"),
+                                   "SELECT pk_col, best.i AS clust_id FROM lab")
+
+KMEANS_FINAL_CENTRES_K3_SQL = kmeans_sql(_SURVEY_POINTS_SQL, _set_start_sql("start_k3"), """,
+moved AS (SELECT a.n FROM it a JOIN it b ON a.n = b.n + 1
+          WHERE a.n >= 2 AND list_transform(a.cs, lambda c: [round(c.x, 9), round(c.y, 9)])
+                           = list_transform(b.cs, lambda c: [round(c.x, 9), round(c.y, 9)])),
+stop AS (SELECT min(n) AS passes FROM moved),
+cent AS (SELECT unnest(cs) AS c FROM fin),
+per AS (SELECT best.i AS i, count(*) AS n, sum(best.d * best.d) AS wcss FROM lab GROUP BY 1)
+SELECT c.i AS clust_id, c.x AS clust_x_val, c.y AS clust_y_val, coalesce(per.n, 0)::BIGINT AS n,
+       coalesce(per.wcss, 0.0) AS wcss, CAST(stop.passes AS INTEGER) AS passes, stop.passes IS NOT NULL AS converged
+FROM cent JOIN stop ON true LEFT JOIN per ON per.i = c.i""")
+
+CLUSTER_POINTS_K3_SQL = kmeans_sql(_SURVEY_POINTS_SQL, _random_start_sql(3, 42), _LABELLED_ROWS)
+
+KMEANS_CUSTOMER_K3_SQL = kmeans_sql(_shared_points_sql("customer", "c_custkey", "c_acctbal", "c_nationkey"),
+                                    _random_start_sql(3, 42), _LABELLED_ROWS)
+KMEANS_ORDERS_K3_SQL = kmeans_sql(_shared_points_sql("orders", "o_orderkey", "o_totalprice", "o_custkey"),
+                                  _random_start_sql(3, 42), _LABELLED_ROWS)
+KMEANS_PART_K3_SQL = kmeans_sql(_shared_points_sql("part", "p_partkey", "p_size", "p_retailprice"),
+                                _random_start_sql(3, 42), _LABELLED_ROWS)
+KMEANS_EVENTS_K3_SQL = kmeans_sql(_shared_points_sql("events", "event_id", "value", "user_id"),
+                                  _random_start_sql(3, 42), _LABELLED_ROWS)
+
+CLUSTER_AND_SCORE_K3_SQL = kmeans_sql(_SURVEY_POINTS_SQL, _random_start_sql(3, 42), """,
+pair AS (SELECT a.pk_col, a.best.i AS label, b.best.i AS other,
+                sum(sqrt((a.x_val - b.x_val) * (a.x_val - b.x_val) + (a.y_val - b.y_val) * (a.y_val - b.y_val))) AS sd,
+                count(*) AS n
+         FROM lab a CROSS JOIN lab b GROUP BY 1, 2, 3),
+per AS (SELECT pk_col, max(CASE WHEN other = label THEN sd / n END) AS a,
+               min(CASE WHEN other <> label THEN sd / n END) AS b FROM pair GROUP BY 1),
+s AS (SELECT CASE WHEN b IS NULL THEN NULL WHEN a = 0 AND b = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END AS s
+      FROM per)
+SELECT (SELECT count(DISTINCT best.i) FROM lab)::BIGINT AS k, (SELECT avg(s) FROM s) AS silhouette""")
+
+REFRESHED_LABELS_K3_SQL = kmeans_sql(
+    "SELECT point_id AS pk_col, x_val, y_val FROM (" + MERGED_POINTS_SQL + ") "
+    "WHERE isfinite(x_val) AND isfinite(y_val)",
+    _set_start_sql("start_k3"), _LABELLED_ROWS)
