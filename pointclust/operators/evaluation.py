@@ -89,12 +89,15 @@ def adjusted_rand(current: DataFrame) -> DataFrame:
     pairs = a.join(b, "point_id").where(F.col("scheme_a") < F.col("scheme_b"))
     nij = pairs.groupBy("scheme_a", "scheme_b", "i", "j").agg(F.count(F.lit(1)).alias("nij"))
     keys = ["scheme_a", "scheme_b"]
-    s = nij.groupBy(*keys).agg(F.sum(_pairs("nij")).alias("S"), F.sum("nij").alias("n_common"))
-    ai = nij.groupBy(*keys, "i").agg(F.sum("nij").alias("ai")).groupBy(*keys).agg(
-        F.sum(_pairs("ai")).alias("SA"))
-    bj = nij.groupBy(*keys, "j").agg(F.sum("nij").alias("bj")).groupBy(*keys).agg(
-        F.sum(_pairs("bj")).alias("SB"))
-    t = s.join(ai, keys).join(bj, keys)
+    # Row and column sums as window sums over the small contingency table, so the self-join
+    # runs once: sum over i of C(a_i) equals the sum over cells of n_ij * (a_i - 1) / 2.
+    ai = F.sum("nij").over(Window.partitionBy(*keys, "i"))
+    bj = F.sum("nij").over(Window.partitionBy(*keys, "j"))
+    cells = nij.select(*keys, "nij", ai.alias("ai"), bj.alias("bj"))
+    t = cells.groupBy(*keys).agg(
+        F.sum(_pairs("nij")).alias("S"), F.sum("nij").alias("n_common"),
+        F.sum(F.col("nij") * (F.col("ai") - 1) / 2.0).alias("SA"),
+        F.sum(F.col("nij") * (F.col("bj") - 1) / 2.0).alias("SB"))
     e = F.col("SA") * F.col("SB") / (F.col("n_common") * (F.col("n_common") - 1) / 2.0)
     mx = (F.col("SA") + F.col("SB")) / 2.0
     ari = F.when((F.col("n_common") < 2) | (mx == e), F.lit(None).cast("double")).otherwise(

@@ -493,10 +493,10 @@ def centre_arrays(centres: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
 
 
 def _checked_broadcast(small: DataFrame, what: str, bound: int = MAX_BROADCAST_CENTRES) -> DataFrame:
-    n = small.count()
-    if n > bound:
-        raise ValueError(f"{what} has {n} rows, above the broadcast bound {bound}")
-    return F.broadcast(small)
+    """A centre table broadcast after its size is checked; a larger one is joined by shuffle."""
+    from pointclust.operators.joins import broadcast_if_small
+
+    return broadcast_if_small(small, bound)
 
 
 def center_distances(points: DataFrame, centres: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:

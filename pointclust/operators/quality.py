@@ -63,21 +63,24 @@ def split_usable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def late_loaded(raw: DataFrame, lag_hours: float = 48.0) -> DataFrame:
     """Per site and UTC month of recorded_at: late rows and the largest lag in hours."""
     lag = int(lag_hours * MICROS_PER_HOUR)
-    rows = raw.dropDuplicates(["point_id"]).select(
+    # Copies of a row share point_id and timestamps, so the late filter runs before the
+    # deduplication and only late rows are shuffled.
+    rows = raw.select(
+        "point_id",
         norm_site(F.col("site_code")).alias("site_code"),
         F.trunc(F.to_date("recorded_at"), "month").alias("month"),
         lag_micros(F.col("recorded_at"), F.col("loaded_at")).alias("_lag"),
-    ).where(F.col("_lag") > F.lit(lag))
+    ).where(F.col("_lag") > F.lit(lag)).dropDuplicates(["point_id"])
     return rows.groupBy("site_code", "month").agg(
         F.count(F.lit(1)).alias("n_late"),
         (F.max("_lag") / F.lit(float(MICROS_PER_HOUR))).alias("max_lag_hours"))
 
 
 def role_counts_by_site(raw: DataFrame) -> DataFrame:
-    rows = raw.dropDuplicates(["point_id"]).select(
+    rows = raw.select(
         norm_site(F.col("site_code")).alias("site_code"),
-        role_or_unknown(F.col("person_role")).alias("role"), "point_id")
-    return rows.groupBy("site_code", "role").agg(F.count_distinct("point_id").alias("n"))
+        role_or_unknown(F.col("person_role")).alias("role"), "point_id").dropDuplicates(["point_id"])
+    return rows.groupBy("site_code", "role").agg(F.count(F.lit(1)).alias("n"))
 
 
 def approx_points_per_site(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

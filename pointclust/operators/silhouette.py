@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from pointclust.functions.hashing import unit_hash
 from pointclust.functions.literals import literal_table
+from pointclust.operators.joins import broadcast_if_small
 
 DEFAULT_TILE_ROWS = 32768
 _MIN_TILE_ROWS = 256
@@ -268,7 +269,7 @@ def sampled_silhouette(
         F.when(F.col("_n") < exact_below, F.lit(1.0))
          .otherwise(F.least(F.lit(1.0), F.lit(float(neighbour_cap)) / F.col("_m"))).alias("_q"),
     )
-    rated = scored.join(F.broadcast(rates), [*group_cols, "label"], "inner")
+    rated = scored.join(broadcast_if_small(rates), [*group_cols, "label"], "inner")
     left = rated.where(unit_hash(seed, "point", F.col("pk_col")) < F.col("_p")).select(
         *group_cols, "pk_col", "label", "x_val", "y_val")
     nb = rated.where(unit_hash(seed, "neighbour", F.col("pk_col")) < F.col("_q")).select(

@@ -20,6 +20,7 @@ from pointclust.session import fresh_folder
 from pointclust.sources.samples import SAMPLE_SEGMENTS, sample_dataset
 from pointclust.sources.sinks import read_latest_snapshot, write_snapshot
 from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS, unit_hash_sql
+from pointclust.operators.joins import broadcast_if_small
 
 
 def _scheme_rows(spark, folder, scheme, site=False):
@@ -41,7 +42,7 @@ def site_legend_series(spark: SparkSession, folder: str, scheme: str = "manual_2
     pts = rows.groupBy("site_code", "clust_id", "x_val").agg(F.min_by("y_val", "pk_col").alias("y_val"))
     sites = table(spark, folder, "sites").select(
         norm_site(F.col("site_code")).alias("site_code"), "legend_names").dropDuplicates(["site_code"])
-    j = pts.join(F.broadcast(sites), "site_code", "left")
+    j = pts.join(broadcast_if_small(sites), "site_code", "left")
     out = label_clusters(j, legend_names=F.col("legend_names"))
     return out.select("site_code", "clust_id", "legend", "x_val", "y_val")
 

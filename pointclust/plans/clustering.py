@@ -21,6 +21,7 @@ from pointclust.plans.sql_parts import unit_hash_sql
 from pointclust.plans.jobs import LABELLED_COLUMNS, cluster_and_score, cluster_table, kmeans_random_start
 from pointclust.session import fresh_folder
 from pointclust.sources.sinks import read_target, write_new
+from pointclust.operators.joins import broadcast_if_small
 
 
 def _labelled_rows(run) -> DataFrame:
@@ -130,7 +131,7 @@ def kmeans_per_site(spark: SparkSession, folder: str, seed: int = 42, out_dir: s
         F.coalesce(F.col("default_k"), F.lit(default_k)).alias("_k")).dropDuplicates(["site_code"])
     # One row per site: a dimension table, so the k of every site fits on the driver.
     k_of = {(r["site_code"],): int(r["_k"]) for r in sites.collect()}
-    pts = usable_points(spark, folder, with_site=True).join(F.broadcast(sites), "site_code", "inner")
+    pts = usable_points(spark, folder, with_site=True).join(broadcast_if_small(sites), "site_code", "inner")
     run = run_kmeans(pts, group_cols=["site_code"], start_label=hashed_label(F.col("pk_col"), F.col("_k"), seed),
                      k=k_of)
     try:
