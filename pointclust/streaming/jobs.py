@@ -27,7 +27,7 @@ from pointclust.operators.kmeans import _usable
 from pointclust.plans.inputs import centre_set_rows, survey
 from pointclust.session import fresh_folder
 from pointclust.sources.sinks import path_exists
-from pointclust.streaming.feeds import change_stream, run_available, survey_stream
+from pointclust.streaming.feeds import change_stream, run_available
 
 LATEST_FIELDS = ["changed_at", "change_id", "_arr", "_dlv", "op", "site_code", "person_role", "x_val", "y_val"]
 
@@ -176,10 +176,8 @@ def stream_assign_new_points(spark: SparkSession, folder: str, set_name: str = "
 
 # -- live cluster sizes --------------------------------------------------------------------
 
-_MOVE_IN = ddl("point_id long, at_us long, change_id long, arr_us long, delivery_id long, clust_id int")
 _MOVE_OUT = ddl("clust_id int, delta long")
 _MOVE_STATE = ddl("at_us long, change_id long, clust_id int")
-_BASE_AT = -(2 ** 62)
 
 
 def _track_moves(key, batches, state):
@@ -193,10 +191,10 @@ def _track_moves(key, batches, state):
         if (at_us, cid) >= new:
             return
     else:
-        old_c = None
+        old_c = None if pd.isna(last["base_clust"]) else int(last["base_clust"])
     state.update((new[0], new[1], new_c))
     moves = []
-    if old_c is not None and old_c >= 0:
+    if old_c is not None:
         moves.append((old_c, -1))
     if new_c is not None:
         moves.append((new_c, 1))
@@ -208,35 +206,36 @@ def stream_cluster_sizes(spark: SparkSession, folder: str, set_name: str = "star
                          out_dir: str | None = None) -> DataFrame:
     """Points per nearest start centre, kept as the feed arrives.
 
-    The survey rows enter as the oldest version of each point and the changes as newer ones.
-    Per point_id the state holds its deciding version and cluster; when a newer version arrives
-    the job emits -1 for the old cluster and +1 for the new one, so a moved or deleted point
-    leaves its old count. Sizes are the sums of these deltas.
+    The survey points are counted once, in batch. Each change carries its point's survey
+    cluster through a stream-static join, and per changed point_id the state holds its deciding
+    change and cluster: when a newer change arrives the job emits -1 for the old cluster and +1
+    for the new one, so a moved or deleted point leaves its old count. Only points that change
+    ever reach the state store. Sizes are the survey counts plus the sums of the deltas.
     """
     root, ckpt, tbl = _folders(spark, out_dir, "stream_sizes")
     centres = _usable(centre_set_rows(spark, folder, set_name))
     near = nearest_centre(F.col("x_val"), F.col("y_val"), centres)["clust_id"] if centres else F.lit(None)
-    base = survey_stream(spark, folder).select(
-        "point_id", F.lit(_BASE_AT).alias("at_us"), F.lit(-1).cast("long").alias("change_id"),
-        F.lit(0).cast("long").alias("arr_us"), F.lit(0).cast("long").alias("delivery_id"),
-        F.lit("upsert").alias("op"), "x_val", "y_val")
+    usable = usable_xy(F.col("x_val"), F.col("y_val"))
+    base = base_points(survey(spark, folder)).select(
+        "point_id", F.when(usable, near).cast("int").alias("base_clust"))
     ch = change_stream(spark, folder).select(
         "point_id", F.unix_micros(F.col("changed_at").cast("timestamp")).alias("at_us"), "change_id",
         F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("arr_us"), "delivery_id",
-        F.lower(F.trim(F.col("op"))).alias("op"), "x_val", "y_val")
-    versions = base.unionByName(ch).select(
-        "point_id", "at_us", "change_id", "arr_us", "delivery_id",
-        F.when((F.col("op") == "upsert") & usable_xy(F.col("x_val"), F.col("y_val")), near)
-         .cast("int").alias("clust_id"))
+        F.when((F.lower(F.trim(F.col("op"))) == "upsert") & usable, near).cast("int").alias("clust_id"))
+    versions = ch.join(base, "point_id", "left")
     moves = versions.groupBy("point_id").applyInPandasWithState(
         _track_moves, _MOVE_OUT, _MOVE_STATE, "append", GroupStateTimeout.NoTimeout)
     run_available(moves.writeStream.format("parquet").outputMode("append").option("path", tbl), ckpt)
     ids = spark.createDataFrame([(int(i),) for i, _x, _y in centres], "clust_id int")
-    if not path_exists(spark, tbl):
-        return ids.select("clust_id", F.lit(0).cast("long").alias("n"))
-    sums = spark.read.schema(_MOVE_OUT).parquet(tbl).groupBy("clust_id").agg(F.sum("delta").alias("_n"))
-    return ids.join(sums, "clust_id", "left").select(
-        "clust_id", F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n"))
+    counts = base.where(F.col("base_clust").isNotNull()).groupBy(F.col("base_clust").alias("clust_id")).agg(
+        F.count(F.lit(1)).alias("_b"))
+    if path_exists(spark, tbl):
+        deltas = spark.read.schema(_MOVE_OUT).parquet(tbl).groupBy("clust_id").agg(F.sum("delta").alias("_d"))
+    else:
+        deltas = spark.createDataFrame([], "clust_id int, _d long")
+    out = ids.join(counts, "clust_id", "left").join(deltas, "clust_id", "left")
+    return out.select("clust_id", (F.coalesce(F.col("_b"), F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0)))
+                      .cast("long").alias("n"))
 
 
 # -- online centres ------------------------------------------------------------------------
