@@ -442,6 +442,20 @@ def _one_pass(spark, points, group_cols, active, cur, prev, p, start_label):
             df = df.unionByName(extra)
         new, old = F.col("_new"), F.col("_old")
     df = df.select(*group_cols, x, y, new.alias("_new"), old.alias("_old"))
+    changed = F.sum(F.when(F.col("_old").isNull() | (F.col("_old") != F.col("_new")), 1).otherwise(0))
+    if not group_cols and len(_usable(cur[()])) <= 64:
+        # One global aggregate with a conditional sum per centre: each partition sends one row
+        # to a single final task, which is cheaper than a keyed aggregate for a handful of ids.
+        ids = [i for i, _x, _y in _usable(cur[()])]
+        aggs = []
+        for i in ids:
+            hit = F.col("_new") == F.lit(i)
+            aggs += [F.sum(F.when(hit, F.col("x_val"))).alias(f"sx{i}"),
+                     F.sum(F.when(hit, F.col("y_val"))).alias(f"sy{i}"),
+                     F.count(F.when(hit, F.lit(1))).alias(f"n{i}")]
+        r = df.agg(*aggs, changed.alias("ch")).first()
+        sums = {i: (r[f"sx{i}"], r[f"sy{i}"], int(r[f"n{i}"])) for i in ids if r[f"n{i}"]}
+        return {(): (sums, int(r["ch"] or 0))}
     agg = df.groupBy(*group_cols, "_new").agg(
         F.sum("x_val").alias("sx"),
         F.sum("y_val").alias("sy"),
