@@ -110,16 +110,16 @@ def stream_late_changes(spark: SparkSession, folder: str, lag_hours: float = 1.0
     """Late first deliveries, written to a side table as they are found.
 
     Feeds arrive in arrival order, so a change's first delivery is in the first micro-batch that
-    holds the change; the per-change state remembers that it was judged, and redeliveries in
+    holds the change; the per-change state remembers that it was checked, and redeliveries in
     later batches produce nothing.
     """
     root, ckpt, tbl = _folders(spark, out_dir, "stream_late_changes")
     first = first_delivery_stream(change_stream(spark, folder))
     lag = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("arrived_at"))
-    judged = first.where(lag > F.lit(int(lag_hours * 3_600_000_000))).select(
+    late = first.where(lag > F.lit(int(lag_hours * 3_600_000_000))).select(
         "change_id", "point_id", norm_site(F.col("site_code")).alias("site_code"), "changed_at", "arrived_at",
         (lag / F.lit(1e6)).alias("lag_seconds"))
-    run_available(judged.writeStream.format("parquet").outputMode("append").option("path", tbl), ckpt)
+    run_available(late.writeStream.format("parquet").outputMode("append").option("path", tbl), ckpt)
     if not path_exists(spark, tbl):
         return spark.createDataFrame([], _LATE_OUT)
     return spark.read.schema(_LATE_OUT).parquet(tbl)
