@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Above this many candidate centres the unrolled ``least`` grows past what codegen handles well,
 # and a higher-order ``aggregate`` over the centre array is used instead.
 UNROLL_LIMIT = 64
+# Centres read from an array column cost more generated code per slot; wider arrays than this
+# would exceed what the code generator compiles, so they use ``aggregate`` instead.
+ARRAY_UNROLL_LIMIT = 16
 
 INF = float("inf")
 
@@ -100,7 +103,7 @@ def nearest_in_array(x: Column | str, y: Column | str, arr: Column | str, max_le
     Arrays come from a broadcast table of per-group centres. Short arrays are unrolled with
     ``get`` (NULL past the end, and ``least`` skips NULLs); long ones use ``aggregate``.
     """
-    if all(isinstance(c, str) for c in (x, y, arr)) and 0 < max_len <= UNROLL_LIMIT:
+    if all(isinstance(c, str) for c in (x, y, arr)) and 0 < max_len <= ARRAY_UNROLL_LIMIT:
         cands = []
         for i in range(max_len):
             c = f"get({arr}, {i})"
@@ -112,7 +115,7 @@ def nearest_in_array(x: Column | str, y: Column | str, arr: Column | str, max_le
     arr = F.col(arr) if isinstance(arr, str) else arr
     if max_len <= 0:
         return F.lit(None).cast("struct<dist:double,clust_id:int>")
-    if max_len <= UNROLL_LIMIT:
+    if max_len <= ARRAY_UNROLL_LIMIT:
         cands = []
         for i in range(max_len):
             c = F.get(arr, i)

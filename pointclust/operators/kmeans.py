@@ -20,7 +20,7 @@ more than its share of the scan.
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -38,7 +38,7 @@ Centre = tuple[int, float | None, float | None]
 MAX_BROADCAST_CENTRES = 2_000_000
 
 # Widths the per-group centre arrays are padded to in a pass.
-_BUCKETS = (8, 64)
+_BUCKETS = (8, 16)
 
 CENTRE_STRUCT = T.StructType([
     T.StructField("i", T.IntegerType()),
@@ -280,7 +280,7 @@ class PassState:
 
 
 def run_kmeans(
-    points: DataFrame,
+    points: DataFrame | Callable[[set], DataFrame],
     *,
     group_cols: Sequence[str] = (),
     start_centres: dict[GroupKey, list[Centre]] | None = None,
@@ -294,7 +294,9 @@ def run_kmeans(
 ) -> KMeansRun:
     """Lloyd's algorithm from start centres, or from start labels (random partition).
 
-    points: group cols + pk_col, x_val, y_val (already usable and deduplicated).
+    points: group cols + pk_col, x_val, y_val (already usable and deduplicated), or a function
+    that builds those rows for a given set of group keys; passes then only build rows of the
+    groups still running (for points replicated per group, such as per-request runs).
     start_centres: per group, (clust_id, x, y); centres with a missing coordinate never win.
     start_label: a column of labels 1..k, used to compute the first centres instead.
     on_empty: "keep" leaves an emptied centre where it was; "stop" ends the group's run at once,
@@ -311,6 +313,11 @@ def run_kmeans(
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
     group_cols = list(group_cols)
+    factory = points if callable(points) and not isinstance(points, DataFrame) else None
+    if factory is not None:
+        every = set(start_centres) if start_centres is not None else set(k) if isinstance(k, dict) else {()}
+        points = factory(every)
+        persist = False
     spark = points.sparkSession
     persisted = []
     if persist:
@@ -365,7 +372,7 @@ def run_kmeans(
             if not active:
                 break
             stats = _one_pass(spark, points, group_cols, active, cur, prev, p,
-                              start_label if label_mode else None)
+                              start_label if label_mode else None, factory)
             for g in list(active):
                 sums, changed = stats.get(g, ({}, 0))
                 new: list[tuple[int, float | None, float | None, int]] = []
@@ -406,7 +413,7 @@ def run_kmeans(
     return run
 
 
-def _one_pass(spark, points, group_cols, active, cur, prev, p, start_label):
+def _one_pass(spark, points, group_cols, active, cur, prev, p, start_label, factory=None):
     """One assignment + aggregate job; returns per group {clust_id: (sx, sy, n)} and changes."""
     x, y = F.col("x_val"), F.col("y_val")
     if not group_cols:
@@ -421,16 +428,19 @@ def _one_pass(spark, points, group_cols, active, cur, prev, p, start_label):
         # Groups are bucketed by their number of centres, so a group with k = 60 does not make
         # every row of a k = 3 group evaluate 60 candidates.
         buckets: dict[int, list] = {}
+        members: dict[int, set] = {}
         for g in active:
             c = _usable(cur[g])
             pv = _usable(prev.get(g, [])) if p > 1 else []
             width = max(1, len(c), len(pv))
             cap = next((b for b in _BUCKETS if width <= b), width)
             buckets.setdefault(cap, []).append((*g, c, pv))
+            members.setdefault(cap, set()).add(g)
         parts = []
         for cap, rows in sorted(buckets.items()):
             table = _centre_table(spark, points, group_cols, rows, ["_cur", "_prev"])
-            part = points.join(F.broadcast(table), group_cols, "inner")
+            source = factory(members[cap]) if factory is not None else points
+            part = source.join(F.broadcast(table), group_cols, "inner")
             new_b = nearest_in_array("x_val", "y_val", "_cur", cap)["clust_id"]
             if p == 1:
                 old_b = start_label if start_label is not None else F.lit(None).cast("int")
