@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointclust.session import checkpoint_root
+from pointclust.session import fresh_folder
 from pointclust.sources.tables import read_shared
 
 #: White space that separates words: space and the control characters from tab to carriage return.
@@ -18,10 +18,14 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The rows of ``df`` from the shared checkpoint folder, so that a lost executor costs no
-    recomputation and later steps plan from stored rows."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """The rows of ``df`` as a table written under the cluster's shared checkpoint folder.
+
+    A lost executor then costs no recomputation of earlier steps, and later steps plan from the
+    table's real size and read only the columns they need.
+    """
+    folder = fresh_folder(df.sparkSession, "steps")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def word_count(text: Column) -> Column:
