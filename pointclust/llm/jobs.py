@@ -65,7 +65,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document, and its source's size and target."""
-    mixed = source_mix.mix_sources(documents(spark, folder).select("doc_id", "source", "text"))
+    mixed = source_mix.mix_decisions(documents(spark, folder))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -6,24 +6,35 @@ are removed, and a document that loses too much of its text that way is rejected
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointclust.llm.tables import GAP_CHARACTERS, WORD_GAP
 
 #: Phrases of notices and page furniture, in any case.
-BOILERPLATE = (r"(?i)all rights reserved|licensed under|terms of (use|service)|privacy policy|cookie|javascript"
-               r"|click here|sign (up|in)\b|subscribe|lorem ipsum")
+BOILERPLATE = ("all rights reserved", "licensed under", "terms of use", "terms of service", "privacy policy", "cookie",
+               "javascript", "click here", "sign up", "subscribe", "lorem ipsum")
 #: Three or more separators, as between the entries of a menu.
 NAVIGATION = r"^(?:[^|»•›]*+[|»•›]){3}"
 #: Runs of signs that prose does not have.
 ODD_SIGNS = r"[#*$%&|<>!?=_~^]{2,}"
 
 
-def line_fails(line: Column) -> Column:
-    """Boilerplate, navigation, three or more runs of signs, or over 200 characters without a punctuation mark."""
-    signs = F.regexp_count(line, F.lit(ODD_SIGNS))
-    return line.rlike(BOILERPLATE) | line.rlike(NAVIGATION) | (signs >= 3) | ((F.length(line) > 200) & ~line.rlike("[.,;:!?。，]"))
+def _has_notice(text: Column) -> Column:
+    small = F.lower(text)
+    return reduce(or_, [small.contains(phrase) for phrase in BOILERPLATE])
+
+
+def _line_fails(line: Column) -> Column:
+    """Boilerplate, navigation, three or more runs of signs, or over 200 characters without a punctuation mark.
+
+    The columns notice and signs tell whether the whole text has any of these, so most lines need no search.
+    """
+    signs = F.col("signs") & ((F.regexp_count(line, F.lit(ODD_SIGNS)) >= 3) | line.rlike(NAVIGATION))
+    return (F.col("notice") & _has_notice(line)) | signs | ((F.length(line) > 200) & ~line.rlike("[.,;:!?。，]"))
 
 
 def clean_lines(docs: DataFrame, text: str = "text", into: str = "clean_text", least_share: float = 0.5) -> DataFrame:
@@ -33,8 +44,9 @@ def clean_lines(docs: DataFrame, text: str = "text", into: str = "clean_text", l
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     row = F.struct(*[docs[c] for c in docs.columns if c not in (into, "enough_left")]).alias("row")
-    kept = F.array_join(F.filter(F.split(whole, "\n", -1), lambda line: ~line_fails(line)), "\n")
-    cleaned = docs.select(row, F.length(whole).alias("before"), kept.alias(into))
+    known = docs.select(row, whole.alias("whole"), _has_notice(whole).alias("notice"), whole.rlike(ODD_SIGNS + "|[|»•›]").alias("signs"))
+    kept = F.array_join(F.filter(F.split("whole", "\n", -1), lambda line: ~_line_fails(line)), "\n")
+    cleaned = known.select("row", F.length("whole").alias("before"), kept.alias(into))
     return cleaned.select("row.*", into, (F.length(into) >= F.col("before") * least_share).alias("enough_left"))
 
 

@@ -6,10 +6,12 @@ boilerplate counts less than shared prose.
 
 Candidates come from consistent weighted sampling: each text draws ``BANDS * BAND_ROWS`` samples such
 that two texts agree on a sample with probability equal to their weighted similarity. Texts that agree
-on all samples of a band share a bucket. Each bucket is compared with one of its members first, which
-settles real groups in one step however large they are. Buckets that still hold several groups are
-compared fully when small and split by a further band when large. Every candidate pair is verified
-on the whole texts, and verified links are closed into connected groups.
+on all samples of a band share a bucket. Each bucket is first compared with its most connected member, the
+likely original, which settles real groups in one step however large they are. Buckets that still hold
+several groups are compared fully when small. The members of a large one can only be closer to each
+other than to the original by sharing what most others lack, so they are put into new buckets by the
+samples in which they differ from most. Every candidate pair is verified on the whole texts, and verified links
+are closed into connected groups.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ BANDS, BAND_ROWS = 12, 4
 RARITY_BUCKETS = 1 << 16
 #: A bucket of at most so many texts is compared fully; a larger one is split first.
 SMALL_BUCKET = 32
+#: Up to so many candidates the texts are picked out by a broadcast table of ids.
+BROADCAST_IDS = 2_000_000
 _ID_BITS = 44
 _DRAWS = 1 << 16
 
@@ -157,15 +161,14 @@ def _similar(rarity: np.ndarray, similarity: float) -> Callable[[Iterator[pa.Rec
     return check
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """The pairs (a, b) that are similar. Pairs whose samples agree far too rarely for the threshold
     are left out before any text moves; the rest are verified on the texts."""
-    least = int(BANDS * BAND_ROWS * similarity - 4.5 * (BANDS * BAND_ROWS * similarity * (1 - similarity)) ** 0.5)
+    total = BANDS * BAND_ROWS
+    least = int(total * similarity - 4 * (total * similarity * (1 - similarity)) ** 0.5)
     side = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("samples").alias(f"samples_{c}"))
     agree = F.size(F.filter(F.zip_with("samples_a", "samples_b", lambda x, y: x == y), lambda same: same))
-    close = saved(pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(agree >= least).select("a", "b"))
-    wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    close = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(agree >= least).select("a", "b")
     text = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     return close.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
         _similar(rarity, similarity), "a long, b long")
@@ -189,10 +192,36 @@ def connected_groups(links: DataFrame) -> DataFrame:
         labels = after.select("a", F.col("next").alias("label"))
 
 
-def _with_hub(buckets: DataFrame) -> DataFrame:
-    """Pairs of each bucket's smallest member with its other members."""
-    hubs = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    return buckets.join(hubs, "bucket").where("doc_id > a").select("a", F.col("doc_id").alias("b"))
+def _shared(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one text, with the bucket's size and hub: the member with
+    most company over all buckets."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    company = saved(members.drop("members", "hub").join(sizes, "bucket"))
+    known = company.groupBy("doc_id").agg(F.sum("members").alias("company"))
+    hubs = company.join(known, "doc_id").groupBy("bucket").agg(
+        F.max(F.struct("company", (-F.col("doc_id")).alias("minus_id"))).alias("top"))
+    return saved(company.join(hubs.select("bucket", (-F.col("top.minus_id")).alias("hub")), "bucket"))
+
+
+def _pair(a: str, b: str) -> list:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _across(members: DataFrame) -> DataFrame:
+    """All pairs of different classes in the same small bucket."""
+    other = members.select("bucket", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))
+    return members.join(other, "bucket").where("doc_id < other and class_id <> other_class").select(*_pair("doc_id", "other"))
+
+
+def _by_difference(families: DataFrame, samples: DataFrame) -> DataFrame:
+    """New buckets for the members of large families: one for each sample in which a member differs from
+    most of its family. None holds more than half of a family."""
+    each = saved(families.distinct().join(samples, "doc_id").select(
+        "doc_id", "class_id", "family", F.posexplode("samples").alias("place", "sample")))
+    counts = each.groupBy("family", "place", "sample").agg(F.count("*").alias("n"))
+    usual = counts.groupBy("family", "place").agg(F.max(F.struct("n", "sample")).alias("most"))
+    return each.join(usual, ["family", "place"]).where("sample <> most.sample").select(
+        "doc_id", "class_id", F.xxhash64("family", "place", "sample").alias("bucket"))
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = 0.8) -> DataFrame:
@@ -210,32 +239,31 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     content = ["content", "content2", "n_words"]
     sketches = saved(rows.where("n_words > 0 and doc_id is not null").groupBy(*content).agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")))
-    buckets = sketches.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    pairs, links = _with_hub(buckets), None
+    members = _shared(sketches.select("doc_id", F.explode("bands").alias("bucket")))
+    candidates = saved(members.select("doc_id").distinct())
+    # A candidate id takes some tens of bytes in a broadcast table; beyond the limit the texts are shuffled once.
+    wanted = F.broadcast(candidates) if candidates.count() <= BROADCAST_IDS else candidates
+    texts = saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    samples = saved(sketches.select("doc_id", "samples").join(wanted, "doc_id", "left_semi"))
+    pairs, links, family = members.where("doc_id <> hub").select(*_pair("doc_id", "hub")), None, "hub"
     while True:
-        found = _links(pairs, sketches, docs, rarity, similarity)
-        links = saved(found if links is None else links.union(found))
-        groups = connected_groups(links)
-        if buckets is None:
-            break
-        placed = buckets.join(groups, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        mixed = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.min("class_id").alias("low"),
-                                             F.max("class_id").alias("high")).where("low < high").select("bucket", "members")
-        left = saved(placed.join(mixed, "bucket"))
-        if left.isEmpty():
+        found = saved(_links(pairs, samples, texts, rarity, similarity))
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = connected_groups(links)
+        if members is None:
             break
-        small = left.where(F.col("members") <= SMALL_BUCKET)
-        other = small.select("bucket", F.col("doc_id").alias("b"), F.col("class_id").alias("class_b"))
-        pairs = small.join(other, "bucket").where("doc_id < b and class_id <> class_b").select(F.col("doc_id").alias("a"), "b")
+        placed = members.drop("class_id").join(groups, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+        left = saved(placed.join(mixed.select("bucket"), "bucket"))
         large = left.where(F.col("members") > SMALL_BUCKET)
-        if large.isEmpty():
-            buckets = None
-            continue
-        buckets = saved(
-            large.select("doc_id", "bucket", F.col("band").alias("last"))
-            .join(sketches.select("doc_id", F.posexplode("bands").alias("band", "next")), "doc_id").where("band > last")
-            .select("doc_id", "band", F.xxhash64("bucket", "next").alias("bucket")))
-        pairs = pairs.union(_with_hub(buckets))
+        pairs, members = _across(left.where(F.col("members") <= SMALL_BUCKET)), None
+        if not large.isEmpty():
+            split = _shared(_by_difference(large.select("doc_id", "class_id", F.col(family).alias("family")), samples))
+            big = split.where(F.col("members") > SMALL_BUCKET)
+            pairs = pairs.union(_across(split.where(F.col("members") <= SMALL_BUCKET))).union(
+                big.where("doc_id <> hub").select(*_pair("doc_id", "hub")))
+            members, family = None if big.isEmpty() else big, "bucket"
     first = sketches.select(*content, F.col("doc_id").alias("first_id")).join(
         groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").withColumn("class_id", F.coalesce("class_id", "first_id"))
     classed = rows.select("doc_id", *content).join(first, content, "left").select(
