@@ -57,22 +57,25 @@ def labelled_tokens(docs: DataFrame, text: str = "text", key: str = "doc_id", ma
 def train_secret_model(samples: DataFrame) -> SecretModel:
     """Count character pairs of the labelled tokens; at most 2 x 80 x 80 sums reach the driver.
 
-    Counts start at one half, so an unseen pair is unlikely, not impossible. Without samples every
-    ratio is zero and no token is a secret.
+    A pair's chance leans on how common its second character is, with the weight of 20 samples, so an unseen
+    pair is unlikely, not impossible. Without samples every ratio is zero and no token is a secret.
     """
     codes = F.transform(F.split("token", ""), lambda c: F.ascii(c) - _FIRST)
     pairs = F.transform(F.arrays_zip(F.slice("codes", 1, F.size("codes") - 1).alias("a"), F.slice("codes", 2, F.size("codes")).alias("b")),
                         lambda p: p["a"] * _CODES + p["b"])
     counted = (samples.where(F.length("token") > 1).select("is_random", codes.alias("codes"))
                .select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").count().collect())
-    counts = {label: [0.5] * (_CODES * _CODES) for label in (True, False)}
+    counts = {label: [0] * (_CODES * _CODES) for label in (True, False)}
     for r in counted:
         if 0 <= r["pair"] < _CODES * _CODES:
             counts[r["is_random"]][r["pair"]] += r["count"]
-    rows = lambda label: [sum(counts[label][a * _CODES:(a + 1) * _CODES]) for a in range(_CODES)]
-    random, ordinary = rows(True), rows(False)
-    return SecretModel([math.log(counts[True][i] / random[i // _CODES] * ordinary[i // _CODES] / counts[False][i])
-                        for i in range(_CODES * _CODES)])
+
+    def chances(pairs: list[int]) -> list[float]:
+        after = [sum(pairs[a * _CODES:(a + 1) * _CODES]) for a in range(_CODES)]
+        alone = [(sum(pairs[b::_CODES]) + 0.5) / (sum(pairs) + 0.5 * _CODES) for b in range(_CODES)]
+        return [(n + 20 * alone[i % _CODES]) / (after[i // _CODES] + 20) for i, n in enumerate(pairs)]
+
+    return SecretModel([math.log(r / o) for r, o in zip(chances(counts[True]), chances(counts[False]))])
 
 
 def _evidence(token: Column, model: SecretModel) -> Column:
