@@ -14,6 +14,9 @@ UNROLL_LIMIT = 64
 # would exceed what the code generator compiles, so they use ``aggregate`` instead.
 ARRAY_UNROLL_LIMIT = 16
 
+# Each arm of the primitive argmin repeats the minimum over all centres, so it serves few centres only.
+ARGMIN_LIMIT = 8
+
 INF = float("inf")
 
 
@@ -82,6 +85,8 @@ def nearest_centre(x: Column | str, y: Column | str, centres: Sequence[tuple[int
     if isinstance(x, str) and isinstance(y, str) and centres and len(centres) <= UNROLL_LIMIT:
         ordered = sorted(centres, key=lambda c: int(c[0]))
         dists = [_dist_sql(x, y, _num(cx), _num(cy)) for _cid, cx, cy in ordered]
+        if len(ordered) > ARGMIN_LIMIT:
+            return F.expr(_least_sql([f"named_struct('dist', {d}, 'clust_id', {int(c[0])})" for d, c in zip(dists, ordered)]))
         return F.expr(_argmin_sql(dists, [str(int(c[0])) for c in ordered]))
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Tables larger than this are refused: they are meant to be per-group summaries, not data.
+# Tables larger than this are sent as data instead of as a constant in the plan.
 MAX_LITERAL_ROWS = 200_000
 
 
@@ -40,7 +40,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: T.Struc
     single array constant by the optimizer, so the plan stays small however many rows there are.
     """
     if len(rows) > MAX_LITERAL_ROWS:
-        raise ValueError(f"{len(rows)} rows is too many for a literal table")
+        return spark.createDataFrame([tuple(r) for r in rows], schema)
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     text = json.dumps([_jsonable(r, schema) for r in rows], allow_nan=False)

@@ -75,7 +75,7 @@ def purity(labelled: DataFrame, group_cols: Sequence[str] = ("scheme",)) -> Data
 
 
 def _pairs(c: str):
-    return F.col(c) * (F.col(c) - 1) / 2.0
+    return F.col(c).cast("double") * (F.col(c) - 1) / 2.0
 
 
 def adjusted_rand(current: DataFrame) -> DataFrame:
@@ -96,9 +96,9 @@ def adjusted_rand(current: DataFrame) -> DataFrame:
     cells = nij.select(*keys, "nij", ai.alias("ai"), bj.alias("bj"))
     t = cells.groupBy(*keys).agg(
         F.sum(_pairs("nij")).alias("S"), F.sum("nij").alias("n_common"),
-        F.sum(F.col("nij") * (F.col("ai") - 1) / 2.0).alias("SA"),
-        F.sum(F.col("nij") * (F.col("bj") - 1) / 2.0).alias("SB"))
-    e = F.col("SA") * F.col("SB") / (F.col("n_common") * (F.col("n_common") - 1) / 2.0)
+        F.sum(F.col("nij").cast("double") * (F.col("ai") - 1) / 2.0).alias("SA"),
+        F.sum(F.col("nij").cast("double") * (F.col("bj") - 1) / 2.0).alias("SB"))
+    e = F.col("SA") * F.col("SB") / _pairs("n_common")
     mx = (F.col("SA") + F.col("SB")) / 2.0
     ari = F.when((F.col("n_common") < 2) | (mx == e), F.lit(None).cast("double")).otherwise(
         (F.col("S") - e) / (mx - e))

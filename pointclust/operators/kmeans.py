@@ -7,10 +7,11 @@ Execution plan of a run:
   pass's frame, so the plan has the same size on pass 300 as on pass 1. Centres of an ungrouped run
   are literals inside the projection; centres of a grouped run (per site, per request, per start
   set) are a small broadcast table with one row per group.
-* A pass is one job: each row picks its nearest centre with a ``least`` over (distance, clust_id)
-  structs, and a partial hash aggregate reduces each partition to at most k rows per group before
-  the only shuffle. The same aggregate counts the rows whose label changed since the previous
-  pass, so convergence is exact (no label changed) and immune to last-bit noise in the sums.
+* A pass is one job that reads every point once, however many groups use it: Arrow batches are
+  assigned with NumPy, at a cost linear in the number of centres, and each task returns one row per
+  group and cluster. It also counts the rows whose label changed since the previous pass, so
+  convergence is exact (no label changed) and immune to last-bit noise in the sums. Only the first
+  pass after random start labels is a DataFrame aggregate, as the labels are expressions.
 * The driver receives groups x k rows per pass and nothing else.
 
 Skew: rows are never shuffled by group or label, so a group holding a third of all rows costs no
@@ -20,9 +21,12 @@ more than its share of the scan.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +38,7 @@ from pointclust.functions.literals import literal_table
 GroupKey = tuple
 Centre = tuple[int, float | None, float | None]
 
-# Centre tables larger than this are not broadcast; a run with more groups x clusters is refused.
+# Centre tables larger than this are joined by shuffle instead of broadcast.
 MAX_BROADCAST_CENTRES = 2_000_000
 
 # Widths the per-group centre arrays are padded to in a pass.
@@ -99,7 +103,7 @@ class KMeansRun:
             rows.append((*g, self.passes.get(g, 0) == 0,
                          [(i, x, y) for i, x, y in assign], fin))
         table = self._centre_table(rows, ["_stopped", "_assign", "_final"])
-        j = pts.join(F.broadcast(table), self.group_cols, "inner")
+        j = pts.join(table, self.group_cols, "inner")
         near = nearest_in_array("x_val", "y_val", "_assign", max_len)["clust_id"]
         if self.start_label is not None:
             label = F.when(F.col("_stopped"), self.start_label).otherwise(near)
@@ -172,17 +176,8 @@ def _centre_table(spark, points, group_cols, rows, names) -> DataFrame:
             fields.append(T.StructField(nm, T.BooleanType()))
         else:
             fields.append(T.StructField(nm, T.ArrayType(CENTRE_STRUCT)))
-    total = sum(len(r[-1]) for r in rows) if rows else 0
-    if total > MAX_BROADCAST_CENTRES:
-        raise ValueError(f"{total} centres exceed the broadcast bound {MAX_BROADCAST_CENTRES}")
-    return literal_table(spark, rows, T.StructType(fields))
-
-
-def _lit_struct_array(cs: Sequence[tuple[int, float, float]]) -> Column:
-    return F.array(*[
-        F.struct(F.lit(int(i)).alias("i"), F.lit(float(x)).alias("x"), F.lit(float(y)).alias("y"))
-        for i, x, y in cs
-    ])
+    table = literal_table(spark, rows, T.StructType(fields))
+    return F.broadcast(table) if sum(len(r[-1]) for r in rows) <= MAX_BROADCAST_CENTRES else table
 
 
 def _group_key(row, group_cols) -> GroupKey:
@@ -209,6 +204,15 @@ def start_centres_from_labels(
     return out
 
 
+@dataclass
+class SharedScan:
+    """Points that several groups use: a group takes the rows whose ``key`` has its value, or all rows for None."""
+
+    points: DataFrame
+    key: str | None
+    value_of: dict[GroupKey, object]
+
+
 class RunStopped(RuntimeError):
     """Raised when a run is told to stop after a given pass (its state is already saved)."""
 
@@ -286,11 +290,12 @@ def run_kmeans(
     start_centres: dict[GroupKey, list[Centre]] | None = None,
     start_label: Column | None = None,
     k: int | dict[GroupKey, int] | None = None,
-    max_iter: int = 300,
+    max_iter: int | None = None,
     on_empty: str = "keep",
     persist: bool = True,
     state: PassState | None = None,
     stop_after: int | None = None,
+    scan: SharedScan | None = None,
 ) -> KMeansRun:
     """Lloyd's algorithm from start centres, or from start labels (random partition).
 
@@ -303,6 +308,8 @@ def run_kmeans(
     unconverged, with the labels of that pass.
     state: saves the centres after every pass and resumes from the newest saved pass.
     stop_after: raise RunStopped once that pass is saved (to exercise resuming).
+    scan: for groups that share points, the points without copies and which of them each group uses.
+    max_iter: most passes of a run; by default it goes on until no label changes.
 
     A pass assigns every point to the nearest centre (ties to the lowest clust_id), then moves
     each centre to the mean of its points. Runs stop when a pass changes no label; in the
@@ -310,7 +317,7 @@ def run_kmeans(
     """
     if on_empty not in ("keep", "stop"):
         raise ValueError("on_empty must be 'keep' or 'stop'")
-    if max_iter < 1:
+    if max_iter is not None and max_iter < 1:
         raise ValueError("max_iter must be at least 1")
     group_cols = list(group_cols)
     factory = points if callable(points) and not isinstance(points, DataFrame) else None
@@ -368,11 +375,11 @@ def run_kmeans(
                 active = {g for g in active if g not in final}
                 first = last + 1
 
-        for p in range(first, max_iter + 1):
+        for p in count(first) if max_iter is None else range(first, max_iter + 1):
             if not active:
                 break
             stats = _one_pass(spark, points, group_cols, active, cur, prev, p,
-                              start_label if label_mode else None, factory)
+                              start_label if label_mode else None, factory, scan)
             for g in list(active):
                 sums, changed = stats.get(g, ({}, 0))
                 new: list[tuple[int, float | None, float | None, int]] = []
@@ -413,8 +420,64 @@ def run_kmeans(
     return run
 
 
-def _one_pass(spark, points, group_cols, active, cur, prev, p, start_label, factory=None):
+def _nearest_index(x: np.ndarray, y: np.ndarray, centres: list[tuple[int, float, float]]) -> np.ndarray:
+    """Position of each point's nearest centre; ties go to the first."""
+    best, at = np.full(len(x), np.inf), np.zeros(len(x), dtype=np.int64)
+    for i, (_id, cx, cy) in enumerate(centres):
+        d = np.sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy))
+        nearer = d < best
+        at[nearer], best[nearer] = i, d[nearer]
+    return at
+
+
+def _scanned_pass(scan: SharedScan, active: set, cur: dict, prev: dict) -> dict:
+    """One pass of all active groups over points that are read once."""
+    groups = sorted(active, key=repr)
+    key = scan.key
+    runs = [(n, scan.value_of[g], _usable(cur[g]), _usable(prev.get(g, []))) for n, g in enumerate(groups)]
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {n: np.zeros((len(now), 4)) for n, _v, now, _b in runs}
+        for batch in batches:
+            x, y = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("x_val", "y_val"))
+            parts = {None: slice(None)}
+            if key is not None:
+                coded = batch.column(key).dictionary_encode()
+                codes = coded.indices.to_numpy(zero_copy_only=False)
+                order = np.argsort(codes, kind="stable")
+                ends = np.searchsorted(codes[order], np.arange(len(coded.dictionary) + 1))
+                parts |= {v: order[a:b] for v, a, b in zip(coded.dictionary.to_pylist(), ends, ends[1:])}
+            for n, value, now, before in runs:
+                if value in parts:
+                    px, py = x[parts[value]], y[parts[value]]
+                    at = _nearest_index(px, py, now)
+                    ids = np.array([c[0] for c in now])
+                    old = np.array([c[0] for c in before])[_nearest_index(px, py, before)] if before else np.full(len(px), -1)
+                    for j, weights in enumerate((px, py, None, ids[at] != old)):
+                        sums[n][:, j] += np.bincount(at, weights, len(now))
+        rows = [(n, now[i][0], *s) for n, _v, now, _b in runs for i, s in enumerate(sums[n].tolist()) if s[2]]
+        names = ["run", "clust_id", "sx", "sy", "n", "changed"]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int32() if i < 2 else pa.float64()) for i in range(6)], names)
+
+    columns = ["x_val", "y_val"] + ([key] if key is not None else [])
+    parts = scan.points.select(*columns).mapInArrow(assign, "run int, clust_id int, sx double, sy double, n double, changed double")
+    out: dict = {g: ({}, 0) for g in groups}
+    for r in parts.groupBy("run", "clust_id").agg(*[F.sum(c).alias(c) for c in ("sx", "sy", "n", "changed")]).collect():
+        sums, changed = out[groups[r["run"]]]
+        sums[r["clust_id"]] = (r["sx"], r["sy"], int(r["n"]))
+        out[groups[r["run"]]] = (sums, changed + int(r["changed"]))
+    return out
+
+
+def _one_pass(spark, points, group_cols, active, cur, prev, p, start_label, factory=None, scan=None):
     """One assignment + aggregate job; returns per group {clust_id: (sx, sy, n)} and changes."""
+    if p > 1 or start_label is None:
+        if scan is None and not group_cols:
+            scan = SharedScan(points, None, {(): None})
+        elif scan is None and len(group_cols) == 1 and factory is None:
+            scan = SharedScan(points, group_cols[0], {g: g[0] for g in active})
+        if scan is not None:
+            return _scanned_pass(scan, active, cur, prev)
     x, y = F.col("x_val"), F.col("y_val")
     if not group_cols:
         g = ()
@@ -440,7 +503,7 @@ def _one_pass(spark, points, group_cols, active, cur, prev, p, start_label, fact
         for cap, rows in sorted(buckets.items()):
             table = _centre_table(spark, points, group_cols, rows, ["_cur", "_prev"])
             source = factory(members[cap]) if factory is not None else points
-            part = source.join(F.broadcast(table), group_cols, "inner")
+            part = source.join(table, group_cols, "inner")
             new_b = nearest_in_array("x_val", "y_val", "_cur", cap)["clust_id"]
             if p == 1:
                 old_b = start_label if start_label is not None else F.lit(None).cast("int")

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointclust.operators import changes as ch
 from pointclust.plans.inputs import survey, table
 from pointclust.session import fresh_folder
-from pointclust.sources.sinks import read_target, write_new
-from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS, unit_hash_sql
+from pointclust.sources.sinks import read_target, store_current, write_new
 
 
 def dedupe_change_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,8 +18,7 @@ def merge_point_changes(spark: SparkSession, folder: str, out_dir: str | None =
     """Apply the feed to the survey points and store the current points table."""
     out = out_dir or f"{fresh_folder(spark, 'current_points')}/points"
     merged = ch.merge_point_changes(survey(spark, folder), table(spark, folder, "point_changes"))
-    write_new(merged, out)
-    return read_target(spark, out)
+    return store_current(merged, out)
 
 
 def point_version_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

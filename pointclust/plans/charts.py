@@ -13,13 +13,13 @@ from pointclust.functions.text import norm_site
 from pointclust.operators.labels import usable_labelled
 from pointclust.operators.points import prepare_points
 from pointclust.operators.report import label_clusters, scatter_clustered, scatter_unclustered
-from pointclust.operators.silhouette import sampled_silhouette, scored_rows
+from pointclust.operators.silhouette import scored_rows, silhouette_samples
 from pointclust.plans.inputs import labelled, survey, table
 from pointclust.plans.jobs import kmeans_random_start
 from pointclust.session import fresh_folder
 from pointclust.sources.samples import SAMPLE_SEGMENTS, sample_dataset
 from pointclust.sources.sinks import read_latest_snapshot, write_snapshot
-from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS, unit_hash_sql
+from pointclust.plans.sql_parts import LABELLED
 from pointclust.operators.joins import broadcast_if_small
 
 
@@ -79,7 +79,7 @@ def demo_sample_to_report(spark: SparkSession, folder: str, k: int = 3, seed: in
     pts = prepare_points(sample, "id", "x_val", "y_val", dedupe="none")
     run = kmeans_random_start(pts, k, seed)
     lab = run.labeled().select("pk_col", "x_val", "y_val", "clust_id")
-    score = sampled_silhouette(scored_rows(lab).withColumn("_g", F.lit(1)), ["_g"], seed=seed).first()
+    score = silhouette_samples(scored_rows(lab)).agg(F.avg("s").alias("silhouette"), F.count("s").alias("n_scored")).first()
     k_used = lab.agg(F.count_distinct("clust_id")).first()[0]
     clustered = scatter_clustered(lab).select(F.lit("clustered").alias("series"), "clust_id", "legend",
                                               "x_val", "y_val")
@@ -88,8 +88,8 @@ def demo_sample_to_report(spark: SparkSession, folder: str, k: int = 3, seed: in
                                                   "x_val", "y_val")
     out = clustered.unionByName(unclustered).select(
         "*", F.lit(int(k_used)).cast("long").alias("k"),
-        F.lit(score["silhouette"] if score else None).cast("double").alias("silhouette"),
-        F.lit(int(score["n_scored"]) if score else 0).cast("long").alias("n_scored"))
+        F.lit(score["silhouette"]).cast("double").alias("silhouette"),
+        F.lit(int(score["n_scored"])).cast("long").alias("n_scored"))
     run.release()
     return out
 

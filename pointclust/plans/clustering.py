@@ -12,15 +12,15 @@ from pointclust.functions.literals import literal_table
 from pointclust.functions.schemas import ddl
 from pointclust.functions.text import norm_site
 from pointclust.operators import changes as ch
-from pointclust.operators.kmeans import PassState, _usable, run_kmeans
+from pointclust.operators.kmeans import PassState, SharedScan, _usable, run_kmeans
 from pointclust.operators.points import prepare_points, survey_points, validate_keys
-from pointclust.operators.silhouette import sampled_silhouette, scored_rows, silhouette_score
+from pointclust.operators.silhouette import scored_rows, silhouette_samples, silhouette_score
 from pointclust.plans.inputs import centre_set_rows, shared, survey, table, usable_points
 from pointclust.plans.changes import MERGED_POINTS_SQL
 from pointclust.plans.sql_parts import unit_hash_sql
 from pointclust.plans.jobs import LABELLED_COLUMNS, cluster_and_score, cluster_table, kmeans_random_start
 from pointclust.session import fresh_folder
-from pointclust.sources.sinks import read_target, write_new
+from pointclust.sources.sinks import read_target, store_current, write_new
 from pointclust.operators.joins import broadcast_if_small
 
 
@@ -36,7 +36,7 @@ def _finish(run, df: DataFrame) -> DataFrame:
 
 # -- runs from an analyst's start centres --------------------------------------------------
 
-def _run_from_set(spark, folder, set_name, max_passes=300, state=None, stop_after=None, points=None):
+def _run_from_set(spark, folder, set_name, max_passes=None, state=None, stop_after=None, points=None):
     pts = points if points is not None else usable_points(spark, folder)
     cs = _usable(centre_set_rows(spark, folder, set_name))
     return run_kmeans(pts, start_centres={(): cs}, max_iter=max_passes, state=state, stop_after=stop_after)
@@ -68,10 +68,9 @@ def resume_kmeans_after_stop(spark: SparkSession, folder: str, set_name: str = "
     out = out_dir or f"{base}/labels"
     run = _run_from_set(spark, folder, set_name, state=state, stop_after=stop_after)
     try:
-        write_new(run.labeled().select("pk_col", "clust_id"), out)
+        return store_current(run.labeled().select("pk_col", "clust_id"), out)
     finally:
         run.release()
-    return read_target(spark, out)
 
 
 # -- runs from a random partition ----------------------------------------------------------
@@ -129,9 +128,10 @@ def kmeans_per_site(spark: SparkSession, folder: str, seed: int = 42, out_dir: s
     sites = table(spark, folder, "sites").select(
         norm_site(F.col("site_code")).alias("site_code"),
         F.coalesce(F.col("default_k"), F.lit(default_k)).alias("_k")).dropDuplicates(["site_code"])
-    # One row per site: a dimension table, so the k of every site fits on the driver.
-    k_of = {(r["site_code"],): int(r["_k"]) for r in sites.collect()}
-    pts = usable_points(spark, folder, with_site=True).join(broadcast_if_small(sites), "site_code", "inner")
+    # People at a site that is not listed are clustered with the default k.
+    pts = usable_points(spark, folder, with_site=True).join(broadcast_if_small(sites), "site_code", "left").withColumn(
+        "_k", F.coalesce("_k", F.lit(default_k)))
+    k_of = {(r["site_code"],): int(r["_k"]) for r in pts.select("site_code", "_k").distinct().collect()}
     run = run_kmeans(pts, group_cols=["site_code"], start_label=hashed_label(F.col("pk_col"), F.col("_k"), seed),
                      k=k_of)
     try:
@@ -153,7 +153,7 @@ def _global_sets(spark, folder, site_sets: bool):
     return {s: sorted(cs) for s, cs in sets.items()}, sites
 
 
-def elbow_by_start_sets(spark: SparkSession, folder: str, max_passes: int = 300) -> DataFrame:
+def elbow_by_start_sets(spark: SparkSession, folder: str, max_passes: int | None = None) -> DataFrame:
     """Within-cluster spread for every start set meant for any site, all runs in one loop."""
     sets, _ = _global_sets(spark, folder, site_sets=False)
     base = usable_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
@@ -161,7 +161,7 @@ def elbow_by_start_sets(spark: SparkSession, folder: str, max_passes: int = 300)
     rep = base.crossJoin(F.broadcast(names))
     run = run_kmeans(rep, group_cols=["set_name"],
                      start_centres={(s,): _usable(cs) for s, cs in sets.items()},
-                     max_iter=max_passes, persist=False)
+                     max_iter=max_passes, persist=False, scan=SharedScan(base, None, {(s,): None for s in sets}))
     cent = run.centres(with_wcss=True)
     agg = cent.groupBy("set_name").agg(
         F.count(F.lit(1)).cast("int").alias("k"),
@@ -174,7 +174,7 @@ def elbow_by_start_sets(spark: SparkSession, folder: str, max_passes: int = 300)
     return literal_table(spark, rows, ddl("set_name string, k int, n_nonempty int, wcss double, passes int"))
 
 
-def site_set_kmeans_silhouette(spark: SparkSession, folder: str, max_passes: int = 300) -> DataFrame:
+def site_set_kmeans_silhouette(spark: SparkSession, folder: str, max_passes: int | None = None) -> DataFrame:
     """Every site's own start set: cluster that site's points from it and score the labels."""
     sets, set_site = _global_sets(spark, folder, site_sets=True)
     sets_df = literal_table(spark, [(s, set_site[s]) for s in sets],
@@ -184,7 +184,8 @@ def site_set_kmeans_silhouette(spark: SparkSession, folder: str, max_passes: int
                     base["site_code"] == F.col("_site"), "inner").select("set_name", "pk_col", "x_val", "y_val")
     run = run_kmeans(rep, group_cols=["set_name"],
                      start_centres={(s,): _usable(cs) for s, cs in sets.items()},
-                     max_iter=max_passes, persist=False)
+                     max_iter=max_passes, persist=False,
+                     scan=SharedScan(base, "site_code", {(s,): set_site[s].strip().upper() for s in sets}))
     lab = run.labeled()
     scored = scored_rows(lab.select("set_name", "pk_col", "clust_id", "x_val", "y_val"))
     score = silhouette_score(scored, group_cols=["set_name"])
@@ -199,19 +200,15 @@ def site_set_kmeans_silhouette(spark: SparkSession, folder: str, max_passes: int
     return literal_table(spark, rows, out.schema)
 
 
-def choose_k_by_silhouette(spark: SparkSession, folder: str, ks=(2, 3, 4, 5, 6), seed: int = 42,
-                           fraction: float = 0.01) -> DataFrame:
-    """K-means for each k in one loop, each scored by the silhouette; best marks the top score.
-
-    Scores of runs over 10,000 points are sampled estimates (see sampled_silhouette).
-    """
+def choose_k_by_silhouette(spark: SparkSession, folder: str, ks=(2, 3, 4, 5, 6), seed: int = 42) -> DataFrame:
+    """K-means for each k in one loop, each scored by the exact silhouette; best marks the top score."""
     base = usable_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     kdf = literal_table(spark, [(int(k),) for k in ks], ddl("k int"))
     rep = base.crossJoin(F.broadcast(kdf))
     run = run_kmeans(rep, group_cols=["k"], start_label=hashed_label(F.col("pk_col"), F.col("k"), seed),
-                     k={(int(k),): int(k) for k in ks}, persist=False)
-    lab = run.labeled().select("k", "pk_col", F.col("clust_id").alias("label"), "x_val", "y_val")
-    est = sampled_silhouette(lab, ["k"], fraction=fraction, seed=seed)
+                     k={(int(k),): int(k) for k in ks}, persist=False, scan=SharedScan(base, None, {(int(k),): None for k in ks}))
+    lab = scored_rows(run.labeled().select("k", "pk_col", "clust_id", "x_val", "y_val"))
+    est = silhouette_samples(lab, ["k"]).groupBy("k").agg(F.avg("s").alias("silhouette"), F.count("s").alias("n_scored"))
     cent = run.centres(with_wcss=True).groupBy("k").agg(
         F.sum("wcss").alias("wcss"), F.max("passes").alias("passes"), F.max("converged").alias("converged"))
     rows = cent.join(est, "k", "left").collect()
@@ -236,7 +233,7 @@ def kmeans_best_of_restarts(spark: SparkSession, folder: str, k: int = 3, n_star
     seed_col = F.when(F.col("start") == 0, F.lit(str(seed))).otherwise(
         F.concat(F.lit(f"{seed}/"), F.col("start").cast("string")))
     run = run_kmeans(rep, group_cols=["start"], start_label=hashed_label(F.col("pk_col"), k, seed_col),
-                     k={(r,): k for r in range(n_starts)}, persist=False)
+                     k={(r,): k for r in range(n_starts)}, persist=False, scan=SharedScan(base, None, {(r,): None for r in range(n_starts)}))
     w = run.centres(with_wcss=True).groupBy("start").agg(F.sum("wcss").alias("wcss")).collect()
     best = min(w, key=lambda r: (r["wcss"], r["start"]))
     lab = run.labeled().where(F.col("start") == best["start"]).select(
@@ -248,7 +245,7 @@ def kmeans_best_of_restarts(spark: SparkSession, folder: str, k: int = 3, n_star
 
 
 def refresh_clusters_after_changes(spark: SparkSession, folder: str, set_name: str = "start_k3",
-                                   out_dir: str | None = None, max_passes: int = 300) -> DataFrame:
+                                   out_dir: str | None = None, max_passes: int | None = None) -> DataFrame:
     """Apply the change feed, store the current points, and re-cluster them from a start set."""
     out = out_dir or fresh_folder(spark, "refresh")
     merged = ch.merge_point_changes(survey(spark, folder), table(spark, folder, "point_changes"))

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 LABELLED_COLUMNS = ["pk_col", "x_val", "y_val", "clust_id"]
 
 
-def kmeans_random_start(points: DataFrame, k: int, seed: int = 42, *, max_iter: int = 300,
+def kmeans_random_start(points: DataFrame, k: int, seed: int = 42, *, max_iter: int | None = None,
                         on_empty: str = "keep", init_col: str | None = None) -> KMeansRun:
     """K-means from a random partition: label = hash of (seed, key) in 1..k, or init_col."""
     if k < 1:
@@ -29,7 +29,7 @@ def kmeans_random_start(points: DataFrame, k: int, seed: int = 42, *, max_iter:
     return run_kmeans(points, start_label=start, k=k, max_iter=max_iter, on_empty=on_empty)
 
 
-def kmeans(df: DataFrame, pk: str, x: str, y: str, k: int, seed: int = 42, *, max_iter: int = 300,
+def kmeans(df: DataFrame, pk: str, x: str, y: str, k: int, seed: int = 42, *, max_iter: int | None = None,
            on_empty: str = "keep", init_col: str | None = None, dedupe: str = "none",
            validate: bool = True) -> KMeansRun:
     """K-means over any DataFrame with a key and two numeric columns.

@@ -8,6 +8,8 @@ uses ``errorifexists`` so a table that appears in between is still never replace
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -81,5 +83,14 @@ def read_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return df.where(F.col("snapshot") == F.lit(latest)).drop("snapshot")
 
 
+def store_current(df: DataFrame, folder: str) -> DataFrame:
+    """Store the rows as the folder's newest version and return them.
+
+    Storing again never fails and never mixes versions, also after a write that was stopped.
+    """
+    write_snapshot(df, folder, [], f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    return read_latest_snapshot(df.sparkSession, folder)
+
+
 def written_flag(spark: SparkSession, written: bool) -> DataFrame:
     return spark.range(1).select(F.lit(bool(written)).alias("written"))

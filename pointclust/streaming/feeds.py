@@ -11,27 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from pointclust.sources.tables import POINT_CHANGES, SURVEY_POINTS
+from pointclust.sources.tables import POINT_CHANGES
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, schema: T.StructType,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table in a folder (files named <name>.parquet or
-    <name>*.parquet), with a fixed schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream one table of a folder with a fixed schema.
+
+    The table is a file ``<name>.parquet``, a folder of part files of that name, or several of either
+    that start with its name.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def change_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return read_feed(spark, folder, "point_changes", POINT_CHANGES, **kw)
 
 
-def survey_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return read_feed(spark, folder, "survey_points", SURVEY_POINTS, **kw)
-
-
 def run_available(writer: DataStreamWriter, checkpoint: str, query_name: str | None = None) -> None:
     """Process all input available now, then stop; progress is kept in the checkpoint."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)

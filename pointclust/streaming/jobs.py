@@ -147,6 +147,8 @@ def stream_site_hourly_changes(spark: SparkSession, folder: str, out_dir: str |
          .withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(tbl))
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(sink), ckpt)
+    if not path_exists(spark, tbl):
+        return spark.createDataFrame([], "site_code string, window_start timestamp_ntz, n_upserts long, n_deletes long")
     rows = spark.read.parquet(tbl)
     last = rows.groupBy("site_code", "window_start").agg(
         F.max(F.struct("batch_id", "n_upserts", "n_deletes")).alias("_r"))
