@@ -31,6 +31,8 @@ BANDS, BAND_ROWS = 12, 4
 RARITY_BUCKETS = 1 << 16
 #: A bucket of at most so many texts is compared fully; a larger one is split first.
 SMALL_BUCKET = 32
+#: About so many members tell what is usual in a large family.
+ASKED_MEMBERS = 400
 #: Up to so many candidates the texts are picked out by a broadcast table of ids.
 BROADCAST_IDS = 2_000_000
 _ID_BITS = 44
@@ -214,14 +216,19 @@ def _across(members: DataFrame) -> DataFrame:
 
 
 def _by_difference(families: DataFrame, samples: DataFrame) -> DataFrame:
-    """New buckets for the members of large families: one for each sample in which a member differs from
-    most of its family. None holds more than half of a family."""
-    each = saved(families.distinct().join(samples, "doc_id").select(
-        "doc_id", "class_id", "family", F.posexplode("samples").alias("place", "sample")))
-    counts = each.groupBy("family", "place", "sample").agg(F.count("*").alias("n"))
-    usual = counts.groupBy("family", "place").agg(F.max(F.struct("n", "sample")).alias("most"))
-    return each.join(usual, ["family", "place"]).where("sample <> most.sample").select(
-        "doc_id", "class_id", F.xxhash64("family", "place", "sample").alias("bucket"))
+    """New buckets for the members of large families: one for each sample in which a member differs from what
+    is usual in its family.
+
+    What is usual is the most frequent value among some hundred members, so no task gathers a whole family.
+    A value that all members share is always usual; every new bucket is therefore smaller than its family.
+    """
+    members = saved(families.distinct().join(samples, "doc_id"))
+    sizes = members.groupBy("family").agg(F.count("*").alias("size"))
+    some = members.join(sizes, "family").where(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / ASKED_MEMBERS)) == 0)
+    usual = some.groupBy("family").agg(*[F.mode(F.get("samples", F.lit(i)), True).alias(f"usual{i}") for i in range(BANDS * BAND_ROWS)])
+    usual = usual.select("family", F.array(*[f"usual{i}" for i in range(BANDS * BAND_ROWS)]).alias("usual"))
+    unusual = F.filter(F.transform("samples", lambda s, i: F.when(s != F.get("usual", i), F.xxhash64("family", i, s))), lambda k: k.isNotNull())
+    return members.join(usual, "family").select("doc_id", "class_id", F.explode(unusual).alias("bucket"))
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = 0.8) -> DataFrame:
