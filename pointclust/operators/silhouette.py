@@ -250,7 +250,7 @@ def sampled_silhouette(
     neighbour_cap: int = 20_000,
     tile_rows: int = DEFAULT_TILE_ROWS,
 ) -> DataFrame:
-    """Silhouette estimate per group whose cost does not grow with the table.
+    """Silhouette estimate per group from a sample of its points.
 
     Groups under exact_below points are scored exactly. Larger ones score a hash sample of
     points (each point of a group has the same inclusion chance, max(fraction, min_sample / n))

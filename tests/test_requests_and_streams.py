@@ -63,3 +63,31 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf01, scratch):
     batch = merge_point_changes(spark, sf01)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_streams_read_a_table_of_part_files(spark, sf01, scratch):
+    feed = f"{scratch}/feed"
+    spark.read.parquet(f"{sf01}/point_changes.parquet").repartition(3).write.parquet(f"{feed}/point_changes.parquet")
+    for name in ("survey_points", "start_centres"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(f"{feed}/{name}.parquet")
+    for job in (streams.stream_late_changes, streams.stream_assign_new_points, streams.stream_site_hourly_changes):
+        parts, single = job(spark, feed), job(spark, sf01)
+        assert single.count() > 0 and parts.exceptAll(single).isEmpty() and single.exceptAll(parts).isEmpty()
+
+
+def test_merging_again_into_the_same_folder_changes_nothing(spark, sf001, scratch):
+    first = {tuple(r) for r in merge_point_changes(spark, sf001, out_dir=f"{scratch}/points").collect()}
+    again = {tuple(r) for r in merge_point_changes(spark, sf001, out_dir=f"{scratch}/points").collect()}
+    assert first == again
+
+
+def test_tables_of_a_stopped_write_are_written_anew(spark, sf001, scratch):
+    whole = rq.process_run_requests(spark, sf001, out_dir=f"{scratch}/whole")
+    name = next(r.target_name for r in whole.collect() if r.status == "written")
+    with pytest.raises(RunStopped):
+        rq.process_run_requests(spark, sf001, out_dir=f"{scratch}/half", stop_after_batches=0)
+    # Rows as a stopped write leaves them: in place, but not recorded as complete.
+    rq.read_request_table(spark, f"{scratch}/whole", name).limit(3).write.parquet(
+        f"{scratch}/half/tables/batch=stopped/table={name.strip().lower()}")
+    again = rq.process_run_requests(spark, sf001, out_dir=f"{scratch}/half")
+    assert {tuple(r) for r in again.collect()} == {tuple(r) for r in whole.collect()}
