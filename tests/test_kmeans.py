@@ -198,10 +198,9 @@ def test_resume_after_stop_matches_uninterrupted(spark, sf01, scratch):
 
 
 def test_a_run_goes_on_until_no_label_changes(spark):
-    # Two centres that start together at one end of a long, even row of points move apart slowly.
-    n = 60_000
-    points = spark.range(n).select(F.col("id").alias("pk_col"), F.col("id").cast("double").alias("x_val"), F.lit(0.0).alias("y_val"))
-    start = [(i, float(i), 0.0) for i in range(1, 41)]
+    # Centres that start together at one end of a long, even row of points move apart slowly.
+    points = spark.range(0, 3000, 1, 1).select(F.col("id").alias("pk_col"), F.col("id").cast("double").alias("x_val"), F.lit(0.0).alias("y_val"))
+    start = [(i, float(i), 0.0) for i in range(1, 16)]
     free = km.run_kmeans(points, start_centres={(): start}, max_iter=None)
     capped = km.run_kmeans(points, start_centres={(): start}, max_iter=5)
     assert free.converged[()] and free.passes[()] > 300 and not capped.converged[()]

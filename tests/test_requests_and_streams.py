@@ -76,9 +76,9 @@ def test_streams_read_a_table_of_part_files(spark, sf01, scratch):
 
 
 def test_merging_again_into_the_same_folder_changes_nothing(spark, sf001, scratch):
-    first = {tuple(r) for r in merge_point_changes(spark, sf001, out_dir=f"{scratch}/points").collect()}
-    again = {tuple(r) for r in merge_point_changes(spark, sf001, out_dir=f"{scratch}/points").collect()}
-    assert first == again
+    first = merge_point_changes(spark, sf001, out_dir=f"{scratch}/points")
+    again = merge_point_changes(spark, sf001, out_dir=f"{scratch}/points")
+    assert first.count() == again.count() and first.exceptAll(again).isEmpty()
 
 
 def test_tables_of_a_stopped_write_are_written_anew(spark, sf001, scratch):
