@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointclust.llm.tables import saved
@@ -215,20 +215,40 @@ def _across(members: DataFrame) -> DataFrame:
     return members.join(other, "bucket").where("doc_id < other and class_id <> other_class").select(*_pair("doc_id", "other"))
 
 
+def _to_each_part(families: DataFrame) -> DataFrame:
+    """A copy of each family's row for every part of its members, so that a family holding much of the table is
+    joined in many tasks. Families have over ``SMALL_BUCKET`` members, so copies never outnumber members."""
+    return families.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SMALL_BUCKET - 1))))
+
+
 def _by_difference(families: DataFrame, samples: DataFrame) -> DataFrame:
     """New buckets for the members of large families: one for each sample in which a member differs from what
     is usual in its family.
 
     What is usual is the most frequent value among some hundred members, so no task gathers a whole family.
     A value that all members share is always usual; every new bucket is therefore smaller than its family.
+    Samples that are ``settled`` give no bucket: those who share one have been compared already.
     """
-    members = saved(families.distinct().join(samples, "doc_id"))
-    sizes = members.groupBy("family").agg(F.count("*").alias("size"))
-    some = members.join(sizes, "family").where(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / ASKED_MEMBERS)) == 0)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(SMALL_BUCKET)).cast("int")
+    members = saved(families.distinct().join(samples, "doc_id").withColumn("part", part))
+    sizes = _to_each_part(members.groupBy("family").agg(F.count("*").alias("size")))
+    some = members.join(sizes, ["family", "part"]).where(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / ASKED_MEMBERS)) == 0)
     usual = some.groupBy("family").agg(*[F.mode(F.get("samples", F.lit(i)), True).alias(f"usual{i}") for i in range(BANDS * BAND_ROWS)])
-    usual = usual.select("family", F.array(*[f"usual{i}" for i in range(BANDS * BAND_ROWS)]).alias("usual"))
-    unusual = F.filter(F.transform("samples", lambda s, i: F.when(s != F.get("usual", i), F.xxhash64("family", i, s))), lambda k: k.isNotNull())
-    return members.join(usual, "family").select("doc_id", "class_id", F.explode(unusual).alias("bucket"))
+    usual = _to_each_part(usual.select("family", F.array(*[f"usual{i}" for i in range(BANDS * BAND_ROWS)]).alias("usual")))
+    differs = F.filter(F.sequence(F.lit(0), F.lit(BANDS * BAND_ROWS - 1)), lambda i: (
+        F.get("samples", i) != F.get("usual", i)) & ~F.array_contains("settled", i))
+    unusual = members.join(usual, ["family", "part"]).withColumn("unusual", differs)
+    return saved(unusual.withColumn("place", F.explode("unusual")).select(
+        "doc_id", "class_id", "family", "settled", "unusual", "place",
+        F.xxhash64("family", "place", F.get("samples", F.col("place"))).alias("bucket")))
+
+
+def _still_large(split: DataFrame) -> DataFrame:
+    """The new buckets that are large again. A member's other unusual samples are settled: all who share one with
+    it are in a small bucket, which is compared fully."""
+    large = F.collect_set("place").over(Window.partitionBy("doc_id", "family"))
+    return split.where(F.col("members") > SMALL_BUCKET).withColumn(
+        "settled", F.array_union("settled", F.array_except("unusual", large))).drop("family", "unusual", "place")
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = 0.8) -> DataFrame:
@@ -246,7 +266,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     content = ["content", "content2", "n_words"]
     sketches = saved(rows.where("n_words > 0 and doc_id is not null").groupBy(*content).agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")))
-    members = _shared(sketches.select("doc_id", F.explode("bands").alias("bucket")))
+    members = _shared(sketches.select("doc_id", F.explode("bands").alias("bucket"))).withColumn("settled", F.array().cast("array<int>"))
     candidates = saved(members.select("doc_id").distinct())
     # A candidate id takes some tens of bytes in a broadcast table; beyond the limit the texts are shuffled once.
     wanted = F.broadcast(candidates) if candidates.count() <= BROADCAST_IDS else candidates
@@ -266,8 +286,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
         large = left.where(F.col("members") > SMALL_BUCKET)
         pairs, members = _across(left.where(F.col("members") <= SMALL_BUCKET)), None
         if not large.isEmpty():
-            split = _shared(_by_difference(large.select("doc_id", "class_id", F.col(family).alias("family")), samples))
-            big = split.where(F.col("members") > SMALL_BUCKET)
+            split = _shared(_by_difference(large.select("doc_id", "class_id", "settled", F.col(family).alias("family")), samples))
+            big = saved(_still_large(split))
             pairs = pairs.union(_across(split.where(F.col("members") <= SMALL_BUCKET))).union(
                 big.where("doc_id <> hub").select(*_pair("doc_id", "hub")))
             members, family = None if big.isEmpty() else big, "bucket"
