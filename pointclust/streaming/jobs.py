@@ -10,19 +10,14 @@ never arrival order, so a late change can never override a newer one.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pointclust.functions.geometry import nearest_centre, usable_xy
 from pointclust.functions.schemas import ddl
 from pointclust.functions.text import norm_site
-from pointclust.operators.changes import apply_changes, arrival_rank, base_points
+from pointclust.operators.changes import PAYLOAD, apply_changes, arrival_rank, base_points
 from pointclust.operators.kmeans import _usable
 from pointclust.plans.inputs import centre_set_rows, survey
 from pointclust.session import fresh_folder
@@ -73,29 +68,26 @@ def current_points_view(spark: SparkSession, folder: str, changes_table: str) ->
 
 # -- first deliveries ----------------------------------------------------------------------
 
-_CHANGE_ROW = ddl("delivery_id long, change_id long, point_id long, site_code string, op string, x_val double, "
-                  "y_val double, person_role string, changed_at timestamp_ntz, arrived_at timestamp_ntz")
-_SEEN = ddl("seen boolean")
+def first_delivery_stream(changes: DataFrame) -> DataFrame:
+    """Each change as its first delivery (earliest arrival, then smallest delivery_id), for update mode.
 
+    A change delivered again in a later micro-batch comes out again with the same values, so readers
+    of what is stored take distinct rows.
+    """
+    first = changes.groupBy("change_id").agg(F.min(F.struct("arrived_at", "delivery_id", *PAYLOAD)).alias("_f"))
+    return first.select("change_id", "_f.*")
 
-def _first_delivery(key, batches, state):
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    state.update((True,))
-    yield pdf.sort_values(["arrived_at", "delivery_id"]).head(1)
 
+def _stored_updates(spark: SparkSession, rows: DataFrame, schema: T.StructType, ckpt: str, tbl: str) -> DataFrame:
+    """Append what each micro-batch finds to the table; its distinct rows once all input is read."""
 
-def first_delivery_stream(changes: DataFrame) -> DataFrame:
-    """Each change once, as its first delivery (earliest arrival, then smallest delivery_id).
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(tbl)
 
-    Feeds arrive in arrival order, so the first delivery is in the first micro-batch holding the
-    change; per-change state remembers that it was emitted and redeliveries produce nothing.
-    """
-    return changes.select(*[f.name for f in _CHANGE_ROW.fields]).groupBy("change_id").applyInPandasWithState(
-        _first_delivery, _CHANGE_ROW, _SEEN, "append", GroupStateTimeout.NoTimeout)
+    run_available(rows.writeStream.outputMode("update").foreachBatch(sink), ckpt)
+    if not path_exists(spark, tbl):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(tbl).distinct()
 
 
 # -- late changes --------------------------------------------------------------------------
@@ -110,8 +102,7 @@ def stream_late_changes(spark: SparkSession, folder: str, lag_hours: float = 1.0
     """Late first deliveries, written to a side table as they are found.
 
     Feeds arrive in arrival order, so a change's first delivery is in the first micro-batch that
-    holds the change; the per-change state remembers that it was checked, and redeliveries in
-    later batches produce nothing.
+    holds the change, and redeliveries never change whether it is late.
     """
     root, ckpt, tbl = _folders(spark, out_dir, "stream_late_changes")
     first = first_delivery_stream(change_stream(spark, folder))
@@ -119,10 +110,7 @@ def stream_late_changes(spark: SparkSession, folder: str, lag_hours: float = 1.0
     late = first.where(lag > F.lit(int(lag_hours * 3_600_000_000))).select(
         "change_id", "point_id", norm_site(F.col("site_code")).alias("site_code"), "changed_at", "arrived_at",
         (lag / F.lit(1e6)).alias("lag_seconds"))
-    run_available(late.writeStream.format("parquet").outputMode("append").option("path", tbl), ckpt)
-    if not path_exists(spark, tbl):
-        return spark.createDataFrame([], _LATE_OUT)
-    return spark.read.schema(_LATE_OUT).parquet(tbl)
+    return _stored_updates(spark, late, _LATE_OUT, ckpt, tbl)
 
 
 # -- hourly counts -------------------------------------------------------------------------
@@ -135,7 +123,7 @@ def stream_site_hourly_changes(spark: SparkSession, folder: str, out_dir: str |
     counts of the windows it touched; the newest row per window is its count.
     """
     root, ckpt, tbl = _folders(spark, out_dir, "stream_site_hourly")
-    ch = first_delivery_stream(change_stream(spark, folder))
+    ch = change_stream(spark, folder).dropDuplicates(["change_id"])
     op = F.lower(F.trim(F.col("op")))
     counts = ch.groupBy(norm_site(F.col("site_code")).alias("site_code"),
                         F.window("changed_at", "1 hour").alias("w")).agg(
@@ -169,75 +157,60 @@ def stream_assign_new_points(spark: SparkSession, folder: str, set_name: str = "
     out = ups.select("change_id", "point_id", near["clust_id"].alias("clust_id"), near["dist"].alias("dist"))
     if not centres:
         out = out.where(F.lit(False))
-    run_available(out.writeStream.format("parquet").outputMode("append").option("path", tbl), ckpt)
-    schema = ddl("change_id long, point_id long, clust_id int, dist double")
-    if not path_exists(spark, tbl):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(tbl)
+    return _stored_updates(spark, out, ddl("change_id long, point_id long, clust_id int, dist double"), ckpt, tbl)
 
 
 # -- live cluster sizes --------------------------------------------------------------------
 
-_MOVE_OUT = ddl("clust_id int, delta long")
-_MOVE_STATE = ddl("at_us long, change_id long, clust_id int")
-
-
-def _track_moves(key, batches, state):
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["at_us", "change_id", "arr_us", "delivery_id"], ascending=[True, True, False, False])
-    last = pdf.iloc[-1]
-    new = (int(last["at_us"]), int(last["change_id"]))
-    new_c = None if pd.isna(last["clust_id"]) else int(last["clust_id"])
-    if state.exists:
-        at_us, cid, old_c = state.get
-        if (at_us, cid) >= new:
-            return
-    else:
-        old_c = None if pd.isna(last["base_clust"]) else int(last["base_clust"])
-    state.update((new[0], new[1], new_c))
-    moves = []
-    if old_c is not None:
-        moves.append((old_c, -1))
-    if new_c is not None:
-        moves.append((new_c, 1))
-    if moves:
-        yield pd.DataFrame(moves, columns=["clust_id", "delta"])
+_LABELS = ddl("point_id long, clust_id int, batch_id long")
+_DELTAS = ddl("clust_id int, delta long, batch_id long")
 
 
 def stream_cluster_sizes(spark: SparkSession, folder: str, set_name: str = "start_k3",
                          out_dir: str | None = None) -> DataFrame:
     """Points per nearest start centre, kept as the feed arrives.
 
-    The survey points are counted once, in batch. Each change carries its point's survey
-    cluster through a stream-static join, and per changed point_id the state holds its deciding
-    change and cluster: when a newer change arrives the job emits -1 for the old cluster and +1
-    for the new one, so a moved or deleted point leaves its old count. Only points that change
-    ever reach the state store. Sizes are the survey counts plus the sums of the deltas.
+    The survey points are labelled once and stored as (point, cluster). A streaming aggregate keeps each
+    changed point's deciding change. Every micro-batch stores the new clusters of the points it touched and
+    how they change the sizes: -1 for a point's old cluster, +1 for its new one. Sizes are the
+    sums of these changes, the survey's counts being the first. A repeated micro-batch stores equal rows,
+    which count once.
     """
-    root, ckpt, tbl = _folders(spark, out_dir, "stream_sizes")
+    root, ckpt, deltas = _folders(spark, out_dir, "stream_sizes")
+    labels = f"{root}/labels"
     centres = _usable(centre_set_rows(spark, folder, set_name))
     near = nearest_centre(F.col("x_val"), F.col("y_val"), centres)["clust_id"] if centres else F.lit(None)
-    usable = usable_xy(F.col("x_val"), F.col("y_val"))
-    base = base_points(survey(spark, folder)).select(
-        "point_id", F.when(usable, near).cast("int").alias("base_clust"))
-    ch = change_stream(spark, folder).select(
-        "point_id", F.unix_micros(F.col("changed_at").cast("timestamp")).alias("at_us"), "change_id",
-        F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("arr_us"), "delivery_id",
-        F.when((F.lower(F.trim(F.col("op"))) == "upsert") & usable, near).cast("int").alias("clust_id"))
-    versions = ch.join(base, "point_id", "left")
-    moves = versions.groupBy("point_id").applyInPandasWithState(
-        _track_moves, _MOVE_OUT, _MOVE_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_available(moves.writeStream.format("parquet").outputMode("append").option("path", tbl), ckpt)
+    own = F.when(usable_xy(F.col("x_val"), F.col("y_val")), near).cast("int").alias("clust_id")
+
+    def store_deltas(moves: DataFrame, batch_id: int) -> None:
+        (moves.where("clust_id is not null").groupBy("clust_id").agg(F.sum("step").cast("long").alias("delta"))
+         .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(deltas))
+
+    def stored(schema: T.StructType, path: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(path).distinct()
+
+    if not path_exists(spark, deltas):
+        (base_points(survey(spark, folder)).select("point_id", own, F.lit(-1).cast("long").alias("batch_id"))
+         .write.mode("append").parquet(labels))
+        store_deltas(stored(_LABELS, labels).withColumn("step", F.lit(1)), -1)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        (batch.select("point_id", "clust_id", F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("append").parquet(labels))
+        known = stored(_LABELS, labels)
+        touched = known.where(F.col("batch_id") == batch_id)
+        before = known.where(F.col("batch_id") < batch_id).join(touched.select("point_id"), "point_id", "left_semi")
+        old = before.groupBy("point_id").agg(F.max(F.struct("batch_id", "clust_id")).alias("_l"))
+        store_deltas(old.select("_l.clust_id", F.lit(-1).alias("step")).union(
+            touched.select("clust_id", F.lit(1).alias("step"))), batch_id)
+
+    latest = change_stream(spark, folder).groupBy("point_id").agg(F.max(F.struct(
+        "changed_at", "change_id", *arrival_rank(), F.lower(F.trim(F.col("op"))).alias("op"), "x_val", "y_val")).alias("_c"))
+    placed = latest.select("point_id", "_c.*").select("point_id", F.when(F.col("op") == "upsert", own).alias("clust_id"))
+    run_available(placed.writeStream.outputMode("update").foreachBatch(update), ckpt)
     ids = spark.createDataFrame([(int(i),) for i, _x, _y in centres], "clust_id int")
-    counts = base.where(F.col("base_clust").isNotNull()).groupBy(F.col("base_clust").alias("clust_id")).agg(
-        F.count(F.lit(1)).alias("_b"))
-    if path_exists(spark, tbl):
-        deltas = spark.read.schema(_MOVE_OUT).parquet(tbl).groupBy("clust_id").agg(F.sum("delta").alias("_d"))
-    else:
-        deltas = spark.createDataFrame([], "clust_id int, _d long")
-    out = ids.join(counts, "clust_id", "left").join(deltas, "clust_id", "left")
-    return out.select("clust_id", (F.coalesce(F.col("_b"), F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0)))
-                      .cast("long").alias("n"))
+    sizes = stored(_DELTAS, deltas).groupBy("clust_id").agg(F.sum("delta").alias("n"))
+    return ids.join(sizes, "clust_id", "left").select("clust_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 # -- online centres ------------------------------------------------------------------------
@@ -265,8 +238,9 @@ def stream_centre_updates(spark: SparkSession, folder: str, set_name: str = "sta
         rows = df.where(F.col("batch_id") == last).collect()
         return [(r["clust_id"], r["clust_x_val"], r["clust_y_val"], r["weight"]) for r in rows], last
 
-    ch = first_delivery_stream(change_stream(spark, folder))
-    ups = ch.where((F.lower(F.trim(F.col("op"))) == "upsert") & usable_xy(F.col("x_val"), F.col("y_val")))
+    ch = change_stream(spark, folder)
+    ups = ch.where((F.lower(F.trim(F.col("op"))) == "upsert") & usable_xy(F.col("x_val"), F.col("y_val"))
+                   ).dropDuplicates(["change_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         cur, last = latest_centres()

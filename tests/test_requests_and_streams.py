@@ -91,3 +91,24 @@ def test_tables_of_a_stopped_write_are_written_anew(spark, sf001, scratch):
         f"{scratch}/half/tables/batch=stopped/table={name.strip().lower()}")
     again = rq.process_run_requests(spark, sf001, out_dir=f"{scratch}/half")
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in whole.collect()}
+
+
+def test_live_sizes_follow_moved_deleted_and_new_points(spark, scratch):
+    at = "timestamp_ntz'2025-01-0{} 00:00:00'"
+    change = "{}L delivery_id, {}L change_id, {}L point_id, 'A' site_code, '{}' op, {} x_val, 0D y_val, 'Boy' person_role, " + \
+        at + " changed_at, " + at + " arrived_at"
+    rows = lambda *changes: spark.sql(" union all ".join("select " + change.format(*c) for c in changes))
+    spark.sql(" union all ".join(
+        f"select {i}L point_id, 'A' site_code, 'Boy' person_role, {x} x_val, 0D y_val, {at.format(1)} recorded_at, "
+        f"{at.format(1)} loaded_at, '' remarks" for i, x in [(1, "0D"), (2, "0D"), (3, "9D"), (3, "9D")])
+    ).write.parquet(f"{scratch}/survey_points.parquet")
+    spark.sql("select i centre_id, 'two' set_name, 'A' site_code, int(i) clust_id, double(10 * i - 10) clust_x_val, 0D clust_y_val "
+              "from (select explode(array(1L, 2L)) i)").write.parquet(f"{scratch}/start_centres.parquet")
+    sizes = lambda: {r.clust_id: r.n for r in streams.stream_cluster_sizes(spark, scratch, "two", f"{scratch}/out").collect()}
+    rows((1, 1, 1, "upsert", "9D", 3, 3), (2, 2, 4, "upsert", "1D", 3, 3)).write.parquet(f"{scratch}/point_changes_1.parquet")
+    assert sizes() == {1: 2, 2: 2}
+    # A late change of point 1 loses to its newer one; point 3 goes; the change of point 4 comes again.
+    rows((3, 0, 1, "upsert", "0D", 2, 4), (4, 3, 3, "Delete", "null", 4, 4), (5, 2, 4, "upsert", "1D", 3, 4)
+         ).write.parquet(f"{scratch}/point_changes_2.parquet")
+    assert sizes() == {1: 2, 2: 1}
+    assert sizes() == {1: 2, 2: 1}
