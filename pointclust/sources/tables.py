@@ -7,6 +7,8 @@ and fails instead of silently coercing or filling missing columns with NULLs.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -116,8 +118,17 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet with a declared schema; raise SchemaMismatchError if the files differ."""
-    stored = spark.read.parquet(path).schema
+    """Read Parquet with a declared schema; raise SchemaMismatchError if the files differ.
+
+    The schemas of all files are merged, in tasks, so one file with another type or a further column is
+    found. A column that only some of the files lack is not: it reads as NULL there.
+    """
+    try:
+        stored = spark.read.option("mergeSchema", True).parquet(path).schema
+    except (PySparkException, Py4JJavaError) as exc:
+        if "CANNOT_MERGE" not in str(exc):
+            raise
+        raise SchemaMismatchError(f"{path}: files differ in the type of a column") from exc
     if _shape(stored) != _shape(schema):
         raise SchemaMismatchError(
             f"{path}: stored columns {_shape(stored)} differ from declared {_shape(schema)}"

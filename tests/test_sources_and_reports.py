@@ -15,6 +15,15 @@ def test_declared_schema_mismatch_fails(spark, scratch):
         read_declared(spark, f"{scratch}/bad", SURVEY_POINTS)
 
 
+def test_one_file_with_another_type_fails(spark, sf001, scratch):
+    points = spark.read.parquet(f"{sf001}/survey_points.parquet")
+    points.write.parquet(f"{scratch}/points")
+    assert read_declared(spark, f"{scratch}/points", SURVEY_POINTS).count() == points.count()
+    points.limit(1).withColumn("point_id", F.lit(1)).write.mode("append").parquet(f"{scratch}/points")
+    with pytest.raises(SchemaMismatchError):
+        read_declared(spark, f"{scratch}/points", SURVEY_POINTS)
+
+
 def test_write_if_absent_never_overwrites(spark, scratch):
     target = f"{scratch}/points"
     first = spark.range(3).select(F.col("id").alias("pk_col"))
