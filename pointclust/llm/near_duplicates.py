@@ -194,6 +194,20 @@ def connected_groups(links: DataFrame) -> DataFrame:
         labels = after.select("a", F.col("next").alias("label"))
 
 
+def joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` as ``connected_groups`` gave them, after further links.
+
+    Only groups that a new link joins, each as one node, are connected anew; earlier links aren't read again.
+    """
+    of = lambda c: groups.select(F.col("doc_id").alias(c), F.col("class_id").alias(f"class_{c}"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b")).where("a <> b")
+    joined = connected_groups(between)
+    moved = joined.select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("next"))
+    known = groups.join(moved, "class_id", "left").select("doc_id", F.coalesce("next", "class_id").alias("class_id"))
+    return saved(known.union(joined.join(groups, "doc_id", "left_anti")))
+
+
 def _shared(members: DataFrame) -> DataFrame:
     """Members of buckets that hold more than one text, with the bucket's size and hub: the member with
     most company over all buckets."""
@@ -272,12 +286,13 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     wanted = F.broadcast(candidates) if candidates.count() <= BROADCAST_IDS else candidates
     texts = saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     samples = saved(sketches.select("doc_id", "samples").join(wanted, "doc_id", "left_semi"))
-    pairs, links, family = members.where("doc_id <> hub").select(*_pair("doc_id", "hub")), None, "hub"
+    pairs, groups, family = members.where("doc_id <> hub").select(*_pair("doc_id", "hub")), None, "hub"
     while True:
         found = saved(_links(pairs, samples, texts, rarity, similarity))
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            groups = connected_groups(links)
+        if groups is None:
+            groups = connected_groups(found)
+        elif not found.isEmpty():
+            groups = joined_groups(groups, found)
         if members is None:
             break
         placed = members.drop("class_id").join(groups, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
