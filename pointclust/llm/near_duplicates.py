@@ -7,11 +7,10 @@ boilerplate counts less than shared prose.
 Candidates come from consistent weighted sampling: each text draws ``BANDS * BAND_ROWS`` samples such
 that two texts agree on a sample with probability equal to their weighted similarity. Texts that agree
 on all samples of a band share a bucket. Each bucket is first compared with its most connected member, the
-likely original, which settles real groups in one step however large they are. Buckets that still hold
-several groups are compared fully when small. The members of a large one can only be closer to each
-other than to the original by sharing what most others lack, so they are put into new buckets by the
-samples in which they differ from most. Every candidate pair is verified on the whole texts, and verified links
-are closed into connected groups.
+likely original, which settles most real groups in one step however large they are. In buckets that still
+hold several groups, every two members of different groups are compared: as pairs when the bucket is small, else
+block by block, so that no task holds a whole family. Every link is verified on the whole texts, and
+links are closed into connected groups.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointclust.llm.tables import saved
@@ -29,10 +28,10 @@ from pointclust.llm.word_hashes import Words, mix, within, words_of
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 12, 4
 RARITY_BUCKETS = 1 << 16
-#: A bucket of at most so many texts is compared fully; a larger one is split first.
+#: A bucket of at most so many texts is compared as pairs; a larger one in blocks.
 SMALL_BUCKET = 32
-#: About so many members tell what is usual in a large family.
-ASKED_MEMBERS = 400
+#: About so many texts make a block.
+BLOCK_TEXTS = 256
 #: Up to so many candidates the texts are picked out by a broadcast table of ids.
 BROADCAST_IDS = 2_000_000
 _ID_BITS = 44
@@ -142,20 +141,22 @@ def _sketcher(rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return sketch
 
 
+def _weighed(column: pa.Array | pa.ChunkedArray, rarity: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The shingles of each text and their weights."""
+    for words in words_of(column):
+        text_of, ids, times = _shingles(words)
+        ends = np.searchsorted(text_of, np.arange(len(words.counts) + 1))
+        weights = times * rarity[ids & np.uint64(RARITY_BUCKETS - 1)]
+        yield from ((ids[a:b], weights[a:b]) for a, b in zip(ends, ends[1:]))
+
+
 def _similar(rarity: np.ndarray, similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Keep the pairs whose weighted Jaccard similarity reaches the threshold."""
 
-    def weigh(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for words in words_of(column):
-            text_of, ids, times = _shingles(words)
-            ends = np.searchsorted(text_of, np.arange(len(words.counts) + 1))
-            weights = times * rarity[ids & np.uint64(RARITY_BUCKETS - 1)]
-            yield from ((ids[a:b], weights[a:b]) for a, b in zip(ends, ends[1:]))
-
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for (a, wa), (b, wb) in zip(weigh(batch.column("text_a")), weigh(batch.column("text_b"))):
+            for (a, wa), (b, wb) in zip(_weighed(batch.column("text_a"), rarity), _weighed(batch.column("text_b"), rarity)):
                 _, at, bt = np.intersect1d(a, b, assume_unique=True, return_indices=True)
                 both = np.minimum(wa[at], wb[bt]).sum()
                 keep.append(bool(both >= similarity * (wa.sum() + wb.sum() - both)))
@@ -212,7 +213,7 @@ def _shared(members: DataFrame) -> DataFrame:
     """Members of buckets that hold more than one text, with the bucket's size and hub: the member with
     most company over all buckets."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    company = saved(members.drop("members", "hub").join(sizes, "bucket"))
+    company = saved(members.join(sizes, "bucket"))
     known = company.groupBy("doc_id").agg(F.sum("members").alias("company"))
     hubs = company.join(known, "doc_id").groupBy("bucket").agg(
         F.max(F.struct("company", (-F.col("doc_id")).alias("minus_id"))).alias("top"))
@@ -229,40 +230,60 @@ def _across(members: DataFrame) -> DataFrame:
     return members.join(other, "bucket").where("doc_id < other and class_id <> other_class").select(*_pair("doc_id", "other"))
 
 
-def _to_each_part(families: DataFrame) -> DataFrame:
-    """A copy of each family's row for every part of its members, so that a family holding much of the table is
-    joined in many tasks. Families have over ``SMALL_BUCKET`` members, so copies never outnumber members."""
-    return families.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SMALL_BUCKET - 1))))
+def _block_links(rarity: np.ndarray, similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Links between the texts of two blocks, or within one, that join all groups with a similar pair.
 
+    Every text is compared with all texts of other groups; groups that a link has joined count as one from then on.
+    """
 
-def _by_difference(families: DataFrame, samples: DataFrame) -> DataFrame:
-    """New buckets for the members of large families: one for each sample in which a member differs from what
-    is usual in its family.
-
-    What is usual is the most frequent value among some hundred members, so no task gathers a whole family.
-    A value that all members share is always usual; every new bucket is therefore smaller than its family.
-    Samples that are ``settled`` give no bucket: those who share one have been compared already.
+    def compare(pair: pa.Table) -> pa.Table:
+        ids, group, block = (pair.column(c).to_numpy() for c in ("doc_id", "class_id", "block"))
+        group = group.copy()
+        weighed = list(_weighed(pair.column("text"), rarity))
+        total = np.array([w.sum() for _, w in weighed])
+        right = np.flatnonzero(block == pair.column("high")[0].as_py())
+        left = np.flatnonzero(block == pair.column("low")[0].as_py())
+        links = []
+        if len(left) and len(right):
+            names, column = np.unique(np.concatenate([weighed[i][0] for i in right]), return_inverse=True)
+            weights = np.concatenate([weighed[i][1] for i in right])
+            starts = np.cumsum([0, *(len(weighed[i][0]) for i in right[:-1])])
+            for i in left:
+                if (group[right] == group[i]).all():
+                    continue
+                own = np.zeros(len(names))
+                _, at, place = np.intersect1d(names, weighed[i][0], assume_unique=True, return_indices=True)
+                own[at] = weighed[i][1][place]
+                both = np.add.reduceat(np.minimum(own[column], weights), starts)
+                for j in right[both >= similarity * (total[i] + total[right] - both)]:
+                    if group[j] != group[i]:
+                        links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                        group[group == group[j]] = group[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return compare
+
+
+def _within_families(members: DataFrame, texts: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """Links (a, b) between different groups of each family, the members of large buckets with one hub.
+
+    Members in the hub's group are one group already, so they are only compared with the others. Both sides are dealt
+    into blocks of about ``BLOCK_TEXTS``, and each two blocks to compare are one small task.
     """
+    # Each family's row is copied for every part of its members, so that a family holding much of the table is joined in many tasks.
     part = F.pmod(F.xxhash64("doc_id"), F.lit(SMALL_BUCKET)).cast("int")
-    members = saved(families.distinct().join(samples, "doc_id").withColumn("part", part))
-    sizes = _to_each_part(members.groupBy("family").agg(F.count("*").alias("size")))
-    some = members.join(sizes, ["family", "part"]).where(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / ASKED_MEMBERS)) == 0)
-    usual = some.groupBy("family").agg(*[F.mode(F.get("samples", F.lit(i)), True).alias(f"usual{i}") for i in range(BANDS * BAND_ROWS)])
-    usual = _to_each_part(usual.select("family", F.array(*[f"usual{i}" for i in range(BANDS * BAND_ROWS)]).alias("usual")))
-    differs = F.filter(F.sequence(F.lit(0), F.lit(BANDS * BAND_ROWS - 1)), lambda i: (
-        F.get("samples", i) != F.get("usual", i)) & ~F.array_contains("settled", i))
-    unusual = members.join(usual, ["family", "part"]).withColumn("unusual", differs)
-    return saved(unusual.withColumn("place", F.explode("unusual")).select(
-        "doc_id", "class_id", "family", "settled", "unusual", "place",
-        F.xxhash64("family", "place", F.get("samples", F.col("place"))).alias("bucket")))
-
-
-def _still_large(split: DataFrame) -> DataFrame:
-    """The new buckets that are large again. A member's other unusual samples are settled: all who share one with
-    it are in a small bucket, which is compared fully."""
-    large = F.collect_set("place").over(Window.partitionBy("doc_id", "family"))
-    return split.where(F.col("members") > SMALL_BUCKET).withColumn(
-        "settled", F.array_union("settled", F.array_except("unusual", large))).drop("family", "unusual", "place")
+    members = saved(members.select(F.col("hub").alias("family"), "doc_id", "class_id").distinct().withColumn("part", part))
+    each_part = F.explode(F.sequence(F.lit(0), F.lit(SMALL_BUCKET - 1))).alias("part")
+    hubs = members.where("doc_id = family").select("family", F.col("class_id").alias("hub_class"), each_part)
+    sided = saved(members.join(hubs, ["family", "part"]).withColumn("apart", F.col("class_id") != F.col("hub_class")).drop("hub_class"))
+    blocks = lambda side: F.ceil(F.count(F.when(side, 1)) / BLOCK_TEXTS).cast("int")
+    sizes = sided.groupBy("family").agg(blocks(F.col("apart")).alias("others"), blocks(~F.col("apart")).alias("near"))
+    turn = F.xxhash64("doc_id", F.lit("block"))
+    block = F.when(F.col("apart"), F.pmod(turn, "others")).otherwise(F.col("others") + F.pmod(turn, "near")).cast("int")
+    facing = F.when(F.col("apart"), F.col("others") + F.col("near")).otherwise(F.col("others"))
+    dealt = sided.join(sizes.select("*", each_part), ["family", "part"]).where("others > 0").withColumn("block", block).join(texts.select("doc_id", "text"), "doc_id")
+    pairs = dealt.select("family", "doc_id", "class_id", "text", "block", F.explode(F.sequence(F.lit(0), facing - 1)).alias("other")).select(
+        "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "class_id", "text")
+    return pairs.groupBy("family", "low", "high").applyInArrow(_block_links(rarity, similarity), "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = 0.8) -> DataFrame:
@@ -280,32 +301,20 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     content = ["content", "content2", "n_words"]
     sketches = saved(rows.where("n_words > 0 and doc_id is not null").groupBy(*content).agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")))
-    members = _shared(sketches.select("doc_id", F.explode("bands").alias("bucket"))).withColumn("settled", F.array().cast("array<int>"))
+    members = _shared(sketches.select("doc_id", F.explode("bands").alias("bucket")))
     candidates = saved(members.select("doc_id").distinct())
     # A candidate id takes some tens of bytes in a broadcast table; beyond the limit the texts are shuffled once.
     wanted = F.broadcast(candidates) if candidates.count() <= BROADCAST_IDS else candidates
     texts = saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     samples = saved(sketches.select("doc_id", "samples").join(wanted, "doc_id", "left_semi"))
-    pairs, groups, family = members.where("doc_id <> hub").select(*_pair("doc_id", "hub")), None, "hub"
-    while True:
-        found = saved(_links(pairs, samples, texts, rarity, similarity))
-        if groups is None:
-            groups = connected_groups(found)
-        elif not found.isEmpty():
-            groups = joined_groups(groups, found)
-        if members is None:
-            break
-        placed = members.drop("class_id").join(groups, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-        left = saved(placed.join(mixed.select("bucket"), "bucket"))
-        large = left.where(F.col("members") > SMALL_BUCKET)
-        pairs, members = _across(left.where(F.col("members") <= SMALL_BUCKET)), None
-        if not large.isEmpty():
-            split = _shared(_by_difference(large.select("doc_id", "class_id", "settled", F.col(family).alias("family")), samples))
-            big = saved(_still_large(split))
-            pairs = pairs.union(_across(split.where(F.col("members") <= SMALL_BUCKET))).union(
-                big.where("doc_id <> hub").select(*_pair("doc_id", "hub")))
-            members, family = None if big.isEmpty() else big, "bucket"
+    groups = connected_groups(saved(_links(members.where("doc_id <> hub").select(*_pair("doc_id", "hub")), samples, texts, rarity, similarity)))
+    placed = members.join(groups, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+    left = saved(placed.join(mixed.select("bucket"), "bucket"))
+    small, large = left.where(F.col("members") <= SMALL_BUCKET), left.where(F.col("members") > SMALL_BUCKET)
+    found = saved(_links(_across(small), samples, texts, rarity, similarity).union(_within_families(large, texts, rarity, similarity)))
+    if not found.isEmpty():
+        groups = joined_groups(groups, found)
     first = sketches.select(*content, F.col("doc_id").alias("first_id")).join(
         groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").withColumn("class_id", F.coalesce("class_id", "first_id"))
     classed = rows.select("doc_id", *content).join(first, content, "left").select(
