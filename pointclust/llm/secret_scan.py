@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointclust.llm.tables import WORD_GAP
-
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_STRING = r"[0-9a-f]{16,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: Tokens too short to be judged.
+SHORT_TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{2,19}(?![A-Za-z0-9+/_=-])"
 KINDS = ("assign", "access", "hex", "random")
 
 # Characters of tokens lie between "+" and "z".
@@ -39,17 +39,26 @@ def labelled_tokens(docs: DataFrame, text: str = "text", key: str = "doc_id", ma
     """(token, is_random) samples for training from about ``max_rows`` documents, those with the smallest key hashes.
 
     Random strings are digests of the keys written in the usual alphabets, so they are random by
-    construction. Ordinary samples are words of the texts without digits, alone and joined as in
-    identifiers and paths.
+    construction. Ordinary samples are all short tokens of the whole texts outside the written forms, and
+    words joined as in identifiers, dated file names and numbered paths, and ruled lines, so that these are known
+    even if the texts have none. Long tokens of the texts aren't used, as they may be the secrets in question.
     """
     share = min(1.0, max_rows / max(docs.count(), 1))
     drawn = docs.where(F.xxhash64(F.col(key)).bitwiseAND(F.lit((1 << 31) - 1)) < int(share * (1 << 31)))
     digest = F.sha2(F.concat(F.lit("sample "), F.coalesce(F.col(key).cast("string"), F.lit(""))), 256)
     random = F.array(digest, F.upper(digest), F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(digest)), "+/", "-_"))
-    words = F.filter(F.split(F.substring(text, 1, 2000), WORD_GAP), lambda w: w.rlike("^[A-Za-z]{3,}$"))
+    tokens = F.regexp_extract_all(F.regexp_replace(text, f"{ASSIGNMENT}|{ACCESS_KEY}|{HEX_STRING}", " "), F.lit(SHORT_TOKEN), F.lit(0))
+    words = F.filter("tokens", lambda w: w.rlike("^[A-Za-z]{3,}$"))
+    turn = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)).cast("int")
+    day = F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.col("turn") % 15_000), "yyyy-MM-dd")
+    word = lambda i: F.get("words", F.lit(i))
+    dated = F.array(F.concat_ws("-", word(0), word(1), day), F.concat_ws("_", word(2), F.translate(day, "-", ""), "turn"),
+                    F.concat(F.lit("/"), F.concat_ws("/", F.translate(day, "-", "/"), word(3), F.concat_ws("-", word(4), "turn"))))
+    rules = F.array(*[F.lit((a + b) * 10) for a in "+-/=_" for b in "+-/=_"])
     joined = F.array(*[F.array_join(F.slice("words", 1 + 3 * i, 3), sign) for i, sign in enumerate("_-/")],
                      F.array_join(F.transform(F.slice("words", 10, 3), F.initcap), ""))
-    ordinary = drawn.select(words.alias("words")).select(F.explode(F.concat(F.slice("words", 13, 20), joined)).alias("token"))
+    ordinary = drawn.select(tokens.alias("tokens"), turn.alias("turn")).select("tokens", "turn", words.alias("words")).select(
+        F.explode(F.concat(F.coalesce("tokens", F.array().cast("array<string>")), joined, dated, F.array(F.get(rules, F.col("turn") % 25)))).alias("token"))
     return drawn.select(F.explode(random).alias("token")).withColumn("is_random", F.lit(True)).union(
         ordinary.withColumn("is_random", F.lit(False)))
 
@@ -63,8 +72,8 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     codes = F.transform(F.split("token", ""), lambda c: F.ascii(c) - _FIRST)
     pairs = F.transform(F.arrays_zip(F.slice("codes", 1, F.size("codes") - 1).alias("a"), F.slice("codes", 2, F.size("codes")).alias("b")),
                         lambda p: p["a"] * _CODES + p["b"])
-    counted = (samples.where(F.length("token") > 1).select("is_random", codes.alias("codes"))
-               .select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").count().collect())
+    counted = (samples.where(F.length("token") > 1).groupBy("is_random", "token").count().select("is_random", "count", codes.alias("codes"))
+               .select("is_random", "count", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").agg(F.sum("count").alias("count")).collect())
     counts = {label: [0] * (_CODES * _CODES) for label in (True, False)}
     for r in counted:
         if 0 <= r["pair"] < _CODES * _CODES:
@@ -79,13 +88,13 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
 
 
 def _evidence(token: Column, model: SecretModel) -> Column:
-    """Sum of the ratios of a token's character pairs."""
+    """Sum of the ratios of a token's character pairs. A repeated character is no evidence: random strings have few."""
     ratios = F.split(F.lit(",".join(f"{r:.3f}" for r in model.ratios)), ",").cast("array<double>")
     start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
 
     def step(state: Column, character: Column) -> Column:
         code = F.ascii(character) - _FIRST
-        gain = F.when(state["last"] >= 0, F.get(ratios, state["last"] * _CODES + code)).otherwise(F.lit(0.0))
+        gain = F.when((state["last"] >= 0) & (state["last"] != code), F.get(ratios, state["last"] * _CODES + code)).otherwise(F.lit(0.0))
         return F.struct(code.alias("last"), (state["sum"] + gain).alias("sum"))
 
     return F.aggregate(F.split(token, ""), start, step, lambda state: state["sum"])
