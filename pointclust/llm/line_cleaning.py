@@ -17,10 +17,14 @@ from pointclust.llm.tables import GAP_CHARACTERS, WORD_GAP
 #: Phrases of notices and page furniture, in any case.
 BOILERPLATE = ("all rights reserved", "licensed under", "terms of use", "terms of service", "privacy policy", "cookie",
                "javascript", "click here", "sign up", "subscribe", "lorem ipsum")
-#: Three or more separators, as between the entries of a menu.
-NAVIGATION = r"^(?:[^|»•›]*+[|»•›]){3}"
+#: Separators as between the entries of a menu.
+SEPARATOR = "[|»•›]"
 #: Runs of signs that prose does not have.
 ODD_SIGNS = r"[#*$%&|<>!?=_~^]{2,}"
+#: Bold words in Markdown, whose signs are in order.
+BOLD = r"(\*\*|__)(?=\S)([^*_]+)(?<=\S)\1"
+#: A line fails by phrases, separators or runs of signs if it has one in at most so many characters.
+PHRASE_EVERY, SEPARATOR_EVERY, SIGNS_EVERY = 200, 50, 50
 
 
 def _has_notice(text: Column) -> Column:
@@ -31,10 +35,16 @@ def _has_notice(text: Column) -> Column:
 def _line_fails(line: Column) -> Column:
     """Boilerplate, navigation, three or more runs of signs, or over 200 characters without a punctuation mark.
 
+    The first three are measured against the line's length, as a paragraph or a whole article may be one line.
     The columns notice and signs tell whether the whole text has any of these, so most lines need no search.
     """
-    signs = F.col("signs") & ((F.regexp_count(line, F.lit(ODD_SIGNS)) >= 3) | line.rlike(NAVIGATION))
-    return (F.col("notice") & _has_notice(line)) | signs | ((F.length(line) > 200) & ~line.rlike("[.,;:!?。，]"))
+    least = lambda every: F.greatest(F.lit(3), F.length(line) / every)
+    odd = (F.regexp_count(line, F.lit(ODD_SIGNS)) >= least(SIGNS_EVERY)) & (
+        F.regexp_count(F.regexp_replace(line, BOLD, "$2"), F.lit(ODD_SIGNS)) >= least(SIGNS_EVERY))
+    signs = F.col("signs") & (odd | (F.regexp_count(line, F.lit(SEPARATOR)) >= least(SEPARATOR_EVERY)))
+    phrases = F.regexp_count(F.lower(line), F.lit("|".join(BOILERPLATE)))
+    notice = F.col("notice") & _has_notice(line) & ((F.length(line) <= PHRASE_EVERY) | (phrases * PHRASE_EVERY >= F.length(line)))
+    return notice | signs | ((F.length(line) > 200) & ~line.rlike("[.,;:!?。，]"))
 
 
 def clean_lines(docs: DataFrame, text: str = "text", into: str = "clean_text", least_share: float = 0.5) -> DataFrame:
@@ -44,7 +54,7 @@ def clean_lines(docs: DataFrame, text: str = "text", into: str = "clean_text", l
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     row = F.struct(*[docs[c] for c in docs.columns if c not in (into, "enough_left")]).alias("row")
-    known = docs.select(row, whole.alias("whole"), _has_notice(whole).alias("notice"), whole.rlike(ODD_SIGNS + "|[|»•›]").alias("signs"))
+    known = docs.select(row, whole.alias("whole"), _has_notice(whole).alias("notice"), whole.rlike(f"{ODD_SIGNS}|{SEPARATOR}").alias("signs"))
     kept = F.array_join(F.filter(F.split("whole", "\n", -1), lambda line: ~_line_fails(line)), "\n")
     cleaned = known.select("row", F.length("whole").alias("before"), kept.alias(into))
     return cleaned.select("row.*", into, (F.length(into) >= F.col("before") * least_share).alias("enough_left"))
