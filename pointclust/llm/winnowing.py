@@ -1,6 +1,8 @@
 """Document fingerprints by winnowing, with column expressions only.
 
-A text's pieces are its words, long ones cut every ``PIECE`` characters. Every run of ``GRAM`` pieces is hashed,
+A text's pieces are its words, long ones cut every ``PIECE`` characters. Where no white space shows where words
+begin, in scripts written without it and in strings of over ``LONGEST_WORD`` characters, every character is a piece,
+so that a shared passage has the same pieces wherever it stands. Every run of ``GRAM`` pieces is hashed,
 and in every window of ``WINDOW`` neighbouring hashes the smallest is selected, the rightmost if several
 are. Any passage of ``GRAM + WINDOW - 1`` pieces that two texts share therefore gives both a common
 hash, at a known position.
@@ -12,7 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE, GRAM, WINDOW = 8, 5, 8
+LONGEST_WORD = 40
 _LAST = (1 << 31) - 1
+_GAP = r"\x20\x09-\x0D"
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+
+
+def _pieces(text: Column) -> Column:
+    cut = lambda t: F.regexp_extract_all(t, F.lit(rf"[^{_GAP}]{{1,{PIECE}}}"), F.lit(0))
+    strings = F.regexp_extract_all(text, F.lit(f"[{_UNSPACED}]|[^{_GAP}{_UNSPACED}]+"), F.lit(0))
+    each = F.transform(strings, lambda s: F.when(F.length(s) <= PIECE, F.array(s)).when(F.length(s) > LONGEST_WORD, F.split(s, "")).otherwise(cut(s)))
+    return F.when(text.rlike(f"[{_UNSPACED}]|[^{_GAP}]{{{LONGEST_WORD + 1}}}"), F.flatten(each)).otherwise(cut(text))
 
 
 def with_fingerprints(df: DataFrame, **texts: str) -> DataFrame:
@@ -23,8 +35,7 @@ def with_fingerprints(df: DataFrame, **texts: str) -> DataFrame:
     empty texts, and those of white space alone, have an empty array. Columns of the new names are replaced.
     """
     kept = [c for c in df.columns if c not in texts]
-    pieces = {into: F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]{1,%d}" % PIECE), F.lit(0))
-              for into, text in texts.items()}
+    pieces = {into: _pieces(F.coalesce(F.col(text), F.lit(""))) for into, text in texts.items()}
     df = df.select(*kept, *[p.alias(into) for into, p in pieces.items()])
 
     def runs(into: str) -> Column:
