@@ -82,12 +82,15 @@ def train_languages(docs: DataFrame, text: str = "text", language: str = "lang",
     """
     known = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     counts = {r[language]: r["n"] for r in known.groupBy(language).agg(F.count("*").alias("n")).collect()}
-    part = letters // texts * 8
     chance = F.lit(0)
     for name, n in counts.items():
         chance = F.when(F.col(language) == name, F.lit(int(min(1.0, texts / n) * (1 << 31)))).otherwise(chance)
     drawn = known.where(F.xxhash64(F.col(key)).bitwiseAND(F.lit((1 << 31) - 1)) <= chance)
-    rows = drawn.select(F.col(language).alias("lang"), F.xxhash64(F.col(key)).alias("turn"), F.substring(text, 1, part).alias("text")).collect()
+    part = F.lit(0)
+    for r in drawn.groupBy(language).agg(F.count("*").alias("n")).collect():
+        part = F.when(F.col(language) == r[language], F.lit(max(1, letters // r["n"]))).otherwise(part)
+    plain = F.regexp_replace(text, r"[\x00-\x40\x5B-\x60\x7B-\x7F]+", " ")  # gaps are one letter each, so no part is cut short by them
+    rows = drawn.select(F.col(language).alias("lang"), F.xxhash64(F.col(key)).alias("turn"), F.substring(plain, F.lit(1), part).alias("text")).collect()
     samples: dict[str, np.ndarray] = {}
     for name in sorted(counts):
         own = sorted((r["turn"], r["text"]) for r in rows if r["lang"] == name)
