@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointclust.llm import language, line_cleaning, near_duplicates, packing, secret_scan, source_mix, toxicity, url_rules
+from pointclust.llm import (language, line_cleaning, near_duplicates, packing, repeated_lines, secret_scan, source_mix, toxicity,
+                            url_rules, vector_codes)
 from pointclust.llm.tables import documents, kept_for_training
 from pointclust.sources.tables import read_shared
 
@@ -83,3 +84,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = documents(spark, folder).select("doc_id", (~kept_for_training(F.col("doc_id"))).alias("held_out"),
                                              toxicity.toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document has and loses because an earlier document has them too, and a digest of the rest."""
+    docs = documents(spark, folder).select("doc_id", "text", F.size(repeated_lines.lines_of(F.col("text"))).cast("long").alias("n_lines"))
+    return repeated_lines.without_repeated_lines(docs).select(
+        "doc_id", "n_lines", F.col("dropped_lines").alias("n_dropped"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's four-byte code, what it loses, and what all embeddings with its label lose."""
+    codes, books = vector_codes.compress_vectors(read_shared(spark, folder, "embeddings"))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
