@@ -12,14 +12,22 @@ KNOWN_ROLES = ("Teacher", "Girl", "Boy")
 LEGEND_LOW, LEGEND_TWO, LEGEND_HIGH = "Teachers", "Girls", "Boys"
 
 
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
+def trimmed(c: Column) -> Column:
+    """The text without white space at its ends, tabs and line breaks included."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
 def norm_site(c: Column) -> Column:
     """Site code trimmed and upper-cased, the form sites are matched in."""
-    return F.upper(F.trim(c))
+    return F.upper(trimmed(c))
 
 
 def known_role(c: Column) -> Column:
     """'Teacher', 'Girl' or 'Boy' whatever the case and surrounding space; NULL otherwise."""
-    t = F.lower(F.trim(c))
+    t = F.lower(trimmed(c))
     expr = F.lit(None).cast("string")
     for role in reversed(KNOWN_ROLES):
         expr = F.when(t == role.lower(), F.lit(role)).otherwise(expr)
@@ -41,7 +49,7 @@ def default_legend(clust_id: Column) -> Column:
 
 def title_case_role(c: Column) -> Column:
     """Role cell with its first letter upper case and the rest lower; NULL when empty."""
-    t = F.trim(c)
+    t = trimmed(c)
     return F.when(t.isNull() | (t == ""), F.lit(None).cast("string")).otherwise(
         F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
     )

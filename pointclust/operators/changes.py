@@ -32,19 +32,10 @@ def first_deliveries(point_changes: DataFrame) -> DataFrame:
     return out
 
 
-def arrival_rank() -> list:
-    """Struct fields that make the first delivery of a change the largest: earlier arrival,
-    then smaller delivery_id, wins among deliveries of one change_id."""
-    return [(-F.unix_micros(F.col("arrived_at").cast("timestamp"))).alias("_arr"),
-            (-F.col("delivery_id")).alias("_dlv")]
-
-
 def latest_change_per_point(point_changes: DataFrame) -> DataFrame:
-    """point_id and its deciding change: the largest (changed_at, change_id), taken from that
-    change's first delivery. One aggregate, no separate pass over redeliveries."""
-    last = point_changes.groupBy("point_id").agg(F.max(F.struct(
-        "changed_at", "change_id", *arrival_rank(), F.lower(F.trim(F.col("op"))).alias("op"),
-        "site_code", "person_role", "x_val", "y_val")).alias("_c"))
+    """point_id and its deciding change: of all changes as first delivered, the largest (changed_at, change_id)."""
+    last = first_deliveries(point_changes).groupBy("point_id").agg(F.max(F.struct(
+        "changed_at", "change_id", "op", "site_code", "person_role", "x_val", "y_val")).alias("_c"))
     return last.select("point_id", *[F.col(f"_c.{c}").alias(c) for c in
                                       ["changed_at", "change_id", "op", "site_code", "person_role", "x_val", "y_val"]])
 

@@ -36,11 +36,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY arrived_at, d
 WHERE rn = 1"""
 
 # Deciding change per point: latest changed_at, ties to the larger change_id.
-_LATEST = """latest AS (
+LATEST_CHANGES = """firsts AS (
     SELECT * FROM (SELECT *, lower(trim(op)) AS op_n,
-                          row_number() OVER (PARTITION BY point_id
-                                             ORDER BY changed_at DESC, change_id DESC, arrived_at, delivery_id) AS rn
-                   FROM point_changes) WHERE rn = 1),
+                          row_number() OVER (PARTITION BY change_id ORDER BY arrived_at, delivery_id) AS delivery_no
+                   FROM point_changes) WHERE delivery_no = 1),
+latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                   FROM firsts) WHERE rn = 1)"""
+_LATEST = LATEST_CHANGES + """,
 base AS (SELECT DISTINCT point_id, site_code, person_role, x_val, y_val FROM survey_points)"""
 
 MERGED_POINTS_SQL = f"""WITH {_LATEST}

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointclust.functions.schemas import ddl
 from pointclust.functions.text import norm_site
 from pointclust.operators.labels import usable_labelled
 from pointclust.operators.points import prepare_points
@@ -18,7 +17,7 @@ from pointclust.plans.inputs import labelled, survey, table
 from pointclust.plans.jobs import kmeans_random_start
 from pointclust.session import fresh_folder
 from pointclust.sources.samples import SAMPLE_SEGMENTS, sample_dataset
-from pointclust.sources.sinks import read_latest_snapshot, write_snapshot
+from pointclust.sources.sinks import replace_folder
 from pointclust.plans.sql_parts import LABELLED
 from pointclust.operators.joins import broadcast_if_small
 
@@ -49,20 +48,18 @@ def site_legend_series(spark: SparkSession, folder: str, scheme: str = "manual_2
 
 def export_labelled_points(spark: SparkSession, folder: str, scheme: str = "manual_2025",
                            out_dir: str | None = None) -> DataFrame:
-    """Write the scheme's labelled rows split by site as a new snapshot; count rows per site."""
+    """Write the scheme's labelled rows to <out_dir>/<scheme>, one subfolder per site, in place of an earlier export."""
     root = out_dir or fresh_folder(spark, "exports")
-    target = f"{root.rstrip('/')}/{scheme}"
     rows = _scheme_rows(spark, folder, scheme, site=True).select(
         "pk_col", "x_val", "y_val", "clust_id", norm_site(F.col("site_code")).alias("site_code"))
-    snapshot = time.strftime("s%Y%m%dT%H%M%S", time.gmtime()) + "_" + uuid.uuid4().hex[:8]
-    write_snapshot(rows, target, ["site_code"], snapshot)
-    back = read_latest_snapshot(spark, target)
-    return back.groupBy("site_code").agg(F.count(F.lit(1)).alias("n_rows"))
+    replace_folder(rows, f"{root.rstrip('/')}/{scheme}", ["site_code"])
+    return read_export(spark, root, scheme).groupBy("site_code").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def read_export(spark: SparkSession, out_dir: str, scheme: str) -> DataFrame:
-    """The rows of the newest export of a scheme."""
-    return read_latest_snapshot(spark, f"{out_dir.rstrip('/')}/{scheme}")
+    """The rows of a scheme's export."""
+    columns = ddl("pk_col long, x_val double, y_val double, clust_id int, site_code string")
+    return spark.read.schema(columns).parquet(f"{out_dir.rstrip('/')}/{scheme}")
 
 
 def demo_sample_to_report(spark: SparkSession, folder: str, k: int = 3, seed: int = 42) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +15,13 @@ from pointclust.functions.schemas import ddl
 from pointclust.functions.text import norm_site
 from pointclust.operators import changes as ch
 from pointclust.operators.kmeans import PassState, SharedScan, _usable, run_kmeans
-from pointclust.operators.points import prepare_points, survey_points, validate_keys
+from pointclust.operators.points import prepare_points, survey_points
 from pointclust.operators.silhouette import scored_rows, silhouette_samples, silhouette_score
 from pointclust.plans.inputs import centre_set_rows, shared, survey, table, usable_points
 from pointclust.plans.changes import MERGED_POINTS_SQL
 from pointclust.plans.sql_parts import unit_hash_sql
 from pointclust.plans.jobs import LABELLED_COLUMNS, cluster_and_score, cluster_table, kmeans_random_start
-from pointclust.session import fresh_folder
+from pointclust.session import fresh_folder, table_path
 from pointclust.sources.sinks import read_target, store_current, write_new
 from pointclust.operators.joins import broadcast_if_small
 
@@ -29,9 +31,13 @@ def _labelled_rows(run) -> DataFrame:
 
 
 def _finish(run, df: DataFrame) -> DataFrame:
-    """Release the persisted points; the returned plan recomputes from the source if needed."""
-    run.release()
-    return df
+    """Store the result while the run's points are persisted, then release them."""
+    out = fresh_folder(df.sparkSession, "labels")
+    try:
+        write_new(df, out)
+    finally:
+        run.release()
+    return read_target(df.sparkSession, out)
 
 
 # -- runs from an analyst's start centres --------------------------------------------------
@@ -95,10 +101,8 @@ def cluster_and_score_points(spark: SparkSession, folder: str, k: int = 3, seed:
     return literal_table(spark, rows, ddl("k long, silhouette double"))
 
 
-def _shared_kmeans(spark, folder, table_name, pk, x, y, k, seed, dedupe="none", validate=False):
+def _shared_kmeans(spark, folder, table_name, pk, x, y, k, seed, dedupe="none"):
     pts = prepare_points(shared(spark, folder, table_name), pk, x, y, dedupe=dedupe)
-    if validate:
-        validate_keys(pts)
     run = kmeans_random_start(pts, k, seed)
     return _finish(run, _labelled_rows(run))
 
@@ -116,9 +120,24 @@ def kmeans_part_size_price(spark: SparkSession, folder: str, k: int = 3, seed: i
 
 
 def kmeans_events_value_user(spark: SparkSession, folder: str, k: int = 3, seed: int = 42) -> DataFrame:
-    """events may repeat an event_id: identical repeats count once, conflicting ones raise."""
-    return _shared_kmeans(spark, folder, "events", "event_id", "value", "user_id", k, seed,
-                          dedupe="exact", validate=True)
+    """events may repeat an event_id: identical repeats count once, differing ones are points of their own."""
+    return _shared_kmeans(spark, folder, "events", "event_id", "value", "user_id", k, seed, dedupe="exact")
+
+
+def cluster_table_outcome(spark: SparkSession, folder: str, out_dir: str | None = None, seed: int = 42,
+                          calls: Sequence[tuple[str, int]] = (("points_k3", 3), ("points_k4", 4), ("POINTS_K3", 5))) -> DataFrame:
+    """Cluster the survey points into each named table in turn, and say for each call whether it wrote the table.
+
+    Names differ by more than case. A call whose table exists computes nothing and reports that table's figures.
+    """
+    root = out_dir or fresh_folder(spark, "named_tables")
+    rows = []
+    for number, (name, k) in enumerate(calls, 1):
+        target = table_path(root, name)
+        written = cluster_table(spark, survey(spark, folder), "point_id", "x_val", "y_val", target, k, seed, dedupe="key", validate=False)
+        size = read_target(spark, target).agg(F.count("*"), F.count_distinct("clust_id")).first()
+        rows.append((number, name, k, written, None if written else f"{name} already exists", *size))
+    return literal_table(spark, rows, ddl("call_no int, target_name string, k int, written boolean, message string, n_points long, n_clusters long"))
 
 
 def kmeans_per_site(spark: SparkSession, folder: str, seed: int = 42, out_dir: str | None = None,

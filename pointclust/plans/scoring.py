@@ -6,16 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointclust.functions.geometry import usable_xy
-from pointclust.functions.text import known_role
+from pointclust.functions.text import known_role, norm_site
 from pointclust.operators import silhouette as sil
 from pointclust.operators.labels import usable_labelled
 from pointclust.plans.inputs import labelled, shared, table, usable_points
+from pointclust.session import fresh_folder
+from pointclust.sources.sinks import read_target, write_new
 from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS, unit_hash_sql
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table of their own: a score reads them several times."""
+    out = fresh_folder(rows.sparkSession, "scored")
+    write_new(rows, out)
+    return read_target(rows.sparkSession, out)
+
+
 def _scheme_scored(spark, folder):
     rows = usable_labelled(labelled(spark, folder))
-    return rows.select("scheme", "pk_col", F.col("clust_id").alias("label"), "x_val", "y_val")
+    return _stored(rows.select("scheme", "pk_col", F.col("clust_id").alias("label"), "x_val", "y_val"))
 
 
 def _scheme_k(spark, folder) -> DataFrame:
@@ -77,6 +86,26 @@ def silhouette_sampled_estimate(spark: SparkSession, folder: str, fraction: floa
                       F.coalesce(F.col("n_scored"), F.lit(0)).cast("long").alias("n_scored"))
 
 
+def silhouette_by_site_for_run(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each labelling fits the people of each site.
+
+    ``silhouette`` averages the scores that a site's people have within the whole labelling, so weighted by
+    ``n_points`` the sites add up to its overall score. ``silhouette_within`` measures them against people of their own site
+    only; these pairs are a small part of all.
+    """
+    rows = usable_labelled(labelled(spark, folder, site=True))
+    rows = _stored(rows.select("scheme", norm_site(F.col("site_code")).alias("site_code"), "pk_col", F.col("clust_id").alias("label"), "x_val", "y_val"))
+    overall = sil.silhouette_samples(rows, ["scheme"]).select("scheme", "pk_col", "s")
+    by_site = rows.select("scheme", "site_code", "pk_col", "label").join(overall, ["scheme", "pk_col"]).groupBy("scheme", "site_code").agg(
+        F.count("*").alias("n_points"), F.count_distinct("label").alias("k"), F.avg("s").alias("silhouette"))
+    # A site without a code is a site too; scores are grouped by a code that is never NULL.
+    within = sil.silhouette_samples(rows.fillna("", ["site_code"]), ["scheme", "site_code"]).groupBy("scheme", "site_code").agg(
+        F.avg("s").alias("silhouette_within"))
+    found = by_site.withColumn("_site", F.coalesce("site_code", F.lit(""))).join(
+        within.withColumnRenamed("site_code", "_site"), ["scheme", "_site"], "left")
+    return found.select("scheme", "site_code", "n_points", "k", "silhouette", "silhouette_within")
+
+
 def silhouette_by_role_per_site(spark: SparkSession, folder: str) -> DataFrame:
     pts = usable_points(spark, folder, with_site=True, with_role=True)
     rows = pts.select("site_code", "pk_col", known_role(F.col("person_role")).alias("label"),
@@ -171,3 +200,21 @@ CUSTOMER_SEGMENT_SILHOUETTE_SQL = _table_silhouette_sql(
 EMBEDDING_LABEL_SILHOUETTE_SQL = _table_silhouette_sql(
     "SELECT vec_id AS pk_col, label, CAST(embedding[1] AS DOUBLE) AS x_val, "
     "CAST(embedding[2] AS DOUBLE) AS y_val FROM embeddings")
+
+# Score of each site's people within the whole labelling and within their site.
+SILHOUETTE_BY_SITE_SQL = f"""WITH {LABELLED},
+sited AS (SELECT scheme, pk_col, clust_id, x_val, y_val, upper(trim(site_code)) AS site FROM scored),
+pair AS (
+    SELECT a.scheme, a.site, a.pk_col, a.clust_id, b.clust_id AS other,
+           avg(sqrt((a.x_val - b.x_val) ** 2 + (a.y_val - b.y_val) ** 2)) AS d,
+           avg(sqrt((a.x_val - b.x_val) ** 2 + (a.y_val - b.y_val) ** 2)) FILTER (WHERE a.site = b.site) AS own_d
+    FROM sited a JOIN sited b ON a.scheme = b.scheme GROUP BY ALL),
+per AS (
+    SELECT scheme, site, pk_col, clust_id,
+           max(d) FILTER (WHERE other = clust_id) AS a, min(d) FILTER (WHERE other <> clust_id) AS b,
+           max(own_d) FILTER (WHERE other = clust_id) AS own_a, min(own_d) FILTER (WHERE other <> clust_id) AS own_b
+    FROM pair GROUP BY ALL)
+SELECT scheme, site AS site_code, count(*) AS n_points, count(DISTINCT clust_id) AS k,
+       avg(CASE WHEN a = 0 AND b = 0 THEN 0 ELSE (b - a) / greatest(a, b) END) AS silhouette,
+       avg(CASE WHEN own_a = 0 AND own_b = 0 THEN 0 WHEN own_b IS NOT NULL THEN (own_b - own_a) / greatest(own_a, own_b) END) AS silhouette_within
+FROM per GROUP BY scheme, site"""

@@ -92,5 +92,44 @@ def store_current(df: DataFrame, folder: str) -> DataFrame:
     return read_latest_snapshot(df.sparkSession, folder)
 
 
+def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+    """Store tables under root as its next version, all or none, and return the folder that holds them.
+
+    A version counts once it is recorded, by one row in one file, after all its tables are written. A run that
+    stops before leaves the last version in force. Earlier versions stay, so jobs that read them can finish.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for name, rows in tables.items():
+        write_new(rows, f"{root}/versions/{version}/{name}.parquet")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{root}/published")
+    return f"{root}/versions/{version}"
+
+
+def published_tables(spark: SparkSession, root: str) -> str | None:
+    """The folder of the version in force, with a ``<name>.parquet`` for each table; None before the first."""
+    if not path_exists(spark, f"{root}/published"):
+        return None
+    return f"{root}/versions/{spark.read.parquet(f'{root}/published').agg(F.max('version')).first()[0]}"
+
+
+def replace_folder(df: DataFrame, folder: str, partition_by: list[str]) -> None:
+    """Make the rows the whole content of a folder.
+
+    They are written beside it first. Then what the folder held moves to a neighbour whose name starts with
+    '_replaced', which Spark's readers skip, and the new files take its place. Nothing is deleted.
+    """
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    stamp = uuid.uuid4().hex
+    new, old = f"{parent}/_new-{name}-{stamp}", f"{parent}/_replaced-{name}-{stamp}"
+    df.write.partitionBy(*partition_by).parquet(new)
+    context = df.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(path(folder)) and not files.rename(path(folder), path(old)):
+        raise OSError(f"{folder} cannot be moved aside; the new rows are in {new}")
+    if not files.rename(path(new), path(folder)):
+        raise OSError(f"{folder} cannot be replaced; the new rows are in {new}")
+
+
 def written_flag(spark: SparkSession, written: bool) -> DataFrame:
     return spark.range(1).select(F.lit(bool(written)).alias("written"))

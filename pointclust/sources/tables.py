@@ -7,11 +7,16 @@ and fails instead of silently coercing or filling missing columns with NULLs.
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import re
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: The id that Spark gives to all files of one write.
+WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 
 class SchemaMismatchError(ValueError):
     """The stored columns or types differ from the declared schema."""
@@ -118,22 +123,22 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet with a declared schema; raise SchemaMismatchError if the files differ.
+    """Read Parquet with a declared schema; raise SchemaMismatchError if a file has other columns or types.
 
-    The schemas of all files are merged, in tasks, so one file with another type or a further column is
-    found. A column that only some of the files lack is not: it reads as NULL there.
+    Spark reads a column that a file lacks as NULL, so files are looked at one by one. Files of one write carry its id
+    in their names and have the same columns; one of them is enough.
     """
-    try:
-        stored = spark.read.option("mergeSchema", True).parquet(path).schema
-    except (PySparkException, Py4JJavaError) as exc:
-        if "CANNOT_MERGE" not in str(exc):
-            raise
-        raise SchemaMismatchError(f"{path}: files differ in the type of a column") from exc
-    if _shape(stored) != _shape(schema):
-        raise SchemaMismatchError(
-            f"{path}: stored columns {_shape(stored)} differ from declared {_shape(schema)}"
-        )
-    return spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(path)
+    one_of_each_write = {(WRITE_ID.search(f.rsplit("/", 1)[-1]) or [f])[0]: f for f in table.inputFiles()}
+
+    def check(file: str) -> None:
+        stored = spark.read.parquet(unquote(file)).schema
+        if _shape(stored) != _shape(schema):
+            raise SchemaMismatchError(f"{file}: stored columns {_shape(stored)} differ from declared {_shape(schema)}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(check, one_of_each_write.values()))
+    return table
 
 
 def read_project_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

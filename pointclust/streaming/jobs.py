@@ -10,107 +10,73 @@ never arrival order, so a late change can never override a newer one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pointclust.functions.geometry import nearest_centre, usable_xy
 from pointclust.functions.schemas import ddl
 from pointclust.functions.text import norm_site
-from pointclust.operators.changes import PAYLOAD, apply_changes, arrival_rank, base_points
+from pointclust.operators.changes import base_points, merge_point_changes
 from pointclust.operators.kmeans import _usable
+from pointclust.plans.changes import LATEST_CHANGES
 from pointclust.plans.inputs import centre_set_rows, survey
 from pointclust.session import fresh_folder
 from pointclust.sources.sinks import path_exists
 from pointclust.streaming.feeds import change_stream, run_available
 
-LATEST_FIELDS = ["changed_at", "change_id", "_arr", "_dlv", "op", "site_code", "person_role", "x_val", "y_val"]
-
-
 def _folders(spark, out_dir, purpose):
     root = out_dir or fresh_folder(spark, purpose)
     return root, f"{root}/checkpoint", f"{root}/table"
 
 
-# -- current points ------------------------------------------------------------------------
-
-def stream_current_points(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each point's deciding change as the feed arrives; current points = base + changes.
-
-    The stateful aggregate keeps max(changed_at, change_id) per point_id; in update mode every
-    micro-batch appends the new latest change of each point it touched to the changes table.
-    The current points are the survey rows with the latest change per point applied.
-    """
-    root, ckpt, tbl = _folders(spark, out_dir, "stream_current_points")
-    ch = change_stream(spark, folder)
-    latest = ch.groupBy("point_id").agg(F.max(F.struct(
-        "changed_at", "change_id", *arrival_rank(), F.lower(F.trim(F.col("op"))).alias("op"),
-        "site_code", "person_role", "x_val", "y_val")).alias("_c"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("point_id", "_c.*").withColumn("batch_id", F.lit(batch_id))
-         .write.mode("append").partitionBy("batch_id").parquet(tbl))
-
-    run_available(latest.writeStream.outputMode("update").foreachBatch(sink), ckpt)
-    return current_points_view(spark, folder, tbl)
-
-
-def current_points_view(spark: SparkSession, folder: str, changes_table: str) -> DataFrame:
-    """Survey points with the latest stored change of each point applied."""
-    base = base_points(survey(spark, folder))
-    if not path_exists(spark, changes_table):
-        return apply_changes(base, spark.createDataFrame([], "point_id long, op string, changed_at timestamp_ntz, "
-                                                             "site_code string, person_role string, x_val double, y_val double"))
-    rows = spark.read.parquet(changes_table)
-    last = rows.groupBy("point_id").agg(F.max(F.struct(*LATEST_FIELDS)).alias("_c")).select("point_id", "_c.*")
-    return apply_changes(base, last)
-
-
 # -- first deliveries ----------------------------------------------------------------------
 
-def first_delivery_stream(changes: DataFrame) -> DataFrame:
-    """Each change as its first delivery (earliest arrival, then smallest delivery_id), for update mode.
-
-    A change delivered again in a later micro-batch comes out again with the same values, so readers
-    of what is stored take distinct rows.
-    """
-    first = changes.groupBy("change_id").agg(F.min(F.struct("arrived_at", "delivery_id", *PAYLOAD)).alias("_f"))
+def _first_of_each_change(deliveries: DataFrame) -> DataFrame:
+    rest = [c for c in deliveries.columns if c not in ("change_id", "arrived_at", "delivery_id")]
+    first = deliveries.groupBy("change_id").agg(F.min(F.struct("arrived_at", "delivery_id", *rest)).alias("_f"))
     return first.select("change_id", "_f.*")
 
 
-def _stored_updates(spark: SparkSession, rows: DataFrame, schema: T.StructType, ckpt: str, tbl: str) -> DataFrame:
-    """Append what each micro-batch finds to the table; its distinct rows once all input is read."""
+def first_results(deliveries: DataFrame, ckpt: str, tbl: str) -> DataFrame:
+    """What each change's first delivery (earliest arrival, then smallest delivery_id) gave, from a stream of deliveries.
+
+    Every micro-batch appends its rows to the table, one per change, also those that say "nothing to report": a
+    delivery that is read late but arrived first must be able to replace what a later one gave. Readers take
+    the first per change, so neither the order of reading nor a repeated micro-batch matters, and the stream itself
+    needs no state.
+    """
+    spark = deliveries.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(tbl)
+        _first_of_each_change(batch).write.mode("append").parquet(tbl)
 
-    run_available(rows.writeStream.outputMode("update").foreachBatch(sink), ckpt)
+    run_available(deliveries.writeStream.foreachBatch(sink), ckpt)
     if not path_exists(spark, tbl):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(tbl).distinct()
+        return _first_of_each_change(spark.createDataFrame([], deliveries.schema))
+    return _first_of_each_change(spark.read.schema(deliveries.schema).parquet(tbl))
 
 
-# -- late changes --------------------------------------------------------------------------
+# -- current points ------------------------------------------------------------------------
+
+def stream_current_points(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Survey points with every change that has arrived so far applied; the feed's changes are kept in a table."""
+    _root, ckpt, tbl = _folders(spark, out_dir, "stream_current_points")
+    changes = first_results(change_stream(spark, folder), ckpt, tbl)
+    return merge_point_changes(survey(spark, folder), changes)
 
-_LATE_OUT = ddl(
-    "change_id long, point_id long, site_code string, changed_at timestamp_ntz, arrived_at timestamp_ntz, "
-    "lag_seconds double")
 
+# -- late changes --------------------------------------------------------------------------
 
 def stream_late_changes(spark: SparkSession, folder: str, lag_hours: float = 1.0,
                         out_dir: str | None = None) -> DataFrame:
-    """Late first deliveries, written to a side table as they are found.
-
-    Feeds arrive in arrival order, so a change's first delivery is in the first micro-batch that
-    holds the change, and redeliveries never change whether it is late.
-    """
-    root, ckpt, tbl = _folders(spark, out_dir, "stream_late_changes")
-    first = first_delivery_stream(change_stream(spark, folder))
+    """Changes whose first delivery came late; each delivery is judged, and its lag stored, as it is read."""
+    _root, ckpt, tbl = _folders(spark, out_dir, "stream_late_changes")
     lag = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("arrived_at"))
-    late = first.where(lag > F.lit(int(lag_hours * 3_600_000_000))).select(
-        "change_id", "point_id", norm_site(F.col("site_code")).alias("site_code"), "changed_at", "arrived_at",
-        (lag / F.lit(1e6)).alias("lag_seconds"))
-    return _stored_updates(spark, late, _LATE_OUT, ckpt, tbl)
+    judged = change_stream(spark, folder).select(
+        "change_id", "arrived_at", "delivery_id", "point_id", norm_site(F.col("site_code")).alias("site_code"), "changed_at",
+        (lag / F.lit(1e6)).alias("lag_seconds"), (lag > F.lit(int(lag_hours * 3_600_000_000))).alias("late"))
+    return first_results(judged, ckpt, tbl).where("late").select(
+        "change_id", "point_id", "site_code", "changed_at", "arrived_at", "lag_seconds")
 
 
 # -- hourly counts -------------------------------------------------------------------------
@@ -149,67 +115,84 @@ def stream_site_hourly_changes(spark: SparkSession, folder: str, out_dir: str |
 def stream_assign_new_points(spark: SparkSession, folder: str, set_name: str = "start_k3",
                              out_dir: str | None = None) -> DataFrame:
     """Nearest start centre of every upsert with usable coordinates, one row per change."""
-    root, ckpt, tbl = _folders(spark, out_dir, "stream_assign")
-    centres = _usable(centre_set_rows(spark, folder, set_name))
-    ch = first_delivery_stream(change_stream(spark, folder))
-    ups = ch.where((F.lower(F.trim(F.col("op"))) == "upsert") & usable_xy(F.col("x_val"), F.col("y_val")))
-    near = nearest_centre(F.col("x_val"), F.col("y_val"), centres)
-    out = ups.select("change_id", "point_id", near["clust_id"].alias("clust_id"), near["dist"].alias("dist"))
-    if not centres:
-        out = out.where(F.lit(False))
-    return _stored_updates(spark, out, ddl("change_id long, point_id long, clust_id int, dist double"), ckpt, tbl)
+    _root, ckpt, tbl = _folders(spark, out_dir, "stream_assign")
+    near = _nearest_usable(_usable(centre_set_rows(spark, folder, set_name)))
+    labelled = change_stream(spark, folder).select(
+        "change_id", "arrived_at", "delivery_id", "point_id", F.when(_op() == "upsert", near).alias("near"))
+    return first_results(labelled, ckpt, tbl).where("near is not null").select("change_id", "point_id", "near.clust_id", "near.dist")
+
+
+def _op() -> Column:
+    return F.lower(F.trim(F.col("op")))
+
+
+def _nearest_usable(centres: list[tuple[int, float, float]]) -> Column:
+    """(dist, clust_id) of a row's nearest centre; NULL without usable coordinates or centres."""
+    return F.when(usable_xy(F.col("x_val"), F.col("y_val")), nearest_centre(F.col("x_val"), F.col("y_val"), centres))
 
 
 # -- live cluster sizes --------------------------------------------------------------------
 
-_LABELS = ddl("point_id long, clust_id int, batch_id long")
-_DELTAS = ddl("clust_id int, delta long, batch_id long")
+#: Parts by hash of the point that the stored clusters are kept in; a micro-batch reads those that it touches.
+PARTS = 64
+_CHANGED = ddl("change_id long, arrived_at timestamp_ntz, delivery_id long, point_id long, changed_at timestamp_ntz, "
+               "clust_id int, batch_id long, part int")
+
+
+def _cluster_of_points(changed: DataFrame) -> DataFrame:
+    """(point_id, clust_id) after the given deliveries: the latest change of each point, as first delivered, decides."""
+    latest = F.max(F.struct("changed_at", "change_id", "clust_id")).alias("_c")
+    return _first_of_each_change(changed).groupBy("point_id").agg(latest).select("point_id", "_c.clust_id")
 
 
 def stream_cluster_sizes(spark: SparkSession, folder: str, set_name: str = "start_k3",
                          out_dir: str | None = None) -> DataFrame:
     """Points per nearest start centre, kept as the feed arrives.
 
-    The survey points are labelled once and stored as (point, cluster). A streaming aggregate keeps each
-    changed point's deciding change. Every micro-batch stores the new clusters of the points it touched and
-    how they change the sizes: -1 for a point's old cluster, +1 for its new one. Sizes are the
-    sums of these changes, the survey's counts being the first. A repeated micro-batch stores equal rows,
-    which count once.
+    The survey points are labelled once and stored as (point, cluster). Every micro-batch stores its deliveries
+    with their nearest centre and how they change the sizes: -1 for the old cluster of each point it touches, +1
+    for the new one. Both are worked out from what is stored in the parts that hold these points. Sizes are
+    the sums of these changes, the survey's counts being the first. A repeated micro-batch stores equal rows,
+    which count once. All deliveries of a change have to name the same point.
     """
     root, ckpt, deltas = _folders(spark, out_dir, "stream_sizes")
-    labels = f"{root}/labels"
+    surveyed, changed = f"{root}/surveyed", f"{root}/changed"
     centres = _usable(centre_set_rows(spark, folder, set_name))
-    near = nearest_centre(F.col("x_val"), F.col("y_val"), centres)["clust_id"] if centres else F.lit(None)
-    own = F.when(usable_xy(F.col("x_val"), F.col("y_val")), near).cast("int").alias("clust_id")
+    own = _nearest_usable(centres)["clust_id"].cast("int")
+    part = F.pmod(F.xxhash64("point_id"), F.lit(PARTS)).cast("int").alias("part")
+    delta_schema = ddl("clust_id int, delta long, batch_id long")
 
     def store_deltas(moves: DataFrame, batch_id: int) -> None:
         (moves.where("clust_id is not null").groupBy("clust_id").agg(F.sum("step").cast("long").alias("delta"))
          .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(deltas))
 
-    def stored(schema: T.StructType, path: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(path).distinct()
+    def labelled_survey() -> DataFrame:
+        # A stopped first run may have stored some rows twice; they are equal.
+        return spark.read.schema(ddl("point_id long, clust_id int, part int")).parquet(surveyed).distinct()
 
     if not path_exists(spark, deltas):
-        (base_points(survey(spark, folder)).select("point_id", own, F.lit(-1).cast("long").alias("batch_id"))
-         .write.mode("append").parquet(labels))
-        store_deltas(stored(_LABELS, labels).withColumn("step", F.lit(1)), -1)
+        (base_points(survey(spark, folder)).select("point_id", own.alias("clust_id"), part).repartition("part")
+         .write.mode("append").partitionBy("part").parquet(surveyed))
+        store_deltas(labelled_survey().withColumn("step", F.lit(1)), -1)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("point_id", "clust_id", F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("append").parquet(labels))
-        known = stored(_LABELS, labels)
-        touched = known.where(F.col("batch_id") == batch_id)
-        before = known.where(F.col("batch_id") < batch_id).join(touched.select("point_id"), "point_id", "left_semi")
-        old = before.groupBy("point_id").agg(F.max(F.struct("batch_id", "clust_id")).alias("_l"))
-        store_deltas(old.select("_l.clust_id", F.lit(-1).alias("step")).union(
-            touched.select("clust_id", F.lit(1).alias("step"))), batch_id)
-
-    latest = change_stream(spark, folder).groupBy("point_id").agg(F.max(F.struct(
-        "changed_at", "change_id", *arrival_rank(), F.lower(F.trim(F.col("op"))).alias("op"), "x_val", "y_val")).alias("_c"))
-    placed = latest.select("point_id", "_c.*").select("point_id", F.when(F.col("op") == "upsert", own).alias("clust_id"))
-    run_available(placed.writeStream.outputMode("update").foreachBatch(update), ckpt)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition("part").write.mode("append").partitionBy("part").parquet(changed)
+        stored = spark.read.schema(_CHANGED).parquet(changed).where(F.col("batch_id") <= batch_id)
+        new = F.col("batch_id") == batch_id
+        parts = [r.part for r in stored.where(new).select("part").distinct().collect()]  # at most PARTS
+        stored = stored.where(F.col("part").isin(parts))
+        points = stored.where(new).select("point_id").distinct()
+        after = _cluster_of_points(stored.join(points, "point_id", "left_semi"))
+        before = _cluster_of_points(stored.where(~new).join(points, "point_id", "left_semi"))
+        first_seen = points.join(before, "point_id", "left_anti")
+        old = before.union(labelled_survey().where(F.col("part").isin(parts)).join(first_seen, "point_id", "left_semi").select("point_id", "clust_id"))
+        store_deltas(old.withColumn("step", F.lit(-1)).union(after.withColumn("step", F.lit(1))), batch_id)
+
+    placed = change_stream(spark, folder).select(
+        "change_id", "arrived_at", "delivery_id", "point_id", "changed_at", F.when(_op() == "upsert", own).alias("clust_id"), part)
+    run_available(placed.writeStream.foreachBatch(update), ckpt)
     ids = spark.createDataFrame([(int(i),) for i, _x, _y in centres], "clust_id int")
-    sizes = stored(_DELTAS, deltas).groupBy("clust_id").agg(F.sum("delta").alias("n"))
+    sizes = spark.read.schema(delta_schema).parquet(deltas).distinct().groupBy("clust_id").agg(F.sum("delta").alias("n"))
     return ids.join(sizes, "clust_id", "left").select("clust_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
@@ -295,11 +278,7 @@ d AS (SELECT ch.change_id, ch.point_id, c.clust_id,
 SELECT change_id, point_id, clust_id, dist FROM
     (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY dist, clust_id) AS rn FROM d) WHERE rn = 1"""
 
-CLUSTER_SIZES_K3_SQL = """WITH latest AS (
-    SELECT * FROM (SELECT *, lower(trim(op)) AS op_n,
-                          row_number() OVER (PARTITION BY point_id
-                                             ORDER BY changed_at DESC, change_id DESC, arrived_at, delivery_id) AS rn
-                   FROM point_changes) WHERE rn = 1),
+CLUSTER_SIZES_K3_SQL = f"""WITH {LATEST_CHANGES},
 base AS (SELECT DISTINCT point_id, x_val, y_val FROM survey_points),
 cur AS (SELECT coalesce(b.point_id, l.point_id) AS point_id,
                CASE WHEN l.op_n = 'upsert' THEN l.x_val ELSE b.x_val END AS x_val,
