@@ -30,9 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the credentials in their texts masked and their lengths counted anew."""
-    found = secret_scan.with_secrets(docs, jobs.secret_model(docs), into="_secrets")
-    masked = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col("_secrets")))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    masked = secret_scan.with_secrets(docs, jobs.secret_model(docs), into="_secrets", masked="_masked")
+    return masked.withColumn("text", F.col("_masked")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,10 +42,11 @@ def parse_turns(formatted: Column) -> Column:
 
 def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
                          text: str = "text", learnt_role: str = "assistant") -> DataFrame:
-    """(conv_id, formatted, loss_spans, escaped_turns), one row per conversation.
+    """(conv_id, formatted, loss_spans, turn_spans, escaped_turns), one row per conversation.
 
     ``loss_spans`` are the (start, end) code points of ``formatted`` that hold texts of ``learnt_role``: what a
-    model learns to write. Turns are in order of their number; equal numbers by role and text, and
+    model learns to write. ``turn_spans`` has the same within each turn, counted from the end of its opening marker, and
+    NULL for turns that aren't learnt. Turns are in order of their number; equal numbers by role and text, and
     missing ones first. NULL roles and texts count as empty. Repeated rows are turns of their own, and rows
     without a conversation id form one conversation. Other columns are ignored. A conversation is one
     value of the result, so it has to fit in a task's memory.
@@ -65,17 +66,24 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
               .withColumn("upto", F.sum(F.length("piece")).over(order.rowsBetween(W.unboundedPreceding, W.currentRow))))
     span = F.when(F.col("role") == learnt_role, F.struct(
         (F.col("upto") - F.length("piece") + F.col("head")).alias("start"), (F.col("upto") - len(END) - 1).alias("end")))
+    within = F.when(F.col("role") == learnt_role, F.struct(
+        (F.col("head") - len(START)).cast("int").alias("start"), (F.length("piece") - len(END) - 1 - len(START)).cast("int").alias("end")))
     pieces = F.array_sort(F.collect_list(F.struct("place", "piece")))
+    spans = F.array_sort(F.collect_list(F.struct("place", within.alias("span"))))
     return placed.groupBy("conv_id").agg(
         F.array_join(F.transform(pieces, lambda p: p["piece"]), "").alias("formatted"),
-        F.array_sort(F.collect_list(span)).alias("loss_spans"), F.count_if(~F.col("exact")).alias("escaped_turns"))
+        F.array_sort(F.collect_list(span)).alias("loss_spans"), F.transform(spans, lambda s: s["span"]).alias("turn_spans"), F.count_if(~F.col("exact")).alias("escaped_turns"))
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Size and digests of formatted conversations, all read back from the formatted text."""
+    """Size and digests of formatted conversations, all read back from the formatted text.
+
+    Learnt texts are cut out of their turns, not of the whole text, so long conversations take no longer per turn.
+    """
     turn_text = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    learnt = F.transform("loss_spans", lambda s: unescaped(
-        F.substring(F.col("formatted"), (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))))
+    parts = F.split(F.substring("formatted", len(START) + 1, (1 << 31) - 1), r"\Q" + START + r"\E", -1)
+    cut = lambda part, span: F.when(span.isNotNull(), unescaped(F.substring(part, span["start"] + 1, span["end"] - span["start"]))).otherwise("")
+    learnt = F.zip_with(parts, "turn_spans", cut)
     return (conversations.withColumn("turns", parse_turns(F.col("formatted"))).withColumn("learnt", F.array_join(learnt, ""))
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(turn_text, ""), 256).alias("turns_sha256"),
                     F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),

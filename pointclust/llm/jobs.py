@@ -38,7 +38,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
-    rules = url_rules.domain_rules(LISTED_DOMAINS) + url_rules.host_rules()
+    rules = url_rules.domain_rules(LISTED_DOMAINS) + url_rules.word_rules()
     pages = read_shared(spark, folder, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict", "pattern")
 

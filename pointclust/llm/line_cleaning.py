@@ -1,13 +1,13 @@
 """Cleaning documents line by line, with column expressions only.
 
-Every line is judged on its own: boilerplate phrases, navigation and odd punctuation fail it. Failed lines
+Every line is judged: boilerplate phrases, navigation and odd punctuation fail it, and so does standing among other entries of a menu. Failed lines
 are removed, and a document that loses too much of its text that way is rejected.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ SEPARATOR = "[|»•›]"
 ODD_SIGNS = r"[#*$%&|<>!?=_~^]{2,}"
 #: Bold words in Markdown, whose signs are in order.
 BOLD = r"(\*\*|__)(?=\S)([^*_]+)(?<=\S)\1"
+#: Entries of a menu that has one on each line: so many characters at most, no closing sign, and neighbours like that.
+ENTRY_CHARACTERS, ENTRY_RUN = 30, 4
 #: A line fails by phrases, separators or runs of signs if it has one in at most so many characters.
 PHRASE_EVERY, SEPARATOR_EVERY, SIGNS_EVERY = 200, 50, 50
 
@@ -55,8 +57,15 @@ def clean_lines(docs: DataFrame, text: str = "text", into: str = "clean_text", l
     whole = F.coalesce(F.col(text), F.lit(""))
     row = F.struct(*[docs[c] for c in docs.columns if c not in (into, "enough_left")]).alias("row")
     known = docs.select(row, whole.alias("whole"), _has_notice(whole).alias("notice"), whole.rlike(f"{ODD_SIGNS}|{SEPARATOR}").alias("signs"))
-    kept = F.array_join(F.filter(F.split("whole", "\n", -1), lambda line: ~_line_fails(line)), "\n")
-    cleaned = known.select("row", F.length("whole").alias("before"), kept.alias(into))
+    lines = known.select("row", "whole", "notice", "signs", F.split("whole", "\n", -1).alias("lines"))
+    entry = lambda line: (F.length(line) <= ENTRY_CHARACTERS) & line.rlike(r"[^\x20\x09-\x0D]") & ~line.rlike(r"[.,;:!?。，…)\]\"'][\x20\x09-\x0D]*$")
+    short = F.when(F.size("lines") >= ENTRY_RUN, F.transform("lines", entry)).otherwise(F.array().cast("array<boolean>"))
+    lines = lines.withColumn("entries", short)
+    # A line is in a menu if it and the lines around it make a run of entries.
+    run = lambda i, first: reduce(and_, [F.coalesce(F.get("entries", i + first + k), F.lit(False)) for k in range(ENTRY_RUN)])
+    in_menu = lambda i: F.coalesce(F.get("entries", i), F.lit(False)) & reduce(or_, [run(i, first) for first in range(1 - ENTRY_RUN, 1)])
+    kept = F.array_join(F.filter("lines", lambda line, i: ~_line_fails(line) & ~in_menu(i)), "\n")
+    cleaned = lines.select("row", F.length("whole").alias("before"), kept.alias(into))
     return cleaned.select("row.*", into, (F.length(into) >= F.col("before") * least_share).alias("enough_left"))
 
 

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from pointclust.llm.word_hashes import text_runs
 
-#: Hosts that are blocked unless a listed rule decides: pills, spam, advertising, adult pages and casinos.
-BLOCKED_HOSTS = ("*pills*/**", "*spam*/**", "ads-*/**", "*.ads-*/**", "adult*/**", "*.adult*/**", "*casino*/**")
+#: Words of hosts that are blocked unless a listed rule decides. Give your own list where these don't fit.
+BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "viagra")
+#: Rules that are followed at the same time. With more, URLs are read again for each further group.
+GROUP_RULES = 2000
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,14 @@ def domain_rules(listed: Sequence[tuple[str, str, str]]) -> list[Rule]:
             for verdict, domain, path in listed for front in ("", "*.")]
 
 
-def host_rules(patterns: Sequence[str] = BLOCKED_HOSTS, verdict: str = "block") -> list[Rule]:
-    return [Rule(p, verdict, 0) for p in patterns]
+def word_rules(words: Sequence[str] = BLOCKED_WORDS, verdict: str = "block") -> list[Rule]:
+    """Rules for hosts that have one of the words between dots, hyphens or their ends, not inside a longer word."""
+    return [Rule(f"{front}{word}{back}/**", verdict, 0) for word in words for front in ("", "*.", "*-") for back in ("", ".*", "-*")]
+
+
+def rules_of_table(rules: DataFrame) -> list[Rule]:
+    """Rules kept in a table of (pattern, verdict, rank, name). Every task holds them all, at a few hundred bytes for each character value and 64 characters of patterns."""
+    return [Rule(*r) for r in rules.select("pattern", "verdict", "rank", "name").orderBy(F.desc("rank"), "pattern").toLocalIterator()]
 
 
 class RuleAutomaton:
@@ -101,24 +109,50 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*+([^?#]*+)", 1)
 
 
+def canonical(host: Column, path: Column) -> Column:
+    """Host and path as servers understand them: without user name, port and final dot, escapes of ordinary characters
+    resolved, and ``.`` and ``..`` segments followed."""
+    plain = F.regexp_replace(F.regexp_replace(host, "^.*@", ""), r"\.?(:[0-9]*)?$", "")
+    read = lambda c: F.when(c.contains("%"), F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)).otherwise(c)
+
+    def follow(done: Column, part: Column) -> Column:
+        return (F.when(part == ".", done).when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                .otherwise(F.concat(done, F.array(part))))
+
+    parts = F.split(read(path), "/", -1)
+    followed = F.array_join(F.aggregate(F.slice(parts, 2, 1 << 30), F.slice(parts, 1, 1), follow), "/")
+    return F.concat(F.lower(read(plain)), F.when(path.rlike(r"/(\.|%2[Ee]){1,6}(/|$)"), followed).otherwise(read(path)))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
     """Add host, path, rule, pattern and verdict to each row.
 
     ``rule`` is the deciding rule's name, ``pattern`` its wildcard pattern; both are NULL where no rule matches,
     and such URLs are allowed, NULL and malformed ones too. Of several matching rules the highest rank
-    decides, then the one listed first. Columns of these names are replaced.
+    decides, then the one listed first. A URL that no rule fits as it is written is tried again in its canonical form. Repeated
+    rows get equal verdicts, and columns of these names are replaced.
     """
-    automaton = RuleAutomaton(rules)
+    ranked = sorted(rules, key=lambda r: -r.rank)
+    automata = [(at, RuleAutomaton(ranked[at:at + GROUP_RULES])) for at in range(0, len(ranked), GROUP_RULES)]
+
+    def first_match(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        found = np.full(len(offsets) - 1, -1)
+        for at, automaton in automata:
+            own = automaton.match(data, offsets)
+            found = np.where((found < 0) & (own >= 0), at + own, found)
+        return found
 
     def decide(urls: pa.Array) -> pa.Array:
-        found = [automaton.match(data, offsets) for _, data, offsets in text_runs(urls, 1 << 20)]
+        found = [first_match(data, offsets) for _, data, offsets in text_runs(urls, 1 << 20)]
         return pa.array(np.concatenate(found) if found else np.zeros(0, dtype=np.int64), pa.int32())
 
     made = ["host", "path", "rule", "pattern", "verdict"]
     row = F.struct(*[pages[c] for c in pages.columns if c not in made]).alias("row")
     parts = pages.select(row, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    numbered = parts.withColumn("number", F.arrow_udf(decide, "int")(F.concat("host", "path")))
+    number = F.arrow_udf(decide, "int")
+    written, plain = number(F.concat("host", "path")), number(canonical(F.col("host"), F.col("path")))
+    numbered = parts.withColumn("number", F.when(written >= 0, written).otherwise(plain))
     pick = lambda values: F.get(F.array(*[F.lit(v).cast("string") for v in values]), F.when(F.col("number") >= 0, F.col("number")))
-    return numbered.select("row.*", "host", "path", pick([r.name for r in automaton.rules]).alias("rule"),
-                           pick([r.pattern for r in automaton.rules]).alias("pattern"),
-                           F.coalesce(pick([r.verdict for r in automaton.rules]), F.lit("allow")).alias("verdict"))
+    return numbered.select("row.*", "host", "path", pick([r.name for r in ranked]).alias("rule"),
+                           pick([r.pattern for r in ranked]).alias("pattern"),
+                           F.coalesce(pick([r.verdict for r in ranked]), F.lit("allow")).alias("verdict"))
