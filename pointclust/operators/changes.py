@@ -8,6 +8,8 @@ nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,12 +42,12 @@ def latest_change_per_point(point_changes: DataFrame) -> DataFrame:
                                       ["changed_at", "change_id", "op", "site_code", "person_role", "x_val", "y_val"]])
 
 
-def apply_changes(base: DataFrame, latest: DataFrame) -> DataFrame:
+def apply_changes(base: DataFrame, latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Current points from base rows (point_id, site_code, person_role, x_val, y_val) and the
     latest change per point. A delete removes the point; an upsert replaces its values, NULLs
-    included, and sets last_changed_at. Both sides are keyed by point_id, so the full outer join
+    included, and sets last_changed_at. Columns in ``keep`` stay as the base has them. Both sides are keyed by point_id, so the full outer join
     reuses their partitioning."""
-    b = base.select("point_id", "site_code", "person_role", "x_val", "y_val")
+    b = base.select("point_id", "site_code", "person_role", "x_val", "y_val", *keep)
     c = latest.select("point_id", F.col("op").alias("_op"), F.col("changed_at").alias("_at"),
                       F.col("site_code").alias("_site"), F.col("person_role").alias("_role"),
                       F.col("x_val").alias("_x"), F.col("y_val").alias("_y"))
@@ -58,7 +60,7 @@ def apply_changes(base: DataFrame, latest: DataFrame) -> DataFrame:
         F.when(up, F.col("_role")).otherwise(F.col("person_role")).alias("person_role"),
         F.when(up, F.col("_x")).otherwise(F.col("x_val")).alias("x_val"),
         F.when(up, F.col("_y")).otherwise(F.col("y_val")).alias("y_val"),
-        F.when(up, F.col("_at")).alias("last_changed_at"),
+        F.when(up, F.col("_at")).alias("last_changed_at"), *keep,
     )
 
 

@@ -12,7 +12,7 @@ from pointclust.functions.text import norm_site
 from pointclust.operators.labels import usable_labelled
 from pointclust.operators.points import prepare_points
 from pointclust.operators.report import label_clusters, scatter_clustered, scatter_unclustered
-from pointclust.operators.silhouette import scored_rows, silhouette_samples
+from pointclust.operators.silhouette import sampled_silhouette, scored_rows
 from pointclust.plans.inputs import labelled, survey, table
 from pointclust.plans.jobs import kmeans_random_start
 from pointclust.session import fresh_folder
@@ -76,7 +76,7 @@ def demo_sample_to_report(spark: SparkSession, folder: str, k: int = 3, seed: in
     pts = prepare_points(sample, "id", "x_val", "y_val", dedupe="none")
     run = kmeans_random_start(pts, k, seed)
     lab = run.labeled().select("pk_col", "x_val", "y_val", "clust_id")
-    score = silhouette_samples(scored_rows(lab)).agg(F.avg("s").alias("silhouette"), F.count("s").alias("n_scored")).first()
+    score = sampled_silhouette(scored_rows(lab).withColumn("run", F.lit(1)), ["run"], seed=seed).first()
     k_used = lab.agg(F.count_distinct("clust_id")).first()[0]
     clustered = scatter_clustered(lab).select(F.lit("clustered").alias("series"), "clust_id", "legend",
                                               "x_val", "y_val")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pointclust.functions.geometry import usable_xy
 from pointclust.functions.hashing import hashed_label
 from pointclust.functions.literals import literal_table
 from pointclust.functions.schemas import ddl
@@ -16,7 +17,7 @@ from pointclust.functions.text import norm_site
 from pointclust.operators import changes as ch
 from pointclust.operators.kmeans import PassState, SharedScan, _usable, run_kmeans
 from pointclust.operators.points import prepare_points, survey_points
-from pointclust.operators.silhouette import scored_rows, silhouette_samples, silhouette_score
+from pointclust.operators.silhouette import sampled_silhouette, scored_rows, silhouette_score
 from pointclust.plans.inputs import centre_set_rows, shared, survey, table, usable_points
 from pointclust.plans.changes import MERGED_POINTS_SQL
 from pointclust.plans.sql_parts import unit_hash_sql
@@ -119,6 +120,23 @@ def kmeans_part_size_price(spark: SparkSession, folder: str, k: int = 3, seed: i
     return _shared_kmeans(spark, folder, "part", "p_partkey", "p_size", "p_retailprice", k, seed)
 
 
+def segment_customers_by_spend(spark: SparkSession, folder: str, k: int = 3, seed: int = 42) -> DataFrame:
+    """Customers grouped by what they spent in the latest year (x_val) and in the year before (y_val)."""
+    orders = shared(spark, folder, "orders").select("o_orderkey", "o_custkey", "o_orderdate")
+    latest = orders.agg(F.max("o_orderdate")).first()[0]
+    within = lambda days: F.col("o_orderdate") > F.lit(latest) - F.make_dt_interval(F.lit(days))
+    recent = orders.where(F.col("o_custkey").isNotNull() & within(730)).select("o_orderkey", "o_custkey", within(365).alias("this_year"))
+    items = shared(spark, folder, "lineitem")
+    # The join deals the rows by order, which also brings equal rows together.
+    sold = recent.join(items.where(usable_xy(F.col("l_extendedprice").cast("double"), F.col("l_discount").cast("double"))),
+                       F.col("o_orderkey") == F.col("l_orderkey")).dropDuplicates(["o_orderkey", *items.columns])
+    spend = F.col("l_extendedprice").cast("double") * (1 - F.col("l_discount").cast("double"))
+    spent = sold.groupBy("o_custkey").agg(F.sum(F.when(F.col("this_year"), spend)).alias("x"), F.sum(F.when(~F.col("this_year"), spend)).alias("y"))
+    people = shared(spark, folder, "customer").select("c_custkey").join(spent, F.col("c_custkey") == F.col("o_custkey"), "left")
+    run = kmeans_random_start(prepare_points(people, "c_custkey", F.coalesce("x", F.lit(0.0)), F.coalesce("y", F.lit(0.0)), dedupe="none"), k, seed)
+    return _finish(run, _labelled_rows(run))
+
+
 def kmeans_events_value_user(spark: SparkSession, folder: str, k: int = 3, seed: int = 42) -> DataFrame:
     """events may repeat an event_id: identical repeats count once, differing ones are points of their own."""
     return _shared_kmeans(spark, folder, "events", "event_id", "value", "user_id", k, seed, dedupe="exact")
@@ -220,14 +238,17 @@ def site_set_kmeans_silhouette(spark: SparkSession, folder: str, max_passes: int
 
 
 def choose_k_by_silhouette(spark: SparkSession, folder: str, ks=(2, 3, 4, 5, 6), seed: int = 42) -> DataFrame:
-    """K-means for each k in one loop, each scored by the exact silhouette; best marks the top score."""
+    """K-means for each k in one loop, each scored by the silhouette of a sample of its points; best marks the top score.
+
+    With under 10,000 points the scores are exact.
+    """
     base = usable_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     kdf = literal_table(spark, [(int(k),) for k in ks], ddl("k int"))
     rep = base.crossJoin(F.broadcast(kdf))
     run = run_kmeans(rep, group_cols=["k"], start_label=hashed_label(F.col("pk_col"), F.col("k"), seed),
                      k={(int(k),): int(k) for k in ks}, persist=False, scan=SharedScan(base, None, {(int(k),): None for k in ks}))
     lab = scored_rows(run.labeled().select("k", "pk_col", "clust_id", "x_val", "y_val"))
-    est = silhouette_samples(lab, ["k"]).groupBy("k").agg(F.avg("s").alias("silhouette"), F.count("s").alias("n_scored"))
+    est = sampled_silhouette(lab, ["k"], seed=seed)
     cent = run.centres(with_wcss=True).groupBy("k").agg(
         F.sum("wcss").alias("wcss"), F.max("passes").alias("passes"), F.max("converged").alias("converged"))
     rows = cent.join(est, "k", "left").collect()

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from compare import duck
 from pointclust.operators.matching import best_matching
-from pointclust.plans import clustering, upkeep
+from pointclust.plans import clustering, daily, upkeep
 from pointclust.plans import requests as rq
 from pointclust.plans.changes import merge_point_changes
 from pointclust.plans.inputs import table
@@ -107,3 +108,43 @@ def test_audit_finds_tables_with_unfinished_labels(spark, sf001, scratch):
     short = rq.request_run_summary(spark, sf001, f"{scratch}/short").collect()
     assert {r.request_id for r in short} == {r.request_id for r in whole}
     assert any(not r.converged and r.n_unsettled > 0 and r.passes == 1 for r in short)
+
+
+def test_daily_build_accounts_for_everyone(spark, odd, scratch):
+    runs = [sorted(map(tuple, daily.daily_site_build(spark, odd, out_dir=scratch).collect())) for _ in range(2)]
+    assert [r[:6] for r in runs[0]] == [r[:6] for r in runs[1]]
+    place = published_tables(spark, scratch)
+    people, labels, failed = (spark.read.parquet(f"{place}/{name}.parquet") for name in ("people", "labels", "quarantine"))
+    assert people.count() == sum(r[1] + r[2] + r[3] for r in runs[0]) == labels.count() + failed.count()
+    assert failed.count() == sum(r[4] for r in runs[0]) and failed.where("reason is null").isEmpty()
+    # Every change outweighs every sheet row: changed people are as the feed has them.
+    feed = merge_point_changes(spark, odd).where("last_changed_at is not null").select("point_id", "person_role", "x_val", "y_val")
+    ours = people.where("source = 'feed'").select(*feed.columns)
+    assert ours.count() == feed.count() and ours.exceptAll(feed).isEmpty()
+    site, *_counts, score = max(runs[0], key=lambda r: r[1])
+    rows = labels.where(F.col("site_code") == site).collect()
+    x, y, c = (np.array([r[k] for r in rows]) for k in ("x_val", "y_val", "clust_id"))
+    far = np.hypot(x[:, None] - x, y[:, None] - y)
+    means = np.array([far[:, c == k].mean(axis=1) for k in sorted(set(c))])
+    own = np.searchsorted(sorted(set(c)), c)
+    a = means[own, np.arange(len(c))]
+    means[own, np.arange(len(c))] = np.inf
+    b = means.min(axis=0)
+    assert score == pytest.approx(((b - a) / np.maximum(a, b)).mean())
+
+
+def test_customers_are_placed_by_what_they_spent_in_two_years(spark, sf001, scratch):
+    for name in ("customer", "orders", "lineitem"):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (rows.union(rows.limit(50)) if name == "lineitem" else rows).write.parquet(f"{scratch}/{name}.parquet")
+    latest = "(select max(o_orderdate) from orders)"
+    con = duck(sf001)
+    want = con.execute(f"""with s as (select o_custkey, o_orderdate > {latest} - interval 365 days as this_year, l_extendedprice * (1 - l_discount) as v
+                                      from (select distinct * from lineitem) join orders on l_orderkey = o_orderkey where o_orderdate > {latest} - interval 730 days)
+                           select c_custkey, coalesce(sum(v) filter (where this_year), 0), coalesce(sum(v) filter (where not this_year), 0)
+                           from customer left join s on c_custkey = o_custkey group by 1""").fetchall()
+    got = {r.pk_col: r for r in clustering.segment_customers_by_spend(spark, scratch).collect()}
+    assert len(got) == len(want) and any(x > 0 for _c, x, _y in want)
+    assert all((got[c].x_val, got[c].y_val) == (pytest.approx(float(x)), pytest.approx(float(y))) for c, x, y in want)
+    centres = {k: np.mean([(r.x_val, r.y_val) for r in got.values() if r.clust_id == k], axis=0) for k in {r.clust_id for r in got.values()}}
+    assert all(min(centres, key=lambda k: (np.hypot(*(centres[k] - (r.x_val, r.y_val))), k)) == r.clust_id for r in got.values())
