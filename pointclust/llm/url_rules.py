@@ -47,7 +47,8 @@ def word_rules(words: Sequence[str] = BLOCKED_WORDS, verdict: str = "block") ->
 
 
 def rules_of_table(rules: DataFrame) -> list[Rule]:
-    """Rules kept in a table of (pattern, verdict, rank, name). Every task holds them all, at a few hundred bytes for each character value and 64 characters of patterns."""
+    """Rules kept in a table of (pattern, verdict, rank, name). Every task holds all of them, with about 64 bytes for each
+    character of their patterns."""
     return [Rule(*r) for r in rules.select("pattern", "verdict", "rank", "name").orderBy(F.desc("rank"), "pattern").toLocalIterator()]
 
 
