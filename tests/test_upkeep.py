@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duck
+from pointclust.operators import nearest_labels
 from pointclust.operators.matching import best_matching
 from pointclust.plans import clustering, daily, upkeep
 from pointclust.plans import requests as rq
@@ -148,3 +149,19 @@ def test_customers_are_placed_by_what_they_spent_in_two_years(spark, sf001, scra
     assert all((got[c].x_val, got[c].y_val) == (pytest.approx(float(x)), pytest.approx(float(y))) for c, x, y in want)
     centres = {k: np.mean([(r.x_val, r.y_val) for r in got.values() if r.clust_id == k], axis=0) for k in {r.clust_id for r in got.values()}}
     assert all(min(centres, key=lambda k: (np.hypot(*(centres[k] - (r.x_val, r.y_val))), k)) == r.clust_id for r in got.values())
+
+
+def test_neighbours_are_the_same_whatever_the_blocks(spark, sf001, monkeypatch):
+    whole = daily.complete_manual_labels(spark, sf001, m=3)
+    monkeypatch.setattr(nearest_labels, "BLOCK_ROWS", 17)
+    blocks = daily.complete_manual_labels(spark, sf001, m=3)
+    assert whole.where("not given and n_agree < 3").count() > 0
+    assert whole.count() == blocks.count() and whole.exceptAll(blocks).isEmpty()
+
+
+def test_ties_go_to_the_smaller_key_and_sites_without_labels_stay_empty(spark):
+    people = [(1, "A", 0.0, 1.0, 7), (2, "A", 1.0, 0.0, 8), (3, "A", 9.0, 9.0, 8), (4, "A", 0.0, 0.0, None), (5, "B", 0.0, 0.0, None)]
+    frame = spark.createDataFrame(people, "pk_col long, site_code string, x_val double, y_val double, clust_id int")
+    got = {m: {r.pk_col: (r.clust_id, r.given, r.n_agree) for r in nearest_labels.fill_labels(frame, "site_code", m).collect()} for m in (2, 9)}
+    assert got[2] == {1: (7, True, None), 2: (8, True, None), 3: (8, True, None), 4: (7, False, 1), 5: (None, False, None)}
+    assert got[9][4] == (8, False, 2)
