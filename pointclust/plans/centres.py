@@ -9,7 +9,7 @@ from pointclust.operators import kmeans as km
 from pointclust.operators.evaluation import assignment_margin as margin_op
 from pointclust.operators.labels import usable_labelled
 from pointclust.plans.inputs import centre_set, labelled, table, usable_points
-from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS, unit_hash_sql
+from pointclust.plans.sql_parts import LABELLED, USABLE_POINTS
 
 
 def labelling_centres(spark: SparkSession, folder: str) -> DataFrame:

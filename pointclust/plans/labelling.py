@@ -9,7 +9,7 @@ from pointclust.functions.text import default_legend
 from pointclust.operators import evaluation as ev
 from pointclust.operators.labels import current_labels, usable_labelled
 from pointclust.plans.inputs import labelled, survey, table
-from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS, unit_hash_sql
+from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, USABLE_POINTS
 
 
 def current_segment_labels(spark: SparkSession, folder: str) -> DataFrame:

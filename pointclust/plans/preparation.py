@@ -12,7 +12,7 @@ from pointclust.operators.report import scatter_grid
 from pointclust.plans.inputs import survey, table, usable_points
 from pointclust.session import fresh_folder
 from pointclust.sources.sinks import read_target, write_if_absent, write_new, written_flag
-from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS, unit_hash_sql
+from pointclust.plans.sql_parts import ROLE, USABLE_POINTS, unit_hash_sql
 
 
 def load_survey_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pointclust.operators.labels import usable_labelled
 from pointclust.plans.inputs import labelled, shared, table, usable_points
 from pointclust.session import fresh_folder
 from pointclust.sources.sinks import read_target, write_new
-from pointclust.plans.sql_parts import CURRENT_LABELS, LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS, unit_hash_sql
+from pointclust.plans.sql_parts import LABELLED, ROLE, SCHEME_K, SCHEME_SAMPLES, SCHEME_PAIR_SUMS, USABLE_POINTS
 
 
 def _stored(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events", "documents",
           "embeddings", "pages", "benchmark", "labels", "conversations", "sites", "survey_points",

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pointclust.operators.kmeans import RunStopped
 from pointclust.plans import requests as rq
