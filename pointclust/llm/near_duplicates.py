@@ -22,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointclust.llm.heavy_keys import heavy_keys, spread_join
 from pointclust.llm.tables import saved
 from pointclust.llm.word_hashes import Words, mix, within, words_of
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 12, 4
 RARITY_BUCKETS = 1 << 16
+#: A shingle found in at most this share of all documents has full weight.
+RARE_SHARE = 0.001
 #: A bucket of at most so many texts is compared as pairs; a larger one in blocks.
 SMALL_BUCKET = 32
 #: About so many texts make a block.
@@ -73,11 +76,12 @@ def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def shingle_rarity(docs: DataFrame) -> np.ndarray:
-    """Weight of a shingle by how many documents have it: 2 for the rarest, 1 if all do.
+    """Weight of a shingle by the share of documents that have it: 1 if all do, rising with the share's logarithm to 2 at ``RARE_SHARE``.
 
-    Shingles are counted over all documents in ``RARITY_BUCKETS`` hashed counters, so the table has
-    one size for any corpus. The logarithm is scaled by the corpus size; that keeps the few
-    words in which large groups of near copies differ from outweighing all that they share.
+    Shingles are counted over all documents in ``RARITY_BUCKETS`` hashed counters, so the table has one size for any
+    corpus. What rare shingles add to every counter is taken off as the median counter; what remains is due to frequent
+    ones. So weights depend on shares alone and don't fade as the corpus grows. The narrow range keeps the few words in
+    which large groups of near copies differ from outweighing all that they share.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +98,8 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
     texts = max(int(counts.n[counts.bucket < 0].sum()), 1)
     have = np.zeros(RARITY_BUCKETS)
     have[counts.bucket[counts.bucket >= 0]] = counts.n[counts.bucket >= 0]
-    return (1 + np.log((1 + texts) / (1 + np.minimum(have, texts))) / np.log(1 + texts)).astype(np.float32)
+    share = np.clip((have - np.median(have)) / texts, RARE_SHARE, 1)
+    return (1 + np.log(share) / np.log(RARE_SHARE)).astype(np.float32)
 
 
 def _samples(text_of: np.ndarray, ids: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
@@ -166,14 +171,18 @@ def _similar(rarity: np.ndarray, similarity: float) -> Callable[[Iterator[pa.Rec
 
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """The pairs (a, b) that are similar. Pairs whose samples agree far too rarely for the threshold
-    are left out before any text moves; the rest are verified on the texts."""
+    are left out before any text moves; the rest are verified on the texts. A text in many pairs, like the
+    hub of a large family, is copied to several tasks."""
     total = BANDS * BAND_ROWS
     least = int(total * similarity - 4 * (total * similarity * (1 - similarity)) ** 0.5)
     side = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("samples").alias(f"samples_{c}"))
     agree = F.size(F.filter(F.zip_with("samples_a", "samples_b", lambda x, y: x == y), lambda same: same))
-    close = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(agree >= least).select("a", "b")
+    pairs = saved(pairs.distinct())
+    heavy = {c: heavy_keys(pairs, c) for c in ("a", "b")}
+    both = lambda rows, table: spread_join(spread_join(rows, table("a"), "a", "b", heavy["a"]), table("b"), "b", "a", heavy["b"])
+    close = both(pairs, side).where(agree >= least).select("a", "b")
     text = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    return close.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
+    return both(close, text).select("a", "b", "text_a", "text_b").mapInArrow(
         _similar(rarity, similarity), "a long, b long")
 
 
@@ -209,15 +218,15 @@ def joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     return saved(known.union(joined.join(groups, "doc_id", "left_anti")))
 
 
-def _shared(members: DataFrame) -> DataFrame:
+def _shared(members: DataFrame, heavy: DataFrame) -> DataFrame:
     """Members of buckets that hold more than one text, with the bucket's size and hub: the member with
     most company over all buckets."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    company = saved(members.join(sizes, "bucket"))
+    company = saved(spread_join(members, sizes, "bucket", "doc_id", heavy))
     known = company.groupBy("doc_id").agg(F.sum("members").alias("company"))
     hubs = company.join(known, "doc_id").groupBy("bucket").agg(
         F.max(F.struct("company", (-F.col("doc_id")).alias("minus_id"))).alias("top"))
-    return saved(company.join(hubs.select("bucket", (-F.col("top.minus_id")).alias("hub")), "bucket"))
+    return saved(spread_join(company, hubs.select("bucket", (-F.col("top.minus_id")).alias("hub")), "bucket", "doc_id", heavy))
 
 
 def _pair(a: str, b: str) -> list:
@@ -301,7 +310,9 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     content = ["content", "content2", "n_words"]
     sketches = saved(rows.where("n_words > 0 and doc_id is not null").groupBy(*content).agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")))
-    members = _shared(sketches.select("doc_id", F.explode("bands").alias("bucket")))
+    members = sketches.select("doc_id", F.explode("bands").alias("bucket"))
+    heavy = heavy_keys(members, "bucket")
+    members = _shared(members, heavy)
     candidates = saved(members.select("doc_id").distinct())
     # A candidate id takes some tens of bytes in a broadcast table; beyond the limit the texts are shuffled once.
     wanted = F.broadcast(candidates) if candidates.count() <= BROADCAST_IDS else candidates
@@ -310,7 +321,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     groups = connected_groups(saved(_links(members.where("doc_id <> hub").select(*_pair("doc_id", "hub")), samples, texts, rarity, similarity)))
     placed = members.join(groups, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    left = saved(placed.join(mixed.select("bucket"), "bucket"))
+    left = saved(spread_join(placed, mixed.select("bucket"), "bucket", "doc_id", heavy))
     small, large = left.where(F.col("members") <= SMALL_BUCKET), left.where(F.col("members") > SMALL_BUCKET)
     found = saved(_links(_across(small), samples, texts, rarity, similarity).union(_within_families(large, texts, rarity, similarity)))
     if not found.isEmpty():
