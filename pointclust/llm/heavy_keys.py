@@ -9,23 +9,23 @@ from pointclust.llm.tables import saved
 
 #: Keys with up to so many rows stay in one task.
 ROWS_OF_A_PART = 256
-#: No more than so many keys are ever split, so the table of them can be broadcast for any input.
+#: So many keys can be split; no more can hold over a ten-thousandth of all rows each, whatever the size of the input.
 SPLIT_KEYS = 10_000
 
 
 def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
-    """(key, parts): into how many parts each key with many rows is dealt. ``rows`` is read twice."""
+    """(key, parts): into how many parts the most frequent keys are dealt. ``rows`` is read twice."""
     limit = max(ROWS_OF_A_PART, -(-rows.count() // SPLIT_KEYS))
-    counts = rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > limit)
+    counts = rows.groupBy(key).agg(F.count("*").alias("n")).orderBy(F.desc("n")).limit(SPLIT_KEYS)
     return saved(counts.select(key, F.ceil(F.col("n") / limit).cast("int").alias("parts")))
 
 
-def spread_join(rows: DataFrame, table: DataFrame, key: str, by: str, heavy: DataFrame) -> DataFrame:
-    """Inner join of ``rows`` with ``table``, which has one row per key.
+def spread_join(rows: DataFrame, table: DataFrame, key: str, by: str, heavy: DataFrame, how: str = "inner") -> DataFrame:
+    """Join of ``rows`` with ``table``, which has one row per key.
 
     The rows of a heavy key are dealt over its parts by the column ``by``, and its row of ``table`` is copied to each part.
     """
     known = lambda side: side.join(F.broadcast(heavy), key, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     dealt = known(rows).withColumn("part", F.pmod(F.xxhash64(by), "parts").cast("int")).drop("parts")
     copied = known(table).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    return dealt.join(copied, [key, "part"]).drop("part")
+    return dealt.join(copied, [key, "part"], how).drop("part")

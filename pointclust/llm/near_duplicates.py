@@ -328,11 +328,12 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
         groups = joined_groups(groups, found)
     first = sketches.select(*content, F.col("doc_id").alias("first_id")).join(
         groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").withColumn("class_id", F.coalesce("class_id", "first_id"))
-    classed = rows.select("doc_id", *content).join(first, content, "left").select(
+    classed = saved(rows.select("doc_id", *content).join(first, content, "left").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"),
-        F.coalesce(F.col("first_id") == F.col("class_id"), F.lit(True)).alias("is_copy"))
+        F.coalesce(F.col("first_id") == F.col("class_id"), F.lit(True)).alias("is_copy")))
     sizes = classed.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return classed.join(sizes, "class_id", "left").select("doc_id", "class_id", "class_size", "is_copy")
+    return spread_join(classed, sizes, "class_id", "doc_id", heavy_keys(classed, "class_id"), "left").select(
+        "doc_id", "class_id", "class_size", "is_copy")
 
 
 def without_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
