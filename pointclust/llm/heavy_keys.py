@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from pointclust.llm.tables import saved
 
-#: Keys with up to so many rows stay in one task.
+#: A part of a key has at least so many rows, if the key has.
 ROWS_OF_A_PART = 256
-#: So many keys can be split; no more can hold over a ten-thousandth of all rows each, whatever the size of the input.
-SPLIT_KEYS = 10_000
+#: Keys with more than one in so many of all rows can be split, so there are always fewer of them than this.
+SPLIT_KEYS = 100_000
 
 
 def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
-    """(key, parts): into how many parts the most frequent keys are dealt. ``rows`` is read twice."""
-    limit = max(ROWS_OF_A_PART, -(-rows.count() // SPLIT_KEYS))
-    counts = rows.groupBy(key).agg(F.count("*").alias("n")).orderBy(F.desc("n")).limit(SPLIT_KEYS)
-    return saved(counts.select(key, F.ceil(F.col("n") / limit).cast("int").alias("parts")))
+    """(key, parts): into how many parts each frequent key is dealt, for fewer than ``SPLIT_KEYS`` keys. ``rows`` is read twice."""
+    share = rows.count() / SPLIT_KEYS
+    counts = rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > share)
+    return saved(counts.select(key, F.ceil(F.col("n") / max(ROWS_OF_A_PART, share)).cast("int").alias("parts")))
 
 
 def spread_join(rows: DataFrame, table: DataFrame, key: str, by: str, heavy: DataFrame, how: str = "inner") -> DataFrame:
