@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pointclust.operators import silhouette as sil
+from pointclust.plans import scoring
 
 
 def _frame(spark, clusters, label_type="int"):
@@ -139,3 +140,28 @@ def test_small_groups_are_scored_exactly(spark):
     exact = sil.silhouette_score(df.drop("g")).first().silhouette
     est = sil.sampled_silhouette(df, ["g"]).first()
     assert est.n_scored == n and abs(est.silhouette - exact) < 1e-12
+
+
+def test_sums_by_cells_are_those_of_all_pairs(spark):
+    rng = np.random.default_rng(11)
+    n = 9_000
+    lab = rng.integers(1, 4, n)
+    x, y = rng.normal(lab * 9.0, 2.0), rng.normal(0.0, 2.0, n)
+    x[:60], y[:60] = rng.uniform(-500, 500, (2, 60))  # far outliers
+    x[60:400], y[60:400] = 9.0, 0.5  # copies
+    df = spark.createDataFrame([(int(i), int(l), float(a), float(b)) for i, (l, a, b) in enumerate(zip(lab, x, y))],
+                               "pk_col long, label int, x_val double, y_val double")
+    got = {(r.pk_col, r.other): (r.sum_d, r.cnt) for r in sil.pair_sums(df, tile_rows=500).collect()}
+    assert len(got) == 3 * n
+    for i in [*range(0, 100, 5), *range(400, n, 200)]:
+        d = np.hypot(x - x[i], y - y[i])
+        for label in (1, 2, 3):
+            assert got[i, label] == (pytest.approx(d[lab == label].sum(), rel=1e-10), (lab == label).sum())
+
+
+@pytest.mark.parametrize("job", ["inter_cluster_distance"])
+def test_a_points_sums_are_complete_where_they_are_made(spark, sf001, job):
+    # Partial sums, which an aggregation would add up, take disk space that grows with the square of the rows.
+    plan = getattr(scoring, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    made = plan[:plan.index("FlatMapCoGroups")]
+    assert "sum(sum_d" not in made and "max(CASE WHEN (other" not in made
