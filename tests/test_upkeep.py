@@ -165,3 +165,21 @@ def test_ties_go_to_the_smaller_key_and_sites_without_labels_stay_empty(spark):
     got = {m: {r.pk_col: (r.clust_id, r.given, r.n_agree) for r in nearest_labels.fill_labels(frame, "site_code", m).collect()} for m in (2, 9)}
     assert got[2] == {1: (7, True, None), 2: (8, True, None), 3: (8, True, None), 4: (7, False, 1), 5: (None, False, None)}
     assert got[9][4] == (8, False, 2)
+
+
+def test_neighbours_are_found_from_cells_and_beyond_them(spark, monkeypatch):
+    monkeypatch.setattr(nearest_labels, "CELL_ROWS", 4)
+    rng = np.random.default_rng(5)
+    n = 3_000
+    x, y = np.round(rng.normal(0, 1, (2, n)), 2)
+    x[:100] *= 40  # far from most labelled people
+    given = rng.uniform(size=n) < 0.4
+    frame = spark.createDataFrame([(i, "A", float(x[i]), float(y[i]), i % 7 if given[i] else None) for i in range(n)],
+                                  "pk_col long, site_code string, x_val double, y_val double, clust_id int")
+    got = {r.pk_col: (r.clust_id, r.n_agree) for r in nearest_labels.fill_labels(frame, "site_code", 5).collect()}
+    ids = np.flatnonzero(given)
+    assert len(got) == n
+    for i in np.flatnonzero(~given):
+        near = [int(v) % 7 for v in ids[np.lexsort((ids, np.round(np.hypot(x[ids] - x[i], y[ids] - y[i]), 6)))[:5]]]
+        best = max(near, key=lambda v: (near.count(v), -near.index(v)))
+        assert got[i] == (best, near.count(best)), i
