@@ -159,7 +159,7 @@ def test_sums_by_cells_are_those_of_all_pairs(spark):
             assert got[i, label] == (pytest.approx(d[lab == label].sum(), rel=1e-10), (lab == label).sum())
 
 
-@pytest.mark.parametrize("job", ["inter_cluster_distance", "intra_cluster_distance", "nearest_other_cluster", "silhouette_by_scheme", "silhouette_per_cluster", "silhouette_samples", "silhouette_textbook_by_scheme", "silhouette_by_site_for_run"])
+@pytest.mark.parametrize("job", ["inter_cluster_distance", "intra_cluster_distance", "nearest_other_cluster", "silhouette_by_scheme", "silhouette_per_cluster", "silhouette_samples", "silhouette_textbook_by_scheme", "silhouette_by_site_for_run", "silhouette_by_role_per_site"])
 def test_a_points_sums_are_complete_where_they_are_made(spark, sf001, job):
     # Partial sums, which an aggregation would add up, take disk space that grows with the square of the rows.
     plan = getattr(scoring, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
