@@ -204,3 +204,27 @@ def test_a_run_goes_on_until_no_label_changes(spark):
     free = km.run_kmeans(points, start_centres={(): start}, max_iter=None)
     capped = km.run_kmeans(points, start_centres={(): start}, max_iter=5)
     assert free.converged[()] and free.passes[()] > 300 and not capped.converged[()]
+
+
+def test_one_scan_covers_many_passes(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x, y = rng.uniform(0, 100, (2, 6_000))
+    pts = spark.createDataFrame([(i, "ab"[i % 3 == 0], float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))], "pk_col long, part string, x_val double, y_val double")
+    start = [(1, 0.0, 0.0), (2, 5.0, 0.0), (3, 0.0, 5.0), (4, 5.0, 5.0)]
+    scans, scan = [], km._scanned_passes
+    monkeypatch.setattr(km, "_scanned_passes", lambda *a: scans.append(1) or scan(*a))
+    run = km.run_kmeans(pts, group_cols=["part"], start_centres={("a",): start, ("b",): start})
+    got = {r.pk_col: r.clust_id for r in run.labeled().collect()}
+    run.release()
+    for part in "ab":
+        own = np.flatnonzero((np.arange(len(x)) % 3 == 0) == (part == "b"))
+        centres, before, passes = np.array([c[1:] for c in start]), None, 0
+        while True:
+            at = np.hypot(x[own, None] - centres[:, 0], y[own, None] - centres[:, 1]).argmin(axis=1)
+            passes += 1
+            if before is not None and (at == before).all():
+                break
+            before, centres = at, np.array([(x[own][at == i].mean(), y[own][at == i].mean()) for i in range(4)])
+        assert run.passes[(part,)] == passes and run.converged[(part,)]
+        assert [got[i] for i in own] == (at + 1).tolist()
+    assert len(scans) < max(run.passes.values()) / 2
