@@ -112,7 +112,10 @@ def test_audit_finds_tables_with_unfinished_labels(spark, sf001, scratch):
 
 
 def test_daily_build_accounts_for_everyone(spark, odd, scratch):
-    runs = [sorted(map(tuple, daily.daily_site_build(spark, odd, out_dir=scratch).collect())) for _ in range(2)]
+    builds = [daily.daily_site_build(spark, odd, out_dir=scratch) for _ in range(2)]
+    # Sites of any size are scored from everyone's complete sums, not from samples of pairs.
+    assert "sum(sum_d" not in builds[0]._jdf.queryExecution().executedPlan().toString()
+    runs = [sorted(map(tuple, b.collect())) for b in builds]
     assert [r[:6] for r in runs[0]] == [r[:6] for r in runs[1]]
     place = published_tables(spark, scratch)
     people, labels, failed = (spark.read.parquet(f"{place}/{name}.parquet") for name in ("people", "labels", "quarantine"))
