@@ -1,6 +1,7 @@
 """Clustering that leaves outliers out of the centres, against the same steps in plain Python."""
 
 import math
+import random
 
 import pytest
 
@@ -9,8 +10,8 @@ from pointclust.plans import daily
 from pointclust.plans.inputs import centre_set_rows, usable_points
 
 
-def plain(people, centres, one_in):
-    """pk -> (cluster, outlier, distance to the final centre) of one group."""
+def plain(people, centres, one_in, seen=None):
+    """pk -> (cluster, outlier, distance to the final centre) of one group. Each pass's marks are added to ``seen``."""
     centres, before = {i: (x, y) for i, x, y in centres}, None
     away = lambda p, c: math.sqrt((p[1] - c[0]) * (p[1] - c[0]) + (p[2] - c[1]) * (p[2] - c[1]))
     while True:
@@ -24,6 +25,8 @@ def plain(people, centres, one_in):
         if marks == before:
             return {p[0]: (*marks[p[0]], away(p, centres[marks[p[0]][0]])) for p in people}
         before = marks
+        if seen is not None:
+            seen.append(marks)
 
 
 def check(rows, people, centres, one_in):
@@ -52,3 +55,17 @@ def test_large_groups_are_ranked_between_bounds_and_equal_distances_by_key(spark
     centres = [(1, 0.0, 0.0), (2, 5.0, 3.0)]
     check(outliers.trimmed_kmeans(points, "site", centres, 10).collect(), people, centres, 10)
     assert outliers.trimmed_kmeans(points.limit(0), "site", centres, 10).count() == 0
+
+
+def test_small_moves_need_only_the_points_near_a_border_or_the_cut(spark, monkeypatch):
+    ranked, cuts = [], outliers._cuts
+    monkeypatch.setattr(outliers, "_cuts", lambda points, group, centres, one_in: ranked.append(set(centres)) or cuts(points, group, centres, one_in))
+    monkeypatch.setattr(outliers, "NEAR_LEAST", 0)
+    draw = random.Random(5)
+    people = [(g, (n * 2000 + i, draw.gauss(i % 3 * spread, 4), draw.gauss(i % 2 * 6, 4))) for n, (g, spread) in enumerate((("a", 9), ("b", 12))) for i in range(2000)]
+    points = spark.createDataFrame([(s, *p) for s, p in people], "site string, pk_col long, x_val double, y_val double")
+    centres = [(1, 0.0, 0.0), (2, 1.0, 3.0), (3, 2.0, 9.0)]
+    check(outliers.trimmed_kmeans(points, "site", centres, 18).collect(), people, centres, 18)
+    passes: list = []
+    plain([p for s, p in people if s == "a"], centres, 18, passes)
+    assert len(passes) > 15 and len(ranked) < len(passes) / 2
