@@ -62,7 +62,7 @@ def test_small_moves_need_only_the_points_near_a_border_or_the_cut(spark, monkey
     monkeypatch.setattr(outliers, "_cuts", lambda points, group, centres, one_in: ranked.append(set(centres)) or cuts(points, group, centres, one_in))
     monkeypatch.setattr(outliers, "NEAR_LEAST", 0)
     draw = random.Random(5)
-    people = [(g, (n * 2000 + i, draw.gauss(i % 3 * spread, 4), draw.gauss(i % 2 * 6, 4))) for n, (g, spread) in enumerate((("a", 9), ("b", 12))) for i in range(2000)]
+    people = [(g, (n * 5000 + i, draw.gauss(i % 3 * spread, 4), draw.gauss(i % 2 * 6, 4))) for n, (g, spread) in enumerate((("a", 9), ("b", 12))) for i in range(5000)]
     points = spark.createDataFrame([(s, *p) for s, p in people], "site string, pk_col long, x_val double, y_val double")
     centres = [(1, 0.0, 0.0), (2, 1.0, 3.0), (3, 2.0, 9.0)]
     check(outliers.trimmed_kmeans(points, "site", centres, 18).collect(), people, centres, 18)
