@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -228,3 +229,12 @@ def test_one_scan_covers_many_passes(spark, monkeypatch):
         assert run.passes[(part,)] == passes and run.converged[(part,)]
         assert [got[i] for i in own] == (at + 1).tolist()
     assert len(scans) < max(run.passes.values()) / 2
+
+
+def test_points_of_many_small_keys_are_scanned_in_large_pieces():
+    few = np.arange(20.0)
+    packed = pa.RecordBatch.from_pydict({"key": [f"site {i}" for i in range(1_999)] + [None], "x": [few.tobytes()] * 2_000, "y": [(-few).tobytes()] * 2_000})
+    found = list(km._pieces(iter([packed, packed]), every=True))
+    whole = [(x, y) for key, x, y in found if key is None]
+    assert len(found) - len(whole) == 2 * 1_999 and len(whole) <= 1 + 80_000 // km._SLICE_ROWS
+    assert all((np.concatenate(v) == np.tile(s * few, 4_000)).all() for v, s in zip(zip(*whole), (1, -1)))
