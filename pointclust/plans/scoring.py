@@ -110,7 +110,7 @@ def silhouette_by_role_per_site(spark: SparkSession, folder: str) -> DataFrame:
     pts = usable_points(spark, folder, with_site=True, with_role=True)
     rows = pts.select("site_code", "pk_col", known_role(F.col("person_role")).alias("label"),
                       "x_val", "y_val").where(F.col("label").isNotNull())
-    return sil.silhouette_score(rows, None, ["site_code"]).select("site_code", "k", "silhouette")
+    return sil.silhouette_score(_stored(rows), None, ["site_code"]).select("site_code", "k", "silhouette")
 
 
 def _score_labelled_table(df: DataFrame) -> DataFrame:

@@ -165,3 +165,7 @@ def test_a_points_sums_are_complete_where_they_are_made(spark, sf001, job):
     plan = getattr(scoring, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     made = plan[:plan.index("FlatMapCoGroups")]
     assert "sum(sum_d" not in made and "max(CASE WHEN (other" not in made
+
+
+def test_role_scores_read_the_survey_once(spark, sf001):
+    assert not any("survey_points" in f for f in scoring.silhouette_by_role_per_site(spark, sf001).inputFiles())
